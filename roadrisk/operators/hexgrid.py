@@ -197,3 +197,45 @@ def classify_risk(hexes: DataFrame, col: str = "avg_hydro_risk", bins: int = 6,
         .otherwise(F.least(F.greatest(k, F.lit(1)), F.lit(bins)))
     )
     return hexes.withColumn(out, cls.cast("int"))
+
+
+def iterative_fill(hexes: DataFrame, neighbors: DataFrame, col: str = "avg_hydro_risk",
+                   max_rounds: int | None = None) -> DataFrame:
+    """Fill NULL ``col`` from filled neighbours round after round until nothing changes.
+
+    Round 0 is the observed value.  In round r every hexagon still NULL with
+    a neighbour valued after round r - 1 takes the plain mean of those
+    values.  Adds ``rounds`` (the round that gave the value, NULL if never).
+    Each round is one join and aggregate over the still-empty hexagons; the
+    state is checkpointed every round so the lineage stays one round deep.
+    """
+    state = hexes.select("i", "j", F.col(col).alias("_v")).withColumn(
+        "rounds", F.when(F.col("_v").isNotNull(), F.lit(0))
+    ).checkpoint(eager=True)
+    r = 0
+    while max_rounds is None or r < max_rounds:
+        r += 1
+        vals = state.where(F.col("_v").isNotNull()).select(
+            F.col("i").alias("ni"), F.col("j").alias("nj"), F.col("_v").alias("_nv")
+        )
+        empty = state.where(F.col("_v").isNull()).select("i", "j")
+        fill = (
+            neighbors.join(empty, ["i", "j"], "left_semi")
+            .join(vals, ["ni", "nj"])
+            .groupBy("i", "j")
+            .agg(F.avg("_nv").alias("_fill"))
+        ).checkpoint(eager=True)
+        if fill.isEmpty():
+            break
+        state = (
+            state.join(fill, ["i", "j"], "left")
+            .select(
+                "i", "j",
+                F.coalesce("_v", "_fill").alias("_v"),
+                F.when(F.col("rounds").isNotNull(), F.col("rounds"))
+                .when(F.col("_fill").isNotNull(), F.lit(r))
+                .alias("rounds"),
+            )
+            .checkpoint(eager=True)
+        )
+    return hexes.drop(col).join(state.select("i", "j", F.col("_v").alias(col), F.col("rounds").cast("int")), ["i", "j"])

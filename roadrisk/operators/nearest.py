@@ -196,3 +196,45 @@ def nearest_distance(
     else:
         best = d.groupBy(pid).agg(F.min("_d").alias(out))
     return best
+
+
+def distance_within(
+    points: DataFrame,
+    pid: str,
+    edges: DataFrame,
+    radius: float,
+    out: str = "dist",
+) -> DataFrame:
+    """Distance to the nearest edge, searched only within ``radius``.
+
+    Each edge is keyed by the grid cells (of size ``radius``) that its box,
+    grown by ``radius``, overlaps; a point joins the edges of its own cell.
+    Every edge within ``radius`` of a point is therefore a candidate, so the
+    result is exact whenever the true distance is at most ``radius``; beyond
+    it the value is larger than ``radius`` or NULL.  One row per point.
+    """
+    grown = edges.select("x1", "y1", "x2", "y2").withColumns(
+        {
+            "_gx": F.explode(
+                F.sequence(
+                    F.floor((F.least("x1", "x2") - radius) / radius),
+                    F.floor((F.greatest("x1", "x2") + radius) / radius),
+                )
+            )
+        }
+    ).withColumn(
+        "_gy",
+        F.explode(
+            F.sequence(
+                F.floor((F.least("y1", "y2") - radius) / radius),
+                F.floor((F.greatest("y1", "y2") + radius) / radius),
+            )
+        ),
+    )
+    pts = points.select(pid, "px", "py").withColumns(
+        {"_gx": F.floor(F.col("px") / radius), "_gy": F.floor(F.col("py") / radius)}
+    )
+    d = pts.join(grown, ["_gx", "_gy"]).groupBy(pid).agg(
+        F.min(point_segment_dist("px", "py", "x1", "y1", "x2", "y2")).alias(out)
+    )
+    return points.select(pid).join(d, pid, "left")

@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 
 from roadrisk.functions.geometry import line_edges, polygon_edges
 from roadrisk.functions.projection import project_lines, project_polygons
-from roadrisk.operators import hexgrid, osm, raster, region, scoring
+from roadrisk.operators import hexgrid, osm, quality, raster, region, scoring
 from roadrisk.operators.lines import MAX_SEGMENT_LENGTH, segment_roads
 from roadrisk.operators.nearest import nearest_distance
 from roadrisk.session import checkpoint_dir
-from roadrisk.sources.stages import StageStore, file_signature, fingerprint
+from roadrisk.sources import geojson
+from roadrisk.sources.stages import StageStore, file_signature, fingerprint, path_exists
 from roadrisk.sources.tables import layer_path, read_layer
 
 # ISO 3166-2 codes of the six New England states, the default study area.
@@ -299,6 +300,60 @@ class FloodRiskRun:
         )
 
 
+    # ------------------------------------------------------------ checks and publishing
+
+    def validation_report(self) -> DataFrame:
+        """OK/FAIL per required input layer, written as the validation report."""
+        names = list(quality.LAYER_KEYS)
+        return self._stage("reports", "validation", [self._input_fp(*names)], {},
+                           lambda: quality.validate_layers(self.spark, self.inputs))
+
+    def _geojson_copy(self, layer: str, name: str, features: DataFrame) -> None:
+        target = f"{self.store.current(layer, name)}-geojson"
+        if not path_exists(self.spark, f"{target}/_SUCCESS"):
+            geojson.write_features(features, target)
+
+    def publish_hexagons(self, s: float | None = None) -> DataFrame:
+        """Hexagon surface as lon/lat GeoJSON features (Parquet stage plus text files)."""
+        s = float(s or self.hex_size)
+        surface = self.hex_surface(s)
+        name = f"hex_features_{int(s)}"
+
+        def make():
+            classified = hexgrid.classify_risk(surface)
+            return geojson.hexagon_features(classified, s, HEX_PROPERTIES)
+
+        out = self._stage("publish", name, [self.fp("analysis", f"hex_surface_{int(s)}_{int(self.hex_distance)}")],
+                          {"s": s}, make)
+        self._geojson_copy("publish", name, out)
+        return out
+
+    def publish_states(self) -> DataFrame:
+        """State boundaries as lon/lat GeoJSON features (Parquet stage plus text files)."""
+        states = self.raw_states()
+        out = self._stage("publish", "state_features", [self.fp("raw", "states")], {},
+                          lambda: geojson.state_features(states))
+        self._geojson_copy("publish", "state_features", out)
+        return out
+
+    def full_run(self) -> DataFrame:
+        """Validate, load, prepare, score, summarise and publish; returns the hexagon table.
+
+        Finished stages are reused on a rerun; a failing stage raises and
+        leaves the earlier stages in place.  A FAIL in validation is
+        reported in its table and does not stop the run.
+        """
+        self.validation_report()
+        self.prepare_study_area()
+        self.scored_segments()
+        surface = self.hex_surface()
+        self.publish_hexagons()
+        self.publish_states()
+        return surface
+
+
+HEX_PROPERTIES = ["avg_hydro_risk", "avg_dist_flowline", "avg_dist_waterbody", "avg_elevation", "avg_slope", "risk_class"]
+
 SCORED_COLUMNS = [
     "segment_id", "osm_id", "highway", "mid_x", "mid_y", "elevation", "slope",
     "dist_flowline", "dist_waterbody", "score_flowline", "score_waterbody",
