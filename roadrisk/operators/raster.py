@@ -213,56 +213,37 @@ def clip_cells(cells: DataFrame, kept_tiles: DataFrame, region, res: float = RES
     )
 
 
+_ROW_STRIDE = 1 << 21  # lattice columns per row in the linear index; |tcol| stays far below half of it
+
+
 def horn_slope(cells: DataFrame, res: float = RES) -> DataFrame:
     """Slope in degrees (Horn, 1981) within each tile.
 
     Window a b c / d e f / g h i around e, north row first.  A neighbour that
     is NULL, absent or in another tile takes e's value, so slopes are
-    flattened along tile seams.  NULL centre gives NULL.  Two window passes
-    over one partitioning by tile: west/east neighbours along rows, then the
-    rows above and below along columns.
+    flattened along tile seams.  NULL centre gives NULL.
+
+    Cells are ordered by a linear lattice index inside each tile; every
+    neighbour is read through a RANGE frame at its exact index offset, so all
+    eight lookups share one sort and a missing cell never hides another.
     """
     tile = ["scene_id", "tile_col", "tile_row"]
-    by_row = Window.partitionBy(*tile).orderBy("trow", "tcol")
-    by_col = Window.partitionBy(*tile).orderBy("tcol", "trow")
-    v = F.col("value").cast("double")
-
-    def adjacent(forward: bool, w, same: str, step: str, value):
-        shift = F.lead if forward else F.lag
-        delta = 1 if forward else -1
-        return F.when(
-            (shift(same, 1).over(w) == F.col(same)) & (shift(step, 1).over(w) == F.col(step) + delta),
-            shift(value, 1).over(w),
-        )
+    idx = F.col("trow") * _ROW_STRIDE + F.col("tcol")
+    base = cells.select(*tile, "tcol", "trow", F.col("value").cast("double").alias("e"), idx.alias("_idx"))
+    w = Window.partitionBy(*tile).orderBy("_idx")
 
-    rows = cells.select(*tile, "tcol", "trow", v.alias("e")).withColumns(
-        {
-            "w_": adjacent(False, by_row, "trow", "tcol", "e"),
-            "e_": adjacent(True, by_row, "trow", "tcol", "e"),
-        }
-    )
-    trip = F.struct(F.col("w_").alias("l"), F.col("e").alias("m"), F.col("e_").alias("r"))
-    rows = rows.withColumn("trip", trip)
-    both = rows.withColumns(
-        {
-            "up": adjacent(False, by_col, "tcol", "trow", "trip"),
-            "dn": adjacent(True, by_col, "tcol", "trow", "trip"),
-        }
-    )
-    e = F.col("e")
-    a = F.coalesce(F.col("up.l"), e)
-    b = F.coalesce(F.col("up.m"), e)
-    c = F.coalesce(F.col("up.r"), e)
-    d = F.coalesce(F.col("w_"), e)
-    f = F.coalesce(F.col("e_"), e)
-    g = F.coalesce(F.col("dn.l"), e)
-    h = F.coalesce(F.col("dn.m"), e)
-    i = F.coalesce(F.col("dn.r"), e)
+    def at(dc: int, dr: int):
+        off = dr * _ROW_STRIDE + dc
+        return F.coalesce(F.max("e").over(w.rangeBetween(off, off)), F.col("e"))
+
+    a, b, c = at(-1, -1), at(0, -1), at(1, -1)
+    d, f = at(-1, 0), at(1, 0)
+    g, h, i = at(-1, 1), at(0, 1), at(1, 1)
     denom = 8 * res
     gx = ((c + 2 * f + i) - (a + 2 * d + g)) / denom
     gy = ((g + 2 * h + i) - (a + 2 * b + c)) / denom
     slope = F.degrees(F.atan(F.sqrt(gx * gx + gy * gy)))
-    return both.select(*tile, "tcol", "trow", F.when(e.isNotNull(), slope).cast("float").alias("slope"))
+    return base.select(*tile, "tcol", "trow", F.when(F.col("e").isNotNull(), slope).cast("float").alias("slope"))
 
 
 def lattice_values(cells: DataFrame, value: str) -> DataFrame:
