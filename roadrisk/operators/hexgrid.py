@@ -177,11 +177,16 @@ def approx_percentile(df: DataFrame, col: str, p: float, rank_error: float = 0.0
 
 
 def cap_at_percentile(hexes: DataFrame, p99: DataFrame, col: str = "avg_hydro_risk", fill_null: bool = True) -> DataFrame:
-    """Cap ``col`` at the one-row ``p99`` value; a NULL takes p99 when ``fill_null``."""
+    """Cap ``col`` at the one-row ``p99`` value; a NULL takes p99 when ``fill_null``.
+
+    ``least`` skips NULLs, so with ``fill_null`` a NULL value becomes the cap
+    and a NULL cap leaves values unchanged.
+    """
     cap = p99.select(F.first(F.col(p99.columns[0]))).scalar()
-    capped = F.least(F.col(col), cap)
     if fill_null:
-        capped = F.coalesce(capped, cap)
+        capped = F.least(F.col(col), cap)
+    else:
+        capped = F.when(F.col(col).isNotNull(), F.least(F.col(col), cap))
     return hexes.withColumn(col, capped)
 
 

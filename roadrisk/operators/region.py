@@ -103,17 +103,19 @@ class Region:
     bands used for exact point tests.
     """
 
-    PART_COLS = ["adm1_code", "iso_3166_2", "rpart"]
+    PART_COLS = ["r_adm1", "r_iso", "r_part"]
 
     def __init__(self, states: DataFrame, cell: float = DEFAULT_CELL, band: float | None = None,
                  box_cell: float = DEFAULT_BOX_CELL):
         self.cell = float(cell)
         self.band = float(band or cell)
         self.box_cell = float(box_cell)
-        geo = states.select("adm1_code", "iso_3166_2", "geom").where(F.col("geom").isNotNull())
+        geo = states.select(
+            F.col("adm1_code").alias("r_adm1"), F.col("iso_3166_2").alias("r_iso"), F.col("geom").alias("r_geom")
+        ).where(F.col("r_geom").isNotNull())
         self.states = geo
-        self.edges = polygon_edges(geo, "geom", ["adm1_code", "iso_3166_2"]).select(
-            "adm1_code", "iso_3166_2", F.col("part").alias("rpart"), "ring", "edge", "x1", "y1", "x2", "y2"
+        self.edges = polygon_edges(geo, "r_geom", ["r_adm1", "r_iso"]).select(
+            "r_adm1", "r_iso", F.col("part").alias("r_part"), "ring", "edge", "x1", "y1", "x2", "y2"
         )
         self.boxes = part_boxes(self.edges, self.PART_COLS)
         self.edge_cells = edges_to_cells(self.edges, self.cell)
@@ -127,7 +129,7 @@ class Region:
         )
 
     def containing_parts(self, points: DataFrame, pid_cols: list[str], boundary: bool = False) -> DataFrame:
-        """Rows (pid_cols, adm1_code, iso_3166_2, rpart) for each region part holding a point.
+        """Rows (pid_cols, r_adm1, r_iso, r_part) for each region part holding a point.
 
         ``points`` has ``pid_cols`` + px, py.  With ``boundary`` a point on a
         part's ring counts as inside it.
@@ -184,8 +186,8 @@ class Region:
         touching = self._edges_meeting(poly_edges, [key])
         firsts = first_vertices_of_polygons(polys, geom, [key])
         inside = self.inside_keys(firsts, [key], [key, "part", "ring"])
-        region_firsts = first_vertices_of_polygons(self.states, "geom", ["adm1_code"]).select(
-            F.col("adm1_code").alias("_r_adm1"), F.col("part").alias("_r_part"), F.col("ring").alias("_r_ring"), "px", "py"
+        region_firsts = first_vertices_of_polygons(self.states, "r_geom", ["r_adm1"]).select(
+            F.col("r_adm1").alias("_r_adm1"), F.col("part").alias("_r_part"), F.col("ring").alias("_r_ring"), "px", "py"
         )
         holds = points_in_polygons(
             region_firsts,
@@ -201,7 +203,7 @@ class Region:
         """The boundary cells of the cover with their edge counts and parts."""
         return self.edge_cells.groupBy("gx", "gy").agg(
             F.count(F.lit(1)).alias("edges"),
-            F.array_sort(F.collect_set("iso_3166_2")).alias("states"),
+            F.array_sort(F.collect_set("r_iso")).alias("states"),
         ).withColumns(
             {
                 "xmin": F.col("gx") * self.cell,
@@ -218,4 +220,4 @@ def assign_points_to_states(region: Region, points: DataFrame, pid: str) -> Data
     Returns ``pid`` and iso_3166_2 for points in some state.
     """
     parts = region.containing_parts(points, [pid], boundary=True)
-    return parts.groupBy(pid).agg(F.min("iso_3166_2").alias("iso_3166_2"))
+    return parts.groupBy(pid).agg(F.min("r_iso").alias("iso_3166_2"))

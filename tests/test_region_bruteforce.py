@@ -1,5 +1,7 @@
 """Region membership and water distances against all-pairs NumPy references."""
 
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -95,3 +97,24 @@ def test_water_distances_match_all_pairs(run001):
     np.testing.assert_allclose(got["dist_flowline"].to_numpy(), d_fl, rtol=0, atol=1e-6)
     np.testing.assert_allclose(got["dist_waterbody"].to_numpy(), d_wb, rtol=0, atol=1e-6)
     assert inside.any()
+
+
+def test_hexes_and_tiles_in_region_match_all_pairs(run001):
+    from roadrisk.operators import hexgrid, raster
+
+    parts = _state_parts(run001)
+    for s in (2000.0, 500.0):
+        grid = hexgrid.hex_grid(hexgrid.layer_extent(run001.scored_segments()), s)
+        flags = hexgrid.hexes_in_region(grid, run001.region(), s).collect()
+        h = math.sqrt(3) * s
+        for r in flags:
+            cx, cy = 1.5 * s * r["i"], h * (r["j"] + (r["i"] % 2) / 2)
+            ring = np.array([(cx + s, cy), (cx + s / 2, cy + h / 2), (cx - s / 2, cy + h / 2), (cx - s, cy),
+                             (cx - s / 2, cy - h / 2), (cx + s / 2, cy - h / 2), (cx + s, cy)])
+            assert _polygon_meets([[ring]], parts) == r["kept"], (s, r["i"], r["j"])
+    fps = raster.tile_footprints(run001.raw_dem_tiles()).collect()
+    kept = {(r[0], r[1], r[2]) for r in run001.tiles_in_region().collect()}
+    for f in fps:
+        ring = np.array([(f["xmin"], f["ymin"]), (f["xmax"], f["ymin"]), (f["xmax"], f["ymax"]),
+                         (f["xmin"], f["ymax"]), (f["xmin"], f["ymin"])])
+        assert _polygon_meets([[ring]], parts) == ((f["scene_id"], f["tile_col"], f["tile_row"]) in kept)
