@@ -17,7 +17,9 @@ from roadrisk.operators import hexgrid, osm, quality, region
 from roadrisk.operators.nearest import distance_within
 from roadrisk.plans import reports
 from roadrisk.plans.pipeline import HEX_COLUMNS, STUDY_AREA_CODES, FloodRiskRun, water_edges
-from roadrisk.sources.tables import read_layer
+from roadrisk.sources.stages import fingerprint
+from roadrisk.sources.tables import layer_path, read_layer
+from roadrisk.streaming import road_ingest
 
 def run_for(spark: SparkSession, folder: str, **params) -> FloodRiskRun:
     return FloodRiskRun(spark, folder, **params)
@@ -85,6 +87,18 @@ def split_extents(spark: SparkSession, folder: str, n_rows: int = 2, n_cols: int
     return reports.split_extents(states, n_rows, n_cols)
 
 
+def streaming_road_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw road table kept current by streaming the node and way rows.
+
+    The stream's state and checkpoint live in the stage folder, keyed by the
+    input file listing, so a rerun resumes instead of starting over.
+    """
+    run = run_for(spark, folder)
+    root = f"{run.store.root}/stream/roads-{fingerprint(run._input_fp('osm_nodes', 'osm_ways'))}"
+    road_ingest.run_road_stream(spark, layer_path(folder, "osm_nodes"), layer_path(folder, "osm_ways"), root)
+    return road_ingest.streamed_roads(spark, root)
+
+
 def highway_value_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Raw highway values with their normalised form, way and vertex counts."""
     return reports.highway_value_profile(run_for(spark, folder).raw_roads())
