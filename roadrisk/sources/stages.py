@@ -71,6 +71,18 @@ def file_signature(spark: SparkSession, path: str) -> list:
     return [path, sig]
 
 
+def content_digest(df: DataFrame) -> str:
+    """Order-independent digest of a table's rows: count and sum of row hashes.
+
+    One aggregate pass; used where a change must be detected by content
+    rather than by file names (for example a copied input).
+    """
+    from pyspark.sql import functions as F
+
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h")).first()
+    return f"{row['n']}:{row['h']}"
+
+
 def _code_version() -> str:
     """Hash of the library sources, so changed code never reuses old stages."""
     h = hashlib.sha1()
