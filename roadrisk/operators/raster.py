@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from roadrisk.functions.projection import albers_xy, to_lonlat_columns
+from roadrisk.functions.projection import CENTRAL_MERIDIAN, albers_xy, to_lonlat_columns
 
 RES = 30.0
 TILE = 512
@@ -38,18 +38,21 @@ def scene_bounds(scenes: DataFrame) -> DataFrame:
     )
 
 
-def _target_window(bounds: DataFrame, res: float, samples: int = 8) -> DataFrame:
+def _target_window(bounds: DataFrame, res: float) -> DataFrame:
     """Lattice row/column ranges that cover each scene's projected rectangle.
 
-    The rectangle's outline is sampled, projected and padded by two cells;
-    exact membership is decided per target cell afterwards.
+    Meridians project to straight lines and parallels to arcs centred on the
+    cone's apex, so the projected rectangle's box is spanned by its four
+    corners plus the two points where the central meridian crosses the top
+    and bottom edges (when it does).  The box is padded by two cells; exact
+    membership is decided per target cell afterwards.
     """
-    ts = [i / samples for i in range(samples + 1)]
-    pts = []
-    for t in ts:
-        lon = F.col("lon_min") + (F.col("lon_max") - F.col("lon_min")) * t
-        lat = F.col("lat_min") + (F.col("lat_max") - F.col("lat_min")) * t
-        pts += [(lon, F.col("lat_min")), (lon, F.col("lat_max")), (F.col("lon_min"), lat), (F.col("lon_max"), lat)]
+    mid_lon = F.least(F.greatest(F.lit(CENTRAL_MERIDIAN), F.col("lon_min")), F.col("lon_max"))
+    pts = [
+        (F.col("lon_min"), F.col("lat_min")), (F.col("lon_max"), F.col("lat_min")),
+        (F.col("lon_min"), F.col("lat_max")), (F.col("lon_max"), F.col("lat_max")),
+        (mid_lon, F.col("lat_min")), (mid_lon, F.col("lat_max")),
+    ]
     xs, ys = [], []
     for lon, lat in pts:
         x, y = albers_xy(lon, lat)
@@ -197,17 +200,13 @@ def clip_cells(cells: DataFrame, kept_tiles: DataFrame, region, res: float = RES
     )
     kept = cells.join(kept_tiles.select("scene_id", "tile_col", "tile_row"), ["scene_id", "tile_col", "tile_row"], "left_semi")
     kept = kept.withColumns({"px": F.col("tcol") * res + res / 2, "py": -F.col("trow") * res - res / 2})
-    cropped = kept.join(F.broadcast(box), (
-        (F.col("px") >= F.col("rxmin")) & (F.col("px") <= F.col("rxmax"))
-        & (F.col("py") >= F.col("rymin")) & (F.col("py") <= F.col("rymax"))
-    )).drop("rxmin", "rymin", "rxmax", "rymax")
-    inside = (
-        region.containing_parts(cropped.select("tcol", "trow", "px", "py").distinct(), ["tcol", "trow"], boundary=True)
-        .select("tcol", "trow")
-        .distinct()
-        .withColumn("_in", F.lit(True))
+    xmin, ymin = box.select("rxmin").scalar(), box.select("rymin").scalar()
+    xmax, ymax = box.select("rxmax").scalar(), box.select("rymax").scalar()
+    cropped = kept.where(
+        (F.col("px") >= xmin) & (F.col("px") <= xmax) & (F.col("py") >= ymin) & (F.col("py") <= ymax)
     )
-    return cropped.join(inside, ["tcol", "trow"], "left").select(
+    marked = region.mark_inside(cropped, ["scene_id", "tcol", "trow"], "_in", boundary=True)
+    return marked.select(
         "scene_id", "tile_col", "tile_row", "tcol", "trow",
         F.when(F.col("_in"), F.col("value")).cast("float").alias("value"),
     )

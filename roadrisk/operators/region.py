@@ -154,6 +154,41 @@ class Region:
         resolved = far.join(status, ["gx", "gy"]).select(*pid_cols, *self.PART_COLS)
         return exact.unionByName(resolved)
 
+    def mark_inside(self, points: DataFrame, pid_cols: list[str], out: str = "inside",
+                    boundary: bool = True) -> DataFrame:
+        """``points`` with a boolean ``out``: inside (or, with ``boundary``, on) the region.
+
+        Rows are never shuffled as a whole: points in cells without region
+        edges join a per-cell status table (one row per occupied grid cell,
+        small enough to broadcast), and only points in boundary cells take
+        the exact test and join back by their keys.
+        """
+        pts = self._cells(points)
+        flagged = pts.join(self.boundary_cells.withColumn("_near", F.lit(True)), ["gx", "gy"], "left")
+        near = flagged.where(F.col("_near").isNotNull()).drop("_near")
+        far = flagged.where(F.col("_near").isNull()).drop("_near")
+        centres = (
+            far.select("gx", "gy")
+            .distinct()
+            .withColumns({"px": (F.col("gx") + 0.5) * self.cell, "py": (F.col("gy") + 0.5) * self.cell})
+        )
+        status = (
+            points_in_polygons(centres, ["gx", "gy"], self.edges, self.PART_COLS, self.band, self.box_cell, self.boxes)
+            .select("gx", "gy").distinct().withColumn("_hit", F.lit(True))
+        )
+        far = far.join(status, ["gx", "gy"], "left")
+        exact = points_in_polygons(near, pid_cols, self.edges, self.PART_COLS, self.band, self.box_cell, self.boxes)
+        if boundary:
+            exact = exact.unionByName(
+                near.join(self.edge_cells.drop("ring", "edge"), ["gx", "gy"])
+                .where(point_on_segment("px", "py", "x1", "y1", "x2", "y2"))
+                .select(*pid_cols, *self.PART_COLS)
+            )
+        hits = exact.select(*pid_cols).distinct().withColumn("_hit", F.lit(True))
+        near = near.join(hits, pid_cols, "left")
+        both = far.unionByName(near)
+        return both.withColumn(out, F.coalesce(F.col("_hit"), F.lit(False))).drop("_hit", "gx", "gy")
+
     def inside_keys(self, points: DataFrame, key_cols: list[str], pid_cols: list[str]) -> DataFrame:
         """Distinct ``key_cols`` of points inside some region part."""
         return self.containing_parts(points, pid_cols).select(*key_cols).distinct()

@@ -273,14 +273,11 @@ def road_length_by_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def hex_grid(spark: SparkSession, folder: str, s: float = hexgrid.DEFAULT_SIZE) -> DataFrame:
     """All hexagons covering the scored midpoints' extent: i, j, cx, cy."""
-    scored = run_for(spark, folder).scored_segments()
-    return hexgrid.hex_grid(hexgrid.layer_extent(scored), s).select("i", "j", "cx", "cy")
+    return run_for(spark, folder).hex_grid(s).select("i", "j", "cx", "cy")
 
 
 def _grid_with_flags(run: FloodRiskRun, s: float) -> DataFrame:
-    scored = run.scored_segments()
-    grid = hexgrid.hex_grid(hexgrid.layer_extent(scored), s)
-    return hexgrid.hexes_in_region(grid, run.region(), s)
+    return run.hex_grid(s)
 
 
 def hexes_in_region(spark: SparkSession, folder: str, s: float = hexgrid.DEFAULT_SIZE) -> DataFrame:
@@ -308,7 +305,7 @@ def hex_neighbors(spark: SparkSession, folder: str, s: float = hexgrid.DEFAULT_S
 
 
 def _filled(run: FloodRiskRun, s: float, distance: float) -> DataFrame:
-    kept = _grid_with_flags(run, s).where("kept").select("hex_id", "i", "j").checkpoint(eager=True)
+    kept = _grid_with_flags(run, s).where("kept").select("hex_id", "i", "j")
     avgs = hexgrid.hex_averages(hexgrid.assign_hex(run.scored_segments(), s)).drop("segments")
     hexes = kept.join(avgs, ["i", "j"], "left")
     return hexgrid.fill_from_neighbors(hexes, hexgrid.hex_neighbors(kept, s, distance))
@@ -343,7 +340,7 @@ def iterative_hex_fill(spark: SparkSession, folder: str, s: float = hexgrid.DEFA
                        distance: float = hexgrid.DEFAULT_DISTANCE, p: float = 0.99) -> DataFrame:
     """Fill empty hexagons round after round, then cap at the percentile (NULLs stay)."""
     run = run_for(spark, folder)
-    kept = _grid_with_flags(run, s).where("kept").select("hex_id", "i", "j").checkpoint(eager=True)
+    kept = _grid_with_flags(run, s).where("kept").select("hex_id", "i", "j")
     avgs = hexgrid.hex_averages(hexgrid.assign_hex(run.scored_segments(), s)).drop("segments")
     hexes = kept.join(avgs, ["i", "j"], "left").select("i", "j", "avg_hydro_risk")
     filled = hexgrid.iterative_fill(hexes, hexgrid.hex_neighbors(kept, s, distance)).checkpoint(eager=True)

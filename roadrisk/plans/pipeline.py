@@ -283,19 +283,35 @@ class FloodRiskRun:
 
     # ------------------------------------------------------------ hexagons
 
+    def hex_grid(self, s: float | None = None) -> DataFrame:
+        """Every hexagon over the scored midpoints' extent with kept = meets the region."""
+        s = float(s or self.hex_size)
+        scored = self.scored_segments()
+        states = self.raw_states()
+
+        def make():
+            grid = hexgrid.hex_grid(hexgrid.layer_extent(scored), s)
+            return hexgrid.hexes_in_region(grid, region.Region(states, cell=self.region_cell), s)
+
+        return self._stage(
+            "analysis", f"hex_grid_{int(s)}",
+            [self.fp("analysis", "road_features"), self.fp("raw", "states")],
+            {"s": s, "cell": self.region_cell}, make,
+        )
+
     def hex_surface(self, s: float | None = None, distance: float | None = None) -> DataFrame:
         """The published hexagon risk table for edge ``s`` and fill ``distance``."""
         s = float(s or self.hex_size)
         distance = float(distance or self.hex_distance)
         scored = self.scored_segments()
-        states = self.raw_states()
+        grid = self.hex_grid(s)
 
         def make():
-            return hex_risk_surface(scored, states, s, distance, self.percentile, self.region_cell)
+            return hex_risk_surface(scored, None, s, distance, self.percentile, self.region_cell, grid=grid)
 
         return self._stage(
             "analysis", f"hex_surface_{int(s)}_{int(distance)}",
-            [self.fp("analysis", "road_features"), self.fp("raw", "states")],
+            [self.fp("analysis", "road_features"), self.fp("analysis", f"hex_grid_{int(s)}")],
             {"s": s, "distance": distance, "p": self.percentile}, make,
         )
 
@@ -417,14 +433,17 @@ def water_distances(points: DataFrame, flowlines: DataFrame, waterbodies: DataFr
     return out.withColumns(cols).drop("_inside")
 
 
-def hex_risk_surface(scored: DataFrame, states: DataFrame, s: float = 2000.0, distance: float = 2500.0,
-                     p: float = 0.99, region_cell: float = region.DEFAULT_CELL) -> DataFrame:
-    """Hexagon flood-risk surface from scored segments and the states stage."""
-    extent = hexgrid.layer_extent(scored)
-    grid = hexgrid.hex_grid(extent, s)
-    reg = region.Region(states, cell=region_cell)
-    kept = hexgrid.hexes_in_region(grid, reg, s).where("kept").select("hex_id", "i", "j")
-    kept = kept.checkpoint(eager=True)
+def hex_risk_surface(scored: DataFrame, states: DataFrame | None, s: float = 2000.0, distance: float = 2500.0,
+                     p: float = 0.99, region_cell: float = region.DEFAULT_CELL, grid: DataFrame | None = None) -> DataFrame:
+    """Hexagon flood-risk surface from scored segments and the states stage.
+
+    ``grid`` (hex_id, i, j, kept) may be passed when already built.
+    """
+    if grid is None:
+        grid = hexgrid.hexes_in_region(hexgrid.hex_grid(hexgrid.layer_extent(scored), s),
+                                       region.Region(states, cell=region_cell), s)
+        grid = grid.checkpoint(eager=True)
+    kept = grid.where("kept").select("hex_id", "i", "j")
     avgs = hexgrid.hex_averages(hexgrid.assign_hex(scored, s))
     hexes = kept.join(avgs.drop("segments"), ["i", "j"], "left")
     nbrs = hexgrid.hex_neighbors(kept, s, distance)
