@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from roadrisk.functions.geometry import box_maxdist, box_mindist, point_segment_dist
 
-DEFAULT_FINEST = 500.0
+DEFAULT_FINEST = 250.0
 DEFAULT_FANOUT = 4
 
 

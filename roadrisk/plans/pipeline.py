@@ -55,7 +55,7 @@ class FloodRiskRun:
         hex_size: float = hexgrid.DEFAULT_SIZE,
         hex_distance: float = hexgrid.DEFAULT_DISTANCE,
         percentile: float = 0.99,
-        nearest_cell: float = 500.0,
+        nearest_cell: float = 250.0,
     ):
         self.spark = spark
         self.inputs = inputs.rstrip("/")
@@ -410,7 +410,7 @@ def water_edges(flowlines: DataFrame, waterbodies: DataFrame) -> tuple[DataFrame
     return fl, wb
 
 
-def water_distances(points: DataFrame, flowlines: DataFrame, waterbodies: DataFrame, cell: float = 500.0,
+def water_distances(points: DataFrame, flowlines: DataFrame, waterbodies: DataFrame, cell: float = 250.0,
                     with_ids: bool = False) -> DataFrame:
     """segment_id, dist_flowline, dist_waterbody (0 inside a waterbody part).
 

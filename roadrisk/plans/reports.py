@@ -153,7 +153,7 @@ def risk_class_counts(classified: DataFrame) -> DataFrame:
     return classified.groupBy("risk_class").agg(F.count(F.lit(1)).alias("hexes"))
 
 
-def nearest_flowline_ids(terrain: DataFrame, flowlines: DataFrame, cell: float = 500.0) -> DataFrame:
+def nearest_flowline_ids(terrain: DataFrame, flowlines: DataFrame, cell: float = 250.0) -> DataFrame:
     """Per segment: the nearest flowline (ties to the lowest objectid) and its distance."""
     pts = terrain.select("segment_id", F.col("mid_x").alias("px"), F.col("mid_y").alias("py"))
     fl = line_edges(flowlines.where(F.col("geom").isNotNull()), "geom", ["objectid"])
@@ -175,7 +175,7 @@ def flowline_road_exposure(nearest_ids: DataFrame, segments: DataFrame, near: fl
     )
 
 
-def nearest_waterbody_ids(terrain: DataFrame, waterbodies: DataFrame, cell: float = 500.0) -> DataFrame:
+def nearest_waterbody_ids(terrain: DataFrame, waterbodies: DataFrame, cell: float = 250.0) -> DataFrame:
     """Per segment: nearest waterbody (0 inside; ties to the lowest objectid) and distance."""
     pts = terrain.select("segment_id", F.col("mid_x").alias("px"), F.col("mid_y").alias("py"))
     wb = polygon_edges(waterbodies.where(F.col("geom").isNotNull()), "geom", ["objectid"])
@@ -190,7 +190,7 @@ def nearest_waterbody_ids(terrain: DataFrame, waterbodies: DataFrame, cell: floa
 
 
 def waterbody_road_exposure(terrain: DataFrame, waterbodies: DataFrame, segments: DataFrame,
-                            near: float = 50.0, cell: float = 500.0) -> DataFrame:
+                            near: float = 50.0, cell: float = 250.0) -> DataFrame:
     """Per waterbody: segments for which it is nearest and within ``near``."""
     ids = nearest_waterbody_ids(terrain, waterbodies, cell).where(F.col("dist_waterbody") <= near)
     df = ids.join(segments.select("segment_id", "osm_id", segment_length().alias("length_m")), "segment_id")
