@@ -170,3 +170,17 @@ def unproject_lines(lines: Column) -> Column:
 
 def unproject_polygons(polys: Column) -> Column:
     return F.transform(polys, lambda part: F.transform(part, unproject_points))
+
+
+def reproject_layer(df, geom: str, kind: str, to_srid: int = ALBERS_SRID):
+    """Move a whole layer's ``geom`` between lon/lat (4269) and Albers metres (5070).
+
+    ``kind`` is "points" (array<Pt>), "lines" or "polygons".
+    """
+    forward = {"points": project_points, "lines": project_lines, "polygons": project_polygons}
+    inverse = {"points": unproject_points, "lines": unproject_lines, "polygons": unproject_polygons}
+    if to_srid == ALBERS_SRID:
+        return df.withColumn(geom, forward[kind](F.col(geom)))
+    if to_srid == LONLAT_SRID:
+        return df.withColumn(geom, inverse[kind](F.col(geom)))
+    raise ValueError(f"unsupported SRID {to_srid}")

@@ -100,6 +100,16 @@ def segment_roads(roads: DataFrame, max_len: float = MAX_SEGMENT_LENGTH, num_par
     )
 
 
+def segment_midpoints(df: DataFrame, fraction: float = 0.5, out_x: str = "mid_x", out_y: str = "mid_y") -> DataFrame:
+    """The point at ``fraction`` along each two-point segment (x1, y1) -> (x2, y2)."""
+    return df.withColumns(
+        {
+            out_x: F.col("x1") + fraction * (F.col("x2") - F.col("x1")),
+            out_y: F.col("y1") + fraction * (F.col("y2") - F.col("y1")),
+        }
+    )
+
+
 def segment_length(x1="x1", y1="y1", x2="x2", y2="y2"):
     dx = F.col(x2) - F.col(x1)
     dy = F.col(y2) - F.col(y1)

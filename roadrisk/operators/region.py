@@ -39,6 +39,11 @@ DEFAULT_CELL = 2000.0
 DEFAULT_BOX_CELL = 20000.0
 
 
+def select_regions(states: DataFrame, codes) -> DataFrame:
+    """Boundaries whose iso_3166_2 is one of ``codes`` (exact match; NULL never matches)."""
+    return states.where(F.col("iso_3166_2").isin(list(codes)))
+
+
 def part_boxes(edges: DataFrame, part_cols: list[str]) -> DataFrame:
     """Bounding box of each polygon part from its ring edges."""
     return edges.groupBy(*part_cols).agg(
