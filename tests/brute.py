@@ -135,3 +135,32 @@ def project_rings(rings):
         x, y = albers(arr[:, 0], arr[:, 1]) if len(arr) else (np.zeros(0), np.zeros(0))
         out.append(np.stack([x, y], 1))
     return out
+
+
+def polygon_meets(poly_rings, region_parts) -> bool:
+    """Some ring edge touches a region part's edge, or a vertex of either lies inside the other."""
+    pe = rings_to_edges(poly_rings)
+    verts = np.vstack(poly_rings)
+    for rings in region_parts:
+        re_ = rings_to_edges(rings)
+        if segments_meet_any(pe, re_):
+            return True
+        if inside_even_odd(verts[:, 0], verts[:, 1], re_).any():
+            return True
+        rv = np.vstack(rings)
+        if inside_even_odd(rv[:, 0], rv[:, 1], pe).any():
+            return True
+    return False
+
+
+def hex_ring(i, j, s):
+    h = math.sqrt(3) * s
+    cx, cy = 1.5 * s * i, h * (j + (i % 2) / 2)
+    return np.array([(cx + s, cy), (cx + s / 2, cy + h / 2), (cx - s / 2, cy + h / 2), (cx - s, cy),
+                     (cx - s / 2, cy - h / 2), (cx + s / 2, cy - h / 2), (cx + s, cy)])
+
+
+def ring_gap(a, b) -> float:
+    """Smallest vertex-to-edge distance between two closed rings, both ways."""
+    ea, eb = rings_to_edges([a]), rings_to_edges([b])
+    return float(min(point_seg_dist(a[:, 0], a[:, 1], eb).min(), point_seg_dist(b[:, 0], b[:, 1], ea).min()))
