@@ -44,38 +44,47 @@ def nearest_edge_candidates(
     id_cols: list[str],
     finest: float = DEFAULT_FINEST,
     fanout: int = DEFAULT_FANOUT,
+    cells_are_distinct: bool = False,
 ) -> DataFrame | None:
-    """Candidate edges for each occupied finest point cell.
+    """Candidate edges for each occupied finest point cell and edge layer.
 
-    ``point_cells`` has integer cell keys cx, cy (floor(x / finest)).
-    ``edges`` has ``id_cols`` + x1, y1, x2, y2.  Returns cx, cy, ``id_cols``,
-    x1..y2, or None when there are no edges.
+    ``point_cells`` has integer cell keys cx, cy (floor(x / finest)); with
+    ``cells_are_distinct`` it is taken as an already materialised distinct
+    table.  ``edges`` has ``id_cols`` + x1, y1, x2, y2 and optionally an
+    integer ``layer``: every layer is searched independently in the same
+    pass.  Returns cx, cy, layer, ``id_cols``, x1..y2, or None when there are
+    no edges.
     """
-    spark = edges.sparkSession
-    e = edges.select(*id_cols, "x1", "y1", "x2", "y2").withColumns(
+    if "layer" not in edges.columns:
+        edges = edges.withColumn("layer", F.lit(0))
+    e = edges.select("layer", *id_cols, "x1", "y1", "x2", "y2").withColumns(
         {
             "ex": F.floor((F.col("x1") + F.col("x2")) / (2 * finest)),
             "ey": F.floor((F.col("y1") + F.col("y2")) / (2 * finest)),
         }
-    ).checkpoint(eager=True)
-    pc = point_cells.select("cx", "cy").distinct().checkpoint(eager=True)
-    ext = (
-        e.agg(F.min("ex").alias("a"), F.min("ey").alias("b"), F.max("ex").alias("c"), F.max("ey").alias("d"))
-        .collect()[0]
     )
-    pext = pc.agg(F.min("cx").alias("a"), F.min("cy").alias("b"), F.max("cx").alias("c"), F.max("cy").alias("d")).collect()[0]
-    if ext["a"] is None or pext["a"] is None:
+    pc = point_cells.select("cx", "cy")
+    if not cells_are_distinct:
+        pc = pc.distinct().checkpoint(eager=True)
+    # One pass for both extents; the edge count tells whether there is anything to search.
+    both = e.select(F.col("ex").alias("a"), F.col("ey").alias("b"), F.lit(1).alias("is_edge")).unionByName(
+        pc.select(F.col("cx").alias("a"), F.col("cy").alias("b"), F.lit(0).alias("is_edge"))
+    )
+    ext = both.agg(
+        F.min("a").alias("a"), F.min("b").alias("b"), F.max("a").alias("c"), F.max("b").alias("d"),
+        F.sum("is_edge").alias("edges"), F.count(F.lit(1)).alias("rows"),
+    ).collect()[0]
+    if not ext["edges"] or ext["rows"] == ext["edges"]:
         return None
-    gx0 = min(ext["a"], pext["a"])
-    gy0 = min(ext["b"], pext["b"])
-    span = max(ext["c"], pext["c"]) - gx0 + 1, max(ext["d"], pext["d"]) - gy0 + 1
+    gx0, gy0 = ext["a"], ext["b"]
+    span = ext["c"] - gx0 + 1, ext["d"] - gy0 + 1
     levels = max(0, math.ceil(math.log(max(span), fanout))) if max(span) > 1 else 0
 
     # Relative integer keys so the top level collapses to the single cell (0, 0).
     pc = pc.withColumns({"kx": F.col("cx") - gx0, "ky": F.col("cy") - gy0})
     e = e.withColumns({"kx": F.col("ex") - gx0, "ky": F.col("ey") - gy0})
 
-    groups0 = e.groupBy("kx", "ky").agg(
+    groups0 = e.groupBy("layer", "kx", "ky").agg(
         F.min(F.least("x1", "x2")).alias("bxmin"),
         F.min(F.least("y1", "y2")).alias("bymin"),
         F.max(F.greatest("x1", "x2")).alias("bxmax"),
@@ -90,7 +99,7 @@ def nearest_edge_candidates(
             F.col("px_").alias("kx"), F.col("py_").alias("ky")).distinct())
         g = _level_keys(groups[-1], "kx", "ky", fanout, "px_", "py_")
         groups.append(
-            g.groupBy(F.col("px_").alias("kx"), F.col("py_").alias("ky")).agg(
+            g.groupBy("layer", F.col("px_").alias("kx"), F.col("py_").alias("ky")).agg(
                 F.min("bxmin").alias("bxmin"), F.min("bymin").alias("bymin"),
                 F.max("bxmax").alias("bxmax"), F.max("bymax").alias("bymax"),
             )
@@ -98,9 +107,9 @@ def nearest_edge_candidates(
 
     top = levels
     pairs = pcells[top].select(F.col("kx").alias("pkx"), F.col("ky").alias("pky")).join(
-        groups[top].select(F.col("kx").alias("gkx"), F.col("ky").alias("gky")),
+        groups[top].select("layer", F.col("kx").alias("gkx"), F.col("ky").alias("gky")),
         (F.col("pkx") == F.col("gkx")) & (F.col("pky") == F.col("gky")),
-    ).select("pkx", "pky", "gkx", "gky")
+    ).select("pkx", "pky", "layer", "gkx", "gky")
 
     x0 = gx0 * finest
     y0 = gy0 * finest
@@ -110,12 +119,12 @@ def nearest_edge_candidates(
         slack = 2 * half_diag + 1e-7 * size + 1e-6
         kids = _level_keys(pcells[lvl], "kx", "ky", fanout, "ppx", "ppy").select(
             F.col("kx").alias("ckx"), F.col("ky").alias("cky"), "ppx", "ppy")
-        kid_groups = _level_keys(groups[lvl], "kx", "ky", fanout, "gpx", "gpy")
+        kid_groups = _level_keys(groups[lvl], "kx", "ky", fanout, "gpx", "gpy").withColumnRenamed("layer", "glayer")
         step = (
             pairs.join(kids, (F.col("pkx") == F.col("ppx")) & (F.col("pky") == F.col("ppy")))
-            .join(kid_groups, (F.col("gkx") == F.col("gpx")) & (F.col("gky") == F.col("gpy")))
+            .join(kid_groups, (F.col("layer") == F.col("glayer")) & (F.col("gkx") == F.col("gpx")) & (F.col("gky") == F.col("gpy")))
             .select(
-                F.col("ckx").alias("pkx"), F.col("cky").alias("pky"),
+                F.col("ckx").alias("pkx"), F.col("cky").alias("pky"), "layer",
                 F.col("kx").alias("gkx"), F.col("ky").alias("gky"),
                 "bxmin", "bymin", "bxmax", "bymax",
             )
@@ -128,37 +137,70 @@ def nearest_edge_candidates(
                 "maxd": box_maxdist(cx, cy, "bxmin", "bymin", "bxmax", "bymax"),
             }
         )
-        bound = step.groupBy("pkx", "pky").agg(F.min("maxd").alias("u"))
+        bound = step.groupBy("pkx", "pky", "layer").agg(F.min("maxd").alias("u"))
         pairs = (
-            step.join(bound, ["pkx", "pky"])
+            step.join(bound, ["pkx", "pky", "layer"])
             .where(F.col("mind") <= F.col("u") + slack)
-            .select("pkx", "pky", "gkx", "gky")
+            .select("pkx", "pky", "layer", "gkx", "gky")
         )
-        if lvl % 2 == 1:
+        if lvl % 3 == 2:
             pairs = pairs.checkpoint(eager=True)
 
     # Finest level: replace groups by their edges and prune with exact distances.
     size = finest
     slack = 2 * size * math.sqrt(0.5) + 1e-7 * size + 1e-6
     cand = pairs.join(
-        e.select(F.col("kx").alias("gkx"), F.col("ky").alias("gky"), *id_cols, "x1", "y1", "x2", "y2"),
-        ["gkx", "gky"],
+        e.select("layer", F.col("kx").alias("gkx"), F.col("ky").alias("gky"), *id_cols, "x1", "y1", "x2", "y2"),
+        ["layer", "gkx", "gky"],
     )
     cx = x0 + (F.col("pkx") + 0.5) * size
     cy = y0 + (F.col("pky") + 0.5) * size
     cand = cand.withColumn("d", point_segment_dist(cx, cy, "x1", "y1", "x2", "y2"))
-    bound = cand.groupBy("pkx", "pky").agg(F.min("d").alias("u"))
+    bound = cand.groupBy("pkx", "pky", "layer").agg(F.min("d").alias("u"))
     out = (
-        cand.join(bound, ["pkx", "pky"])
+        cand.join(bound, ["pkx", "pky", "layer"])
         .where(F.col("d") <= F.col("u") + slack)
         .select(
-            (F.col("pkx") + gx0).alias("cx"), (F.col("pky") + gy0).alias("cy"),
+            (F.col("pkx") + gx0).alias("cx"), (F.col("pky") + gy0).alias("cy"), "layer",
             *id_cols, "x1", "y1", "x2", "y2",
         )
     )
     return out.checkpoint(eager=True)
 
 
+def nearest_by_layer(
+    points: DataFrame,
+    pid: str,
+    edges: DataFrame,
+    id_col: str | None = None,
+    finest: float = DEFAULT_FINEST,
+    fanout: int = DEFAULT_FANOUT,
+    point_cells: DataFrame | None = None,
+) -> DataFrame | None:
+    """Exact nearest distance per point and edge ``layer`` in one search.
+
+    Returns ``pid``, layer, dist and (with ``id_col``) the nearest feature id,
+    ties going to the lowest id; None when there are no edges.  Points join
+    the candidates of all layers at once, so the point table is shuffled
+    once however many layers are searched.
+    """
+    pts = points.select(pid, "px", "py").withColumns(
+        {"cx": F.floor(F.col("px") / finest), "cy": F.floor(F.col("py") / finest)}
+    )
+    id_cols = [id_col] if id_col else []
+    cand = nearest_edge_candidates(point_cells if point_cells is not None else pts, edges, id_cols, finest, fanout,
+                                   cells_are_distinct=point_cells is not None)
+    if cand is None:
+        return None
+    d = pts.join(cand, ["cx", "cy"]).withColumn("_d", point_segment_dist("px", "py", "x1", "y1", "x2", "y2"))
+    if id_col:
+        per_feature = d.groupBy(pid, "layer", id_col).agg(F.min("_d").alias("_d"))
+        return per_feature.groupBy(pid, "layer").agg(F.min(F.struct("_d", id_col)).alias("_b")).select(
+            pid, "layer", F.col("_b._d").alias("dist"), F.col(f"_b.{id_col}").alias(id_col)
+        )
+    return d.groupBy(pid, "layer").agg(F.min("_d").alias("dist"))
+
+
 def nearest_distance(
     points: DataFrame,
     pid: str,
@@ -168,34 +210,25 @@ def nearest_distance(
     out_id: str | None = None,
     finest: float = DEFAULT_FINEST,
     fanout: int = DEFAULT_FANOUT,
+    point_cells: DataFrame | None = None,
 ) -> DataFrame:
     """Exact distance from each point (``pid``, px, py) to the nearest edge.
 
     Returns one row per input point with coordinates: ``pid``, ``out`` (NULL
-    when there are no edges) and, when ``out_id`` is given, the ``id_col`` of the nearest edge's
-    feature with ties going to the lowest id.
+    when there are no edges) and, when ``out_id`` is given, the ``id_col`` of
+    the nearest edge's feature with ties going to the lowest id.
     """
-    pts = points.select(pid, "px", "py").withColumns(
-        {"cx": F.floor(F.col("px") / finest), "cy": F.floor(F.col("py") / finest)}
-    )
-    id_cols = [id_col] if id_col else []
-    cand = nearest_edge_candidates(pts, edges, id_cols, finest, fanout)
-    if cand is None:
+    best = nearest_by_layer(points, pid, edges.drop("layer") if "layer" in edges.columns else edges,
+                            id_col if out_id else None, finest, fanout, point_cells)
+    if best is None:
         cols = [F.col(pid), F.lit(None).cast("double").alias(out)]
         if out_id:
             cols.append(F.lit(None).cast("bigint").alias(out_id))
         return points.select(*cols)
-    d = pts.join(cand, ["cx", "cy"]).withColumn(
-        "_d", point_segment_dist("px", "py", "x1", "y1", "x2", "y2")
-    )
+    cols = [pid, F.col("dist").alias(out)]
     if out_id:
-        per_feature = d.groupBy(pid, id_col).agg(F.min("_d").alias("_d"))
-        best = per_feature.groupBy(pid).agg(F.min(F.struct("_d", id_col)).alias("_b")).select(
-            pid, F.col("_b._d").alias(out), F.col(f"_b.{id_col}").alias(out_id)
-        )
-    else:
-        best = d.groupBy(pid).agg(F.min("_d").alias(out))
-    return best
+        cols.append(F.col(id_col).alias(out_id))
+    return best.select(*cols)
 
 
 def distance_within(

@@ -22,7 +22,7 @@ from roadrisk.functions.geometry import line_edges, polygon_edges
 from roadrisk.functions.projection import project_lines, project_polygons
 from roadrisk.operators import hexgrid, osm, quality, raster, region, scoring
 from roadrisk.operators.lines import MAX_SEGMENT_LENGTH, segment_roads
-from roadrisk.operators.nearest import nearest_distance
+from roadrisk.operators.nearest import nearest_by_layer
 from roadrisk.session import checkpoint_dir
 from roadrisk.sources import geojson
 from roadrisk.sources.stages import StageStore, file_signature, fingerprint, path_exists
@@ -414,23 +414,37 @@ def water_distances(points: DataFrame, flowlines: DataFrame, waterbodies: DataFr
                     with_ids: bool = False) -> DataFrame:
     """segment_id, dist_flowline, dist_waterbody (0 inside a waterbody part).
 
-    ``points`` has segment_id, mid_x, mid_y.  With ``with_ids`` the nearest
-    flowline and waterbody objectids are added (ties to the lowest id).
+    ``points`` has segment_id, mid_x, mid_y.  Flowline edges and waterbody
+    ring edges are searched together as two layers of one nearest search.
+    With ``with_ids`` the nearest flowline and waterbody objectids are added
+    (ties to the lowest id).
     """
     pts = points.select("segment_id", F.col("mid_x").alias("px"), F.col("mid_y").alias("py"))
     fl, wb = water_edges(flowlines, waterbodies)
-    d_fl = nearest_distance(pts, "segment_id", fl, "objectid", "dist_flowline",
-                            "flowline_id" if with_ids else None, finest=cell)
-    d_wb = nearest_distance(pts, "segment_id", wb, "objectid", "dist_waterbody",
-                            "waterbody_id" if with_ids else None, finest=cell)
+    edges = fl.select(F.lit(0).alias("layer"), "objectid", "x1", "y1", "x2", "y2").unionByName(
+        wb.select(F.lit(1).alias("layer"), "objectid", "x1", "y1", "x2", "y2")
+    )
+    best = nearest_by_layer(pts, "segment_id", edges, "objectid" if with_ids else None, finest=cell)
+    out = points.select("segment_id")
+    if best is not None:
+        extra = []
+        if with_ids:
+            extra = [F.min(F.when(F.col("layer") == 0, F.col("objectid"))).alias("flowline_id"),
+                     F.min(F.when(F.col("layer") == 1, F.col("objectid"))).alias("waterbody_id")]
+        per_point = best.groupBy("segment_id").agg(
+            F.min(F.when(F.col("layer") == 0, F.col("dist"))).alias("dist_flowline"),
+            F.min(F.when(F.col("layer") == 1, F.col("dist"))).alias("dist_waterbody"),
+            *extra,
+        )
+        out = out.join(per_point, "segment_id", "left")
+    else:
+        out = out.withColumns({"dist_flowline": F.lit(None).cast("double"), "dist_waterbody": F.lit(None).cast("double")})
     inside = region.points_in_polygons(pts, ["segment_id"], wb, ["objectid", "part"])
     inside_keys = inside.select("segment_id").distinct().withColumn("_inside", F.lit(True))
-    out = points.select("segment_id").join(d_fl, "segment_id", "left").join(d_wb, "segment_id", "left")
     out = out.join(inside_keys, "segment_id", "left")
-    cols = {"dist_waterbody": F.when(F.col("_inside"), F.lit(0.0)).otherwise(F.col("dist_waterbody"))}
-    if with_ids:
-        cols["waterbody_id"] = F.col("waterbody_id")
-    return out.withColumns(cols).drop("_inside")
+    return out.withColumn(
+        "dist_waterbody", F.when(F.col("_inside"), F.lit(0.0)).otherwise(F.col("dist_waterbody"))
+    ).drop("_inside")
 
 
 def hex_risk_surface(scored: DataFrame, states: DataFrame | None, s: float = 2000.0, distance: float = 2500.0,

@@ -105,6 +105,21 @@ def fingerprint(*parts) -> str:
     return hashlib.sha1(blob.encode()).hexdigest()[:16]
 
 
+_OPENED: dict[tuple[int, str], DataFrame] = {}
+
+
+def open_version(spark: SparkSession, path: str) -> DataFrame:
+    """Read a stage version folder once per session.
+
+    Version folders are never modified after their pointer moves, so the
+    DataFrame (with its file listing and schema) can be reused.
+    """
+    key = (id(spark), path)
+    if key not in _OPENED:
+        _OPENED[key] = spark.read.parquet(path)
+    return _OPENED[key]
+
+
 class StageStore:
     """Versioned stage tables under one root folder."""
 
@@ -141,7 +156,7 @@ class StageStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        written = self.spark.read.parquet(path)
+        written = open_version(self.spark, path)
         if validate is not None:
             validate(written)
         write_text_file(self.spark, f"{self.stage_dir(layer, name)}/{_POINTER}", version)
@@ -151,7 +166,7 @@ class StageStore:
         path = self.current(layer, name)
         if path is None:
             raise FileNotFoundError(f"stage {layer}/{name} has not been written under {self.root}")
-        return self.spark.read.parquet(path)
+        return open_version(self.spark, path)
 
     def build(self, layer: str, name: str, fp: str, make, partition_by: list[str] | None = None,
               validate=None) -> DataFrame:
@@ -162,5 +177,5 @@ class StageStore:
         """
         path = self.finished(layer, name, fp)
         if path is not None:
-            return self.spark.read.parquet(path)
+            return open_version(self.spark, path)
         return self.write(make(), layer, name, fp, partition_by, validate)
