@@ -7,14 +7,26 @@ import tempfile
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
+    # Runtime re-planning: coalesce small shuffle partitions, split skewed
+    # join partitions (hot road cells) and turn joins against small tables
+    # (region cover cells, cell status, hexagon offsets) into broadcasts
+    # after their real size is known.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Wide spatial joins multiply rows; keep shuffle blocks near 128 MB.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "134217728",
 }
 
 
+def configure(builder):
+    """Apply :data:`RECOMMENDED_CONF` to a ``SparkSession.builder``."""
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    return builder
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and stage tables.
 

@@ -105,7 +105,7 @@ def fingerprint(*parts) -> str:
     return hashlib.sha1(blob.encode()).hexdigest()[:16]
 
 
-_OPENED: dict[tuple[int, str], DataFrame] = {}
+_OPENED: dict[tuple[str, str], DataFrame] = {}
 
 
 def open_version(spark: SparkSession, path: str) -> DataFrame:
@@ -114,7 +114,7 @@ def open_version(spark: SparkSession, path: str) -> DataFrame:
     Version folders are never modified after their pointer moves, so the
     DataFrame (with its file listing and schema) can be reused.
     """
-    key = (id(spark), path)
+    key = (spark.sparkContext.applicationId, path)
     if key not in _OPENED:
         _OPENED[key] = spark.read.parquet(path)
     return _OPENED[key]
