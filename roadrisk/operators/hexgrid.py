@@ -214,6 +214,7 @@ def iterative_fill(hexes: DataFrame, neighbors: DataFrame, col: str = "avg_hydro
     Each round is one join and aggregate over the still-empty hexagons; the
     state is checkpointed every round so the lineage stays one round deep.
     """
+    neighbors = neighbors.select("i", "j", "ni", "nj").checkpoint(eager=True)
     state = hexes.select("i", "j", F.col(col).alias("_v")).withColumn(
         "rounds", F.when(F.col("_v").isNotNull(), F.lit(0))
     ).checkpoint(eager=True)
