@@ -122,6 +122,7 @@ def warp_to_lattice(cells: DataFrame, scenes: DataFrame, res: float = RES, num_p
 def with_tile_keys(cells: DataFrame, size: int = TILE) -> DataFrame:
     """Add tile_col, tile_row: blocks of ``size`` cells from each scene's north-west cell."""
     origin = cells.groupBy("scene_id").agg(F.min("tcol").alias("_tc0"), F.min("trow").alias("_tr0"))
+    # One row of three numbers per scene: bounded by the scene table, not by cells.
     return (
         cells.join(F.broadcast(origin), "scene_id")
         .withColumns(

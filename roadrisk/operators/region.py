@@ -20,6 +20,7 @@ Spark plans them as hash or broadcast joins, never as nested loops.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -169,7 +170,11 @@ class Region:
         the exact test and join back by their keys.
         """
         pts = self._cells(points)
-        flagged = pts.join(self.boundary_cells.withColumn("_near", F.lit(True)), ["gx", "gy"], "left")
+        # The near branch, the far branch and the far cells all read the same
+        # rows; keep them once instead of scanning the input three times.
+        flagged = pts.join(self.boundary_cells.withColumn("_near", F.lit(True)), ["gx", "gy"], "left").persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
         near = flagged.where(F.col("_near").isNotNull()).drop("_near")
         far = flagged.where(F.col("_near").isNull()).drop("_near")
         centres = (
