@@ -41,9 +41,11 @@ def test_neighbour_counts(distance, count):
 
 
 def test_neighbour_offsets_symmetric():
-    offs = hx.neighbor_offsets(500.0, 625.0)
-    for di, dj in offs[0]:
-        assert (-di, -dj + (0 if di % 2 == 0 else 1)) in offs[di % 2] or (-di, -dj) in offs[(di % 2)]
+    for s, d in ((500.0, 625.0), (2000.0, 2500.0), (2000.0, 3500.0)):
+        offs = hx.neighbor_offsets(s, d)
+        for parity in (0, 1):
+            for di, dj in offs[parity]:
+                assert (-di, -dj) in offs[(parity + di) % 2]
 
 
 def test_grid_ids_follow_i_j_order(spark):
