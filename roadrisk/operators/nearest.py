@@ -168,6 +168,32 @@ def nearest_edge_candidates(
     return out.checkpoint(eager=True)
 
 
+def candidate_distances(
+    points: DataFrame,
+    pid: str,
+    edges: DataFrame,
+    id_col: str | None = None,
+    finest: float = DEFAULT_FINEST,
+    fanout: int = DEFAULT_FANOUT,
+) -> DataFrame | None:
+    """Distances from each point to its cell's candidate edges: ``pid``, layer, (id), d.
+
+    The minimum per point and layer over these rows is the exact nearest
+    distance; callers aggregate them in whatever grouping they need, so the
+    point-level rows are shuffled only once.  None when there are no edges.
+    """
+    pts = points.select(pid, "px", "py").withColumns(
+        {"cx": F.floor(F.col("px") / finest), "cy": F.floor(F.col("py") / finest)}
+    )
+    id_cols = [id_col] if id_col else []
+    cand = nearest_edge_candidates(pts, edges, id_cols, finest, fanout)
+    if cand is None:
+        return None
+    return pts.join(cand, ["cx", "cy"]).select(
+        pid, "layer", *id_cols, point_segment_dist("px", "py", "x1", "y1", "x2", "y2").alias("d")
+    )
+
+
 def nearest_by_layer(
     points: DataFrame,
     pid: str,

@@ -22,7 +22,7 @@ from roadrisk.functions.geometry import line_edges, polygon_edges
 from roadrisk.functions.projection import project_lines, project_polygons
 from roadrisk.operators import hexgrid, osm, quality, raster, region, scoring
 from roadrisk.operators.lines import MAX_SEGMENT_LENGTH, segment_roads
-from roadrisk.operators.nearest import nearest_by_layer
+from roadrisk.operators.nearest import candidate_distances, nearest_by_layer
 from roadrisk.session import checkpoint_dir
 from roadrisk.sources import geojson
 from roadrisk.sources.stages import StageStore, file_signature, fingerprint, path_exists
@@ -415,7 +415,8 @@ def water_distances(points: DataFrame, flowlines: DataFrame, waterbodies: DataFr
     """segment_id, dist_flowline, dist_waterbody (0 inside a waterbody part).
 
     ``points`` has segment_id, mid_x, mid_y.  Flowline edges and waterbody
-    ring edges are searched together as two layers of one nearest search.
+    ring edges are searched together as two layers of one nearest search,
+    and both minima come out of one aggregate over the candidate distances.
     With ``with_ids`` the nearest flowline and waterbody objectids are added
     (ties to the lowest id).
     """
@@ -424,21 +425,30 @@ def water_distances(points: DataFrame, flowlines: DataFrame, waterbodies: DataFr
     edges = fl.select(F.lit(0).alias("layer"), "objectid", "x1", "y1", "x2", "y2").unionByName(
         wb.select(F.lit(1).alias("layer"), "objectid", "x1", "y1", "x2", "y2")
     )
-    best = nearest_by_layer(pts, "segment_id", edges, "objectid" if with_ids else None, finest=cell)
-    out = points.select("segment_id")
-    if best is not None:
+    if with_ids:
+        best = nearest_by_layer(pts, "segment_id", edges, "objectid", finest=cell)
+        if best is not None:
+            best = best.withColumnRenamed("dist", "d")
+    else:
+        best = candidate_distances(pts, "segment_id", edges, None, finest=cell)
+    if best is None:
+        out = points.select(
+            "segment_id", F.lit(None).cast("double").alias("dist_flowline"), F.lit(None).cast("double").alias("dist_waterbody")
+        )
+        if with_ids:
+            out = out.withColumns({"flowline_id": F.lit(None).cast("bigint"), "waterbody_id": F.lit(None).cast("bigint")})
+    else:
+        # Every point with coordinates meets candidates of each layer that has
+        # edges, so the aggregate already holds one row per point.
         extra = []
         if with_ids:
             extra = [F.min(F.when(F.col("layer") == 0, F.col("objectid"))).alias("flowline_id"),
                      F.min(F.when(F.col("layer") == 1, F.col("objectid"))).alias("waterbody_id")]
-        per_point = best.groupBy("segment_id").agg(
-            F.min(F.when(F.col("layer") == 0, F.col("dist"))).alias("dist_flowline"),
-            F.min(F.when(F.col("layer") == 1, F.col("dist"))).alias("dist_waterbody"),
+        out = best.groupBy("segment_id").agg(
+            F.min(F.when(F.col("layer") == 0, F.col("d"))).alias("dist_flowline"),
+            F.min(F.when(F.col("layer") == 1, F.col("d"))).alias("dist_waterbody"),
             *extra,
         )
-        out = out.join(per_point, "segment_id", "left")
-    else:
-        out = out.withColumns({"dist_flowline": F.lit(None).cast("double"), "dist_waterbody": F.lit(None).cast("double")})
     inside = region.points_in_polygons(pts, ["segment_id"], wb, ["objectid", "part"])
     inside_keys = inside.select("segment_id").distinct().withColumn("_inside", F.lit(True))
     out = out.join(inside_keys, "segment_id", "left")
