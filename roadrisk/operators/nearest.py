@@ -25,12 +25,18 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadrisk.functions.geometry import box_maxdist, box_mindist, point_segment_dist
 
 DEFAULT_FINEST = 250.0
+
+
+def _per_cell():
+    """The pruning bound is a per-cell minimum over that cell's candidates:
+    one exchange and a sort instead of an aggregate joined back."""
+    return Window.partitionBy("pkx", "pky", "layer")
 DEFAULT_FANOUT = 4
 
 
@@ -137,9 +143,8 @@ def nearest_edge_candidates(
                 "maxd": box_maxdist(cx, cy, "bxmin", "bymin", "bxmax", "bymax"),
             }
         )
-        bound = step.groupBy("pkx", "pky", "layer").agg(F.min("maxd").alias("u"))
         pairs = (
-            step.join(bound, ["pkx", "pky", "layer"])
+            step.withColumn("u", F.min("maxd").over(_per_cell()))
             .where(F.col("mind") <= F.col("u") + slack)
             .select("pkx", "pky", "layer", "gkx", "gky")
         )
@@ -156,9 +161,8 @@ def nearest_edge_candidates(
     cx = x0 + (F.col("pkx") + 0.5) * size
     cy = y0 + (F.col("pky") + 0.5) * size
     cand = cand.withColumn("d", point_segment_dist(cx, cy, "x1", "y1", "x2", "y2"))
-    bound = cand.groupBy("pkx", "pky", "layer").agg(F.min("d").alias("u"))
     out = (
-        cand.join(bound, ["pkx", "pky", "layer"])
+        cand.withColumn("u", F.min("d").over(_per_cell()))
         .where(F.col("d") <= F.col("u") + slack)
         .select(
             (F.col("pkx") + gx0).alias("cx"), (F.col("pky") + gy0).alias("cy"), "layer",
