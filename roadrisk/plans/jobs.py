@@ -209,23 +209,27 @@ def layer_extent(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nearest_flowline_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """Per segment: the nearest flowline's objectid and distance."""
-    run = run_for(spark, folder)
-    return reports.nearest_flowline_ids(run.road_terrain(), run.prep_flowlines(), run.nearest_cell)
+    """Per segment: the nearest flowline (ties to the lowest objectid) and its distance.
+
+    Read from the water-distance stage, which finds the nearest feature in
+    the same search as the distance.
+    """
+    water = run_for(spark, folder).water_distances()
+    return water.select("segment_id", F.col("flowline_id").alias("objectid"), "dist_flowline")
 
 
 def flowline_road_exposure(spark: SparkSession, folder: str, near: float = 100.0) -> DataFrame:
     """Per flowline: segments for which it is the nearest stream within ``near``."""
     run = run_for(spark, folder)
-    ids = reports.nearest_flowline_ids(run.scored_segments(), run.prep_flowlines(), run.nearest_cell)
+    ids = run.water_distances().select("segment_id", F.col("flowline_id").alias("objectid"), "dist_flowline")
     return reports.flowline_road_exposure(ids, run.road_segments(), near)
 
 
 def waterbody_road_exposure(spark: SparkSession, folder: str, near: float = 50.0) -> DataFrame:
     """Per waterbody: segments for which it is the nearest waterbody within ``near``."""
     run = run_for(spark, folder)
-    return reports.waterbody_road_exposure(run.road_terrain(), run.prep_waterbodies(), run.road_segments(), near,
-                                           run.nearest_cell)
+    ids = run.water_distances().select("segment_id", F.col("waterbody_id").alias("objectid"), "dist_waterbody")
+    return reports.waterbody_road_exposure(ids, run.road_segments(), near)
 
 
 def road_stream_crossings(spark: SparkSession, folder: str) -> DataFrame:

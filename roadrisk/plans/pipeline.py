@@ -22,7 +22,7 @@ from roadrisk.functions.geometry import line_edges, polygon_edges
 from roadrisk.functions.projection import project_lines, project_polygons
 from roadrisk.operators import hexgrid, osm, quality, raster, region, scoring
 from roadrisk.operators.lines import MAX_SEGMENT_LENGTH, segment_roads
-from roadrisk.operators.nearest import candidate_distances, nearest_by_layer
+from roadrisk.operators.nearest import candidate_distances
 from roadrisk.session import checkpoint_dir
 from roadrisk.sources import geojson
 from roadrisk.sources.stages import StageStore, file_signature, fingerprint, path_exists
@@ -252,8 +252,8 @@ class FloodRiskRun:
             {}, make, validate=lambda df: require_unique(df, "segment_id", "road terrain features"),
         )
 
-    def water_distances(self, with_ids: bool = False) -> DataFrame:
-        """Exact distances from each terrain segment's midpoint to the nearest water."""
+    def water_distances(self) -> DataFrame:
+        """Exact distances from each terrain segment's midpoint to the nearest water, with that water's ids."""
         terrain = self.road_terrain()
         fl = self.prep_flowlines()
         wb = self.prep_waterbodies()
@@ -264,7 +264,7 @@ class FloodRiskRun:
         return self._stage(
             "analysis", "road_water",
             [self.fp("analysis", "road_terrain"), self.fp("prep", "flowlines"), self.fp("prep", "waterbodies")],
-            {"cell": self.nearest_cell}, make,
+            {"cell": self.nearest_cell, "columns": "distances and ids"}, make,
         )
 
     def scored_segments(self) -> DataFrame:
@@ -410,51 +410,51 @@ def water_edges(flowlines: DataFrame, waterbodies: DataFrame) -> tuple[DataFrame
     return fl, wb
 
 
-def water_distances(points: DataFrame, flowlines: DataFrame, waterbodies: DataFrame, cell: float = 250.0,
-                    with_ids: bool = False) -> DataFrame:
-    """segment_id, dist_flowline, dist_waterbody (0 inside a waterbody part).
+def water_distances(points: DataFrame, flowlines: DataFrame, waterbodies: DataFrame, cell: float = 250.0) -> DataFrame:
+    """segment_id, dist_flowline, flowline_id, dist_waterbody, waterbody_id.
 
     ``points`` has segment_id, mid_x, mid_y.  Flowline edges and waterbody
-    ring edges are searched together as two layers of one nearest search,
-    and both minima come out of one aggregate over the candidate distances.
-    With ``with_ids`` the nearest flowline and waterbody objectids are added
-    (ties to the lowest id).
+    ring edges are searched together as two layers of one nearest search.
+    One aggregate over the candidate distances takes, per layer, the minimum
+    of (distance, objectid), which is the exact distance together with the
+    nearest feature, ties going to the lowest objectid.  A point inside a
+    waterbody part is at distance 0 from it; its nearest waterbody is then the
+    lowest objectid at distance 0, whether by containment or by lying on an
+    edge.  Storing the ids here lets every report that traces a segment to
+    its water read them instead of searching again.
     """
     pts = points.select("segment_id", F.col("mid_x").alias("px"), F.col("mid_y").alias("py"))
     fl, wb = water_edges(flowlines, waterbodies)
     edges = fl.select(F.lit(0).alias("layer"), "objectid", "x1", "y1", "x2", "y2").unionByName(
         wb.select(F.lit(1).alias("layer"), "objectid", "x1", "y1", "x2", "y2")
     )
-    if with_ids:
-        best = nearest_by_layer(pts, "segment_id", edges, "objectid", finest=cell)
-        if best is not None:
-            best = best.withColumnRenamed("dist", "d")
-    else:
-        best = candidate_distances(pts, "segment_id", edges, None, finest=cell)
-    if best is None:
-        out = points.select(
-            "segment_id", F.lit(None).cast("double").alias("dist_flowline"), F.lit(None).cast("double").alias("dist_waterbody")
-        )
-        if with_ids:
-            out = out.withColumns({"flowline_id": F.lit(None).cast("bigint"), "waterbody_id": F.lit(None).cast("bigint")})
-    else:
-        # Every point with coordinates meets candidates of each layer that has
-        # edges, so the aggregate already holds one row per point.
-        extra = []
-        if with_ids:
-            extra = [F.min(F.when(F.col("layer") == 0, F.col("objectid"))).alias("flowline_id"),
-                     F.min(F.when(F.col("layer") == 1, F.col("objectid"))).alias("waterbody_id")]
-        out = best.groupBy("segment_id").agg(
-            F.min(F.when(F.col("layer") == 0, F.col("d"))).alias("dist_flowline"),
-            F.min(F.when(F.col("layer") == 1, F.col("d"))).alias("dist_waterbody"),
-            *extra,
+    cand = candidate_distances(pts, "segment_id", edges, "objectid", finest=cell)
+    if cand is None:
+        # No edges in either layer, so no point can lie inside a waterbody.
+        return points.select(
+            "segment_id",
+            F.lit(None).cast("double").alias("dist_flowline"), F.lit(None).cast("bigint").alias("flowline_id"),
+            F.lit(None).cast("double").alias("dist_waterbody"), F.lit(None).cast("bigint").alias("waterbody_id"),
         )
+
+    def nearest(layer: int):
+        return F.min(F.when(F.col("layer") == layer, F.struct("d", F.col("objectid").cast("bigint").alias("oid"))))
+
+    # Every point with coordinates meets candidates of each layer that has
+    # edges, so the aggregate already holds one row per point.
+    best = cand.groupBy("segment_id").agg(nearest(0).alias("_fl"), nearest(1).alias("_wb"))
     inside = region.points_in_polygons(pts, ["segment_id"], wb, ["objectid", "part"])
-    inside_keys = inside.select("segment_id").distinct().withColumn("_inside", F.lit(True))
-    out = out.join(inside_keys, "segment_id", "left")
-    return out.withColumn(
-        "dist_waterbody", F.when(F.col("_inside"), F.lit(0.0)).otherwise(F.col("dist_waterbody"))
-    ).drop("_inside")
+    inside_ids = inside.groupBy("segment_id").agg(F.min(F.col("objectid").cast("bigint")).alias("_in"))
+    is_in = F.col("_in").isNotNull()
+    on_edge = F.col("_wb.d") == 0
+    return best.join(inside_ids, "segment_id", "left").select(
+        "segment_id",
+        F.col("_fl.d").alias("dist_flowline"),
+        F.col("_fl.oid").alias("flowline_id"),
+        F.when(is_in, F.lit(0.0)).otherwise(F.col("_wb.d")).alias("dist_waterbody"),
+        F.when(is_in & on_edge, F.least("_in", "_wb.oid")).when(is_in, F.col("_in"))
+        .otherwise(F.col("_wb.oid")).alias("waterbody_id"),
+    )
 
 
 def hex_risk_surface(scored: DataFrame, states: DataFrame | None, s: float = 2000.0, distance: float = 2500.0,

@@ -189,10 +189,13 @@ def nearest_waterbody_ids(terrain: DataFrame, waterbodies: DataFrame, cell: floa
     )
 
 
-def waterbody_road_exposure(terrain: DataFrame, waterbodies: DataFrame, segments: DataFrame,
-                            near: float = 50.0, cell: float = 250.0) -> DataFrame:
-    """Per waterbody: segments for which it is nearest and within ``near``."""
-    ids = nearest_waterbody_ids(terrain, waterbodies, cell).where(F.col("dist_waterbody") <= near)
+def waterbody_road_exposure(nearest_ids: DataFrame, segments: DataFrame, near: float = 50.0) -> DataFrame:
+    """Per waterbody: segments for which it is nearest and within ``near``.
+
+    ``nearest_ids`` has segment_id, objectid (the nearest waterbody) and
+    dist_waterbody (0 inside).
+    """
+    ids = nearest_ids.where(F.col("dist_waterbody") <= near)
     df = ids.join(segments.select("segment_id", "osm_id", segment_length().alias("length_m")), "segment_id")
     return df.groupBy("objectid").agg(
         F.count(F.lit(1)).alias("segments"),

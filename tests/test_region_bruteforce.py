@@ -80,23 +80,46 @@ def test_prep_flowlines_and_waterbodies_match_all_pairs(run001):
 
 def test_water_distances_match_all_pairs(run001):
     terrain = run001.road_terrain().select("segment_id", "mid_x", "mid_y").toPandas()
-    fl = brute.rings_to_edges(
-        [np.array([[p["x"], p["y"]] for p in part]) for r in run001.prep_flowlines().collect() for part in r["geom"]]
-    )
-    wb_rows = run001.prep_waterbodies().collect()
-    wb_parts = [[np.array([[p["x"], p["y"]] for p in ring]) for ring in part] for r in wb_rows for part in r["geom"]]
-    wb = brute.rings_to_edges([ring for part in wb_parts for ring in part])
     px, py = terrain["mid_x"].to_numpy(), terrain["mid_y"].to_numpy()
-    d_fl = brute.point_seg_dist(px, py, fl).min(axis=1) if len(fl) else np.full(len(px), np.nan)
-    d_wb = brute.point_seg_dist(px, py, wb).min(axis=1) if len(wb) else np.full(len(px), np.nan)
-    inside = np.zeros(len(px), dtype=bool)
-    for part in wb_parts:
-        inside |= brute.inside_even_odd(px, py, brute.rings_to_edges(part))
-    d_wb = np.where(inside, 0.0, d_wb)
+    # Per feature: distance from every point to the feature's nearest edge.
+    fl_ids, fl_d = [], []
+    for r in run001.prep_flowlines().collect():
+        fl_ids.append(r["objectid"])
+        edges = brute.rings_to_edges([np.array([[p["x"], p["y"]] for p in part]) for part in r["geom"]])
+        fl_d.append(brute.point_seg_dist(px, py, edges).min(axis=1))
+    wb_ids, wb_d, inside = [], [], np.zeros(len(px), dtype=bool)
+    for r in run001.prep_waterbodies().collect():
+        parts = [[np.array([[p["x"], p["y"]] for p in ring]) for ring in part] for part in r["geom"]]
+        d = brute.point_seg_dist(px, py, brute.rings_to_edges([ring for part in parts for ring in part])).min(axis=1)
+        within = np.zeros(len(px), dtype=bool)
+        for part in parts:
+            within |= brute.inside_even_odd(px, py, brute.rings_to_edges(part))
+        inside |= within
+        wb_ids.append(r["objectid"])
+        wb_d.append(np.where(within, 0.0, d))
+
+    def nearest(ids, dists):
+        # Minimum distance, ties to the lowest id.
+        ids = np.asarray(ids)
+        dists = np.vstack(dists)
+        order = np.lexsort((np.broadcast_to(ids[:, None], dists.shape), dists), axis=0)[0]
+        return dists.min(axis=0), ids[order]
+
+    d_fl, id_fl = nearest(fl_ids, fl_d)
+    d_wb, id_wb = nearest(wb_ids, wb_d)
     got = run001.water_distances().toPandas().set_index("segment_id").loc[terrain["segment_id"]]
     np.testing.assert_allclose(got["dist_flowline"].to_numpy(), d_fl, rtol=0, atol=1e-6)
     np.testing.assert_allclose(got["dist_waterbody"].to_numpy(), d_wb, rtol=0, atol=1e-6)
     assert inside.any()
+    # Ids are compared where the runner-up is clearly farther, so rounding
+    # in the last digits cannot swap two near-equal features.
+    for ids, dists, got_ids, best in ((fl_ids, fl_d, got["flowline_id"], d_fl), (wb_ids, wb_d, got["waterbody_id"], d_wb)):
+        second = np.sort(np.vstack(dists), axis=0)[1] if len(ids) > 1 else np.full(len(px), np.inf)
+        exact_tie = second == best
+        clear = (second - best > 1e-6) | exact_tie
+        want = nearest(ids, dists)[1]
+        assert clear.mean() > 0.99
+        assert (got_ids.to_numpy()[clear] == want[clear]).all()
 
 
 def test_hexes_and_tiles_in_region_match_all_pairs(run001):

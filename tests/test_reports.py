@@ -129,8 +129,16 @@ def test_exposures(run001):
         reports.nearest_flowline_ids(run001.scored_segments(), run001.prep_flowlines()), run001.road_segments()
     ).toPandas()
     assert exp.segments.sum() == (ids.dist_flowline <= 100).sum()
+    assert (ids.set_index("segment_id").objectid == dist.loc[ids.segment_id].flowline_id).all()
     wb = reports.nearest_waterbody_ids(run001.road_terrain(), run001.prep_waterbodies()).toPandas().set_index("segment_id")
     assert np.allclose(wb.dist_waterbody, dist.loc[wb.index].dist_waterbody)
+    assert (wb.objectid == dist.loc[wb.index].waterbody_id).all()
+    wb_exp = reports.waterbody_road_exposure(
+        run001.water_distances().select("segment_id", F.col("waterbody_id").alias("objectid"), "dist_waterbody"),
+        run001.road_segments(),
+    ).toPandas()
+    assert wb_exp.segments.sum() == (dist.dist_waterbody <= 50).sum()
+    assert wb_exp.inside.sum() == (dist.dist_waterbody == 0).sum()
 
 
 def test_capped_distances(spark, sf001, run001):
