@@ -87,9 +87,14 @@ def warp_to_lattice(cells: DataFrame, scenes: DataFrame, res: float = RES, num_p
     tgt = rows.withColumn("tcol", F.explode(F.sequence("tc0", "tc1"))).withColumns(
         {"cx": F.col("tcol") * res + res / 2, "cy": -F.col("trow") * res - res / 2}
     )
-    tgt = to_lonlat_columns(tgt, "cx", "cy", "lon", "lat").where(
+    # Membership travels as a flag and is applied after the aggregate: a
+    # filter here would be pushed below the projection with the inverse
+    # projection inlined into it, evaluating it again in one oversized
+    # predicate.  Cells in the window's padding cost one probe each.
+    tgt = to_lonlat_columns(tgt, "cx", "cy", "lon", "lat").withColumn(
+        "inside",
         (F.col("lon") >= F.col("lon_min")) & (F.col("lon") <= F.col("lon_max"))
-        & (F.col("lat") >= F.col("lat_min")) & (F.col("lat") <= F.col("lat_max"))
+        & (F.col("lat") >= F.col("lat_min")) & (F.col("lat") <= F.col("lat_max")),
     )
     fc = (F.col("lon") - F.col("x0")) / F.col("dx") - 0.5
     fr = (F.col("lat") - F.col("y0")) / F.col("dy") - 0.5
@@ -102,15 +107,16 @@ def warp_to_lattice(cells: DataFrame, scenes: DataFrame, res: float = RES, num_p
         F.struct(F.col("c0").alias("col"), (F.col("r0") + 1).alias("row"), ((1 - F.col("wx")) * F.col("wy")).alias("w")),
         F.struct((F.col("c0") + 1).alias("col"), (F.col("r0") + 1).alias("row"), (F.col("wx") * F.col("wy")).alias("w")),
     )
-    taps = tgt.select("scene_id", "tcol", "trow", "nodata", F.explode(corners).alias("k")).select(
-        "scene_id", "tcol", "trow", "nodata", "k.col", "k.row", "k.w"
+    taps = tgt.select("scene_id", "tcol", "trow", "nodata", "inside", F.explode(corners).alias("k")).select(
+        "scene_id", "tcol", "trow", "nodata", "inside", "k.col", "k.row", "k.w"
     )
     src = cells.select("scene_id", "col", "row", F.col("value").cast("double").alias("v"))
     joined = taps.join(src, ["scene_id", "col", "row"], "left")
     valid = F.col("v").isNotNull() & (F.col("v") != F.col("nodata"))
     out = joined.groupBy("scene_id", "tcol", "trow").agg(
-        (F.sum(F.when(valid, F.col("w") * F.col("v"))) / F.nullif(F.sum(F.when(valid, F.col("w"))), F.lit(0.0))).alias("value")
-    )
+        (F.sum(F.when(valid, F.col("w") * F.col("v"))) / F.nullif(F.sum(F.when(valid, F.col("w"))), F.lit(0.0))).alias("value"),
+        F.max("inside").alias("inside"),
+    ).where(F.col("inside"))
     return out.select(
         F.col("scene_id").cast("bigint").alias("scene_id"),
         F.col("tcol").cast("bigint").alias("tcol"),
