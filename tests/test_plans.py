@@ -60,3 +60,17 @@ def test_dense_ids_spread_over_partitions(spark):
     assert out.rdd.getNumPartitions() == 6
     sizes = out.rdd.glom().map(len).collect()
     assert max(sizes) < 5000 / 2
+
+
+def test_warp_membership_is_not_pushed_into_a_filter(spark, sf0001):
+    """Scene membership of a target cell depends on its inverse-projected
+    position.  A filter on it would be pushed below the projection with the
+    projection inlined; the warp applies it after the per-cell aggregate."""
+    from roadrisk.sources.tables import read_layer
+
+    warped = raster.warp_to_lattice(read_layer(spark, sf0001, "dem_cells"), read_layer(spark, sf0001, "dem_scenes"))
+    lines = warped._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    filters = [ln for ln in lines if ln.lstrip(" :+-").startswith("Filter")]
+    # ATAN2 appears only in the inverse projection.
+    assert any("ATAN2" in ln.upper() for ln in lines)
+    assert filters and not any("ATAN2" in ln.upper() for ln in filters)
