@@ -23,34 +23,17 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadrisk.llm.hashes import WordHashes, mix
 from roadrisk.llm.shared import fixed
 from roadrisk.operators.components import connected_components
 
 RUN_WORDS, SIMILARITY = 5, 0.8
 BANDS, BAND_REGISTERS = 24, 5
-CACHED_WORDS = 500_000
-
-
-class WordHashes(dict):
-    """64-bit hashes of words, worked out once for each word."""
-
-    def __missing__(self, word: str) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = found = xxhash.xxh3_64_intdigest(word)
-        return found
-
-
-def mix(x: np.ndarray) -> np.ndarray:
-    """Scatter 64-bit numbers evenly."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
 
 
 def word_runs(text: str | None, hashes: WordHashes) -> np.ndarray:
     """Hashes of all runs of five words, repeats included; a shorter text is one run."""
-    words = np.array([*map(hashes.__getitem__, (text or "").split())], dtype=np.uint64)
+    words = hashes.of_text(text)
     if not len(words):
         return words
     length = min(RUN_WORDS, len(words))
