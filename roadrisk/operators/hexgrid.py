@@ -12,9 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadrisk.functions import hexagon as hx
-import math
-
-from roadrisk.operators.ids import number_rows_with_total
 
 DEFAULT_SIZE = 2000.0
 DEFAULT_DISTANCE = 2500.0
@@ -147,23 +144,10 @@ def fill_from_neighbors(hexes: DataFrame, neighbors: DataFrame, col: str = "avg_
 def exact_percentile(df: DataFrame, col: str, p: float, out: str = "p99") -> DataFrame:
     """Interpolated percentile of the non-NULL values (``percentile_cont``); one row.
 
-    Values are ranked with range partitioning and per-partition offsets, so
-    no task ever holds more than its own partition of the values.
+    The built-in aggregate keeps one count for each distinct value.  Observed
+    risks are whole numbers, so only hexagons filled from neighbours add more.
     """
-    spark = df.sparkSession
-    vals = df.select(F.col(col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    ranked, n = number_rows_with_total(vals, ["_v"], "_rank")
-    if n == 0:
-        return spark.createDataFrame([(None,)], f"{out} double")
-    h = (n - 1) * p
-    lo, hi = math.floor(h) + 1, math.ceil(h) + 1
-    picked = ranked.where(F.col("_rank").isin(lo, hi)).select("_rank", "_v").checkpoint(eager=True)
-    row = picked.agg(
-        F.max(F.when(F.col("_rank") == lo, F.col("_v"))).alias("_vlo"),
-        F.max(F.when(F.col("_rank") == hi, F.col("_v"))).alias("_vhi"),
-    )
-    frac = h - math.floor(h)
-    return row.select((F.col("_vlo") + frac * (F.col("_vhi") - F.col("_vlo"))).alias(out))
+    return df.agg(F.percentile(F.col(col).cast("double"), p).alias(out))
 
 
 def approx_percentile(df: DataFrame, col: str, p: float, rank_error: float = 0.01, out: str = "p99") -> DataFrame:

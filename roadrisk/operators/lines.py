@@ -18,11 +18,6 @@ from roadrisk.operators.ids import number_rows
 MAX_SEGMENT_LENGTH = 40.0
 
 
-def explode_parts(df: DataFrame, geom: str, keep: list[str]) -> DataFrame:
-    """One row per part of a multi-line: ``keep`` + part, pts."""
-    return df.select(*keep, F.posexplode(geom).alias("part", "pts"))
-
-
 def edge_pieces(edges: DataFrame, max_len: float = MAX_SEGMENT_LENGTH) -> DataFrame:
     """Cut each edge (x1, y1, x2, y2) into equal pieces of at most ``max_len``.
 
@@ -49,22 +44,6 @@ def edge_pieces(edges: DataFrame, max_len: float = MAX_SEGMENT_LENGTH) -> DataFr
     ).drop("_ax", "_ay", "_dx", "_dy", "_n")
 
 
-def densify_lines(df: DataFrame, geom: str, keep: list[str], max_len: float = MAX_SEGMENT_LENGTH) -> DataFrame:
-    """Lines with vertices added until no edge exceeds ``max_len`` (as a nested column)."""
-    pieces = edge_pieces(line_edges(df, geom, keep), max_len)
-    per_part = pieces.groupBy(*keep, "part").agg(
-        F.array_sort(F.collect_list(F.struct("edge", "piece", "x1", "y1", "x2", "y2"))).alias("s")
-    )
-    pts = F.concat(
-        F.transform("s", lambda p: F.struct(p["x1"].alias("x"), p["y1"].alias("y"))),
-        F.array(F.struct(F.element_at("s", -1)["x2"].alias("x"), F.element_at("s", -1)["y2"].alias("y"))),
-    )
-    parts = per_part.select(*keep, "part", pts.alias("pts"))
-    return parts.groupBy(*keep).agg(F.array_sort(F.collect_list(F.struct("part", "pts"))).alias("p")).select(
-        *keep, F.transform("p", lambda s: s["pts"]).alias(geom)
-    )
-
-
 def segment_lines(df: DataFrame, max_len: float = MAX_SEGMENT_LENGTH) -> DataFrame:
     """Unnumbered pieces of roads (osm_id, highway, geom), in road order within a partition."""
     return edge_pieces(line_edges(df, "geom", ["osm_id", "highway"]), max_len)

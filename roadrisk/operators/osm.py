@@ -64,6 +64,15 @@ def assemble_lines(ways_cur: DataFrame, nodes_pos: DataFrame, x: str = "x", y: s
     )
 
 
+def road_vertices(nodes: DataFrame, ways: DataFrame) -> DataFrame:
+    """The node behind each vertex of the assembled road lines: osm_id, vertex (from 0), node_id."""
+    located = current_nodes(nodes).where(F.col("lon").isNotNull() & F.col("lat").isNotNull()).select("node_id")
+    kept = way_references(current_ways(ways)).join(located, "node_id").groupBy("way_id").agg(
+        F.array_sort(F.collect_list(F.struct("position", "node_id"))).alias("seq")
+    )
+    return kept.where(F.size("seq") >= 2).select(F.col("way_id").alias("osm_id"), F.posexplode("seq.node_id").alias("vertex", "node_id"))
+
+
 def assemble_roads(nodes: DataFrame, ways: DataFrame) -> DataFrame:
     """Road line features in EPSG:5070: osm_id, highway, tags, way (one part)."""
     ways_cur = current_ways(ways)

@@ -9,16 +9,22 @@ A raster is handled in two forms:
   512 x 512 cells of one scene, counted from the scene's north-west cell;
   this is the stored form.
 
-Overlapping scenes keep their own rows.  Every operator is a projection,
-equi-join, aggregate or window keyed on scene, tile and lattice position.
+Overlapping scenes keep their own rows.  Steps that look at one tile at a time
+work on stored tiles, so they shuffle nothing; steps that combine scenes or
+look up positions join on lattice cells.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from roadrisk.functions.geometry import cell_range
+
 from roadrisk.functions.projection import CENTRAL_MERIDIAN, albers_xy, to_lonlat_columns
 
 RES = 30.0
@@ -128,9 +134,8 @@ def warp_to_lattice(cells: DataFrame, scenes: DataFrame, res: float = RES, num_p
 def with_tile_keys(cells: DataFrame, size: int = TILE) -> DataFrame:
     """Add tile_col, tile_row: blocks of ``size`` cells from each scene's north-west cell."""
     origin = cells.groupBy("scene_id").agg(F.min("tcol").alias("_tc0"), F.min("trow").alias("_tr0"))
-    # One row of three numbers per scene: bounded by the scene table, not by cells.
     return (
-        cells.join(F.broadcast(origin), "scene_id")
+        cells.join(origin, "scene_id")
         .withColumns(
             {
                 "tile_col": F.floor((F.col("tcol") - F.col("_tc0")) / size).cast("int"),
@@ -141,27 +146,33 @@ def with_tile_keys(cells: DataFrame, size: int = TILE) -> DataFrame:
     )
 
 
-def tile_raster(cells: DataFrame, size: int = TILE) -> DataFrame:
-    """Pack cells into tiles: one row per (scene_id, tile_col, tile_row).
+TILE_KEYS = ["scene_id", "tile_col", "tile_row"]
 
-    ``cells`` of a tile is a list of (tcol, trow, value) sorted north to south,
+
+def pack_tiles(cells: DataFrame) -> DataFrame:
+    """Cells with tile keys as one row for each tile, with its extent and number of cells.
+
+    ``cells`` of a tile is a list of (trow, tcol, value) from north to south,
     west to east; absent cells are not stored, NULL cells are.
     """
-    keyed = with_tile_keys(cells, size)
-    return keyed.groupBy("scene_id", "tile_col", "tile_row").agg(
+    return cells.groupBy(*TILE_KEYS).agg(
         F.min("tcol").alias("tcol_min"),
         F.max("tcol").alias("tcol_max"),
         F.min("trow").alias("trow_min"),
         F.max("trow").alias("trow_max"),
+        F.count(F.lit(1)).alias("n_cells"),
         F.array_sort(F.collect_list(F.struct("trow", "tcol", "value"))).alias("cells"),
     )
 
 
-def raster_cells(tiles: DataFrame) -> DataFrame:
-    """Unpack tiles back to cells: scene_id, tile_col, tile_row, tcol, trow, value."""
-    return tiles.select("scene_id", "tile_col", "tile_row", F.explode("cells").alias("c")).select(
-        "scene_id", "tile_col", "tile_row", "c.tcol", "c.trow", "c.value"
-    )
+def tile_raster(cells: DataFrame, size: int = TILE) -> DataFrame:
+    """Pack cells into tiles of ``size`` x ``size``: one row per (scene_id, tile_col, tile_row)."""
+    return pack_tiles(with_tile_keys(cells, size))
+
+
+def raster_cells(tiles: DataFrame, value: str = "value") -> DataFrame:
+    """Unpack tiles back to cells: scene_id, tile_col, tile_row, tcol, trow and ``value``."""
+    return tiles.select(*TILE_KEYS, F.explode("cells").alias("c")).select(*TILE_KEYS, "c.tcol", "c.trow", F.col("c.value").alias(value))
 
 
 def tile_footprints(tiles: DataFrame, res: float = RES) -> DataFrame:
@@ -174,7 +185,7 @@ def tile_footprints(tiles: DataFrame, res: float = RES) -> DataFrame:
         (-(F.col("trow_max") * res) - res).alias("ymin"),
         (F.col("tcol_max") * res + res).alias("xmax"),
         (-(F.col("trow_min") * res)).alias("ymax"),
-        F.size("cells").cast("bigint").alias("cells"),
+        F.col("n_cells").alias("cells"),
     )
 
 
@@ -192,90 +203,109 @@ def footprint_polygons(footprints: DataFrame) -> DataFrame:
     )
 
 
-def clip_cells(cells: DataFrame, kept_tiles: DataFrame, region, res: float = RES) -> DataFrame:
-    """Mask and crop cells of kept tiles to the region.
+def clip_tiles(tiles: DataFrame, kept: DataFrame, region, res: float = RES) -> DataFrame:
+    """Mask and crop the ``kept`` tiles, those that meet the region.
 
-    Keeps cells whose centre lies in the region's bounding box (closed); the
-    value becomes NULL when the centre is outside the region (inside or on
-    its boundary keeps the value).
+    A tile that no region border comes near lies wholly inside and stays as it
+    is.  In the others, cells whose centre lies in the region's bounding box
+    (closed) stay, and their value becomes NULL when the centre is outside the
+    region; a centre on the boundary keeps its value.
     """
+    kept = tiles.join(kept.select(*TILE_KEYS), TILE_KEYS, "left_semi")
+    near = (
+        tile_footprints(kept, res)
+        .withColumn("gx", F.explode(cell_range("xmin", "xmax", region.cell)))
+        .withColumn("gy", F.explode(cell_range("ymin", "ymax", region.cell)))
+        .join(region.boundary_cells, ["gx", "gy"], "left_semi")
+        .select(*TILE_KEYS).distinct().checkpoint()
+    )
     box = region.edges.agg(
         F.min(F.least("x1", "x2")).alias("rxmin"),
         F.min(F.least("y1", "y2")).alias("rymin"),
         F.max(F.greatest("x1", "x2")).alias("rxmax"),
         F.max(F.greatest("y1", "y2")).alias("rymax"),
+    ).first()
+    cells = raster_cells(kept.join(near, TILE_KEYS, "left_semi")).withColumns(
+        {"px": F.col("tcol") * res + res / 2, "py": -F.col("trow") * res - res / 2}
     )
-    kept = cells.join(kept_tiles.select("scene_id", "tile_col", "tile_row"), ["scene_id", "tile_col", "tile_row"], "left_semi")
-    kept = kept.withColumns({"px": F.col("tcol") * res + res / 2, "py": -F.col("trow") * res - res / 2})
-    xmin, ymin = box.select("rxmin").scalar(), box.select("rymin").scalar()
-    xmax, ymax = box.select("rxmax").scalar(), box.select("rymax").scalar()
-    cropped = kept.where(
-        (F.col("px") >= xmin) & (F.col("px") <= xmax) & (F.col("py") >= ymin) & (F.col("py") <= ymax)
-    )
+    if box["rxmin"] is None:
+        return kept.limit(0)
+    cropped = cells.where(F.col("px").between(box["rxmin"], box["rxmax"]) & F.col("py").between(box["rymin"], box["rymax"]))
     marked = region.mark_inside(cropped, ["scene_id", "tcol", "trow"], "_in", boundary=True)
-    return marked.select(
-        "scene_id", "tile_col", "tile_row", "tcol", "trow",
-        F.when(F.col("_in"), F.col("value")).cast("float").alias("value"),
-    )
+    masked = marked.withColumn("value", F.when(F.col("_in"), F.col("value")).cast("float"))
+    return kept.join(near, TILE_KEYS, "left_anti").unionByName(pack_tiles(masked))
+
 
+def _horn(rows: np.ndarray, cols: np.ndarray, values: np.ndarray, res: float) -> np.ndarray:
+    """Slopes in degrees of the cells of one tile; NaN stands for NULL."""
+    r, c = rows - rows.min() + 1, cols - cols.min() + 1
+    grid = np.full((r.max() + 2, c.max() + 2), np.nan)
+    grid[r, c] = values
 
-_ROW_STRIDE = 1 << 21  # lattice columns per row in the linear index; |tcol| stays far below half of it
+    def at(down: int, right: int) -> np.ndarray:
+        found = grid[r + down, c + right]
+        return np.where(np.isnan(found), values, found)
 
+    west, east = at(-1, -1) + 2 * at(0, -1) + at(1, -1), at(-1, 1) + 2 * at(0, 1) + at(1, 1)
+    north, south = at(-1, -1) + 2 * at(-1, 0) + at(-1, 1), at(1, -1) + 2 * at(1, 0) + at(1, 1)
+    slope = np.degrees(np.arctan(np.hypot(east - west, south - north) / (8 * res)))
+    return np.where(np.isnan(values), np.nan, slope)
 
-def horn_slope(cells: DataFrame, res: float = RES) -> DataFrame:
-    """Slope in degrees (Horn, 1981) within each tile.
 
-    Window a b c / d e f / g h i around e, north row first.  A neighbour that
-    is NULL, absent or in another tile takes e's value, so slopes are
-    flattened along tile seams.  NULL centre gives NULL.
+def slope_tiles(tiles: DataFrame, res: float = RES) -> DataFrame:
+    """Tiles whose values are slopes in degrees (Horn, 1981) instead of elevations.
 
-    Cells are ordered by a linear lattice index inside each tile; every
-    neighbour is read through a RANGE frame at its exact index offset, so all
-    eight lookups share one sort and a missing cell never hides another.
+    A neighbour that is NULL, absent or in another tile takes the centre's
+    value, so slopes are flattened along tile seams.  NULL centre gives NULL.
     """
-    tile = ["scene_id", "tile_col", "tile_row"]
-    idx = F.col("trow") * _ROW_STRIDE + F.col("tcol")
-    base = cells.select(*tile, "tcol", "trow", F.col("value").cast("double").alias("e"), idx.alias("_idx"))
-    w = Window.partitionBy(*tile).orderBy("_idx")
 
-    def at(dc: int, dr: int):
-        off = dr * _ROW_STRIDE + dc
-        return F.coalesce(F.max("e").over(w.rangeBetween(off, off)), F.col("e"))
+    def slopes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("cells")
+            cells, ends = lists.flatten(), np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))[:-1]
+            rows, cols, values = (cells.field(x).to_numpy(zero_copy_only=False) for x in ("trow", "tcol", "value"))
+            each = zip(*(np.split(x, ends) for x in (rows, cols, values.astype(np.float64))))
+            found = np.concatenate([_horn(*tile, res) for tile in each]).astype(np.float32)
+            packed = pa.StructArray.from_arrays([cells.field("trow"), cells.field("tcol"), pa.array(found, from_pandas=True)], ["trow", "tcol", "value"])
+            offsets = pa.array(np.concatenate([[0], ends, [len(cells)]]).astype(np.int32))
+            yield batch.set_column(batch.schema.get_field_index("cells"), "cells", pa.ListArray.from_arrays(offsets, packed))
 
-    a, b, c = at(-1, -1), at(0, -1), at(1, -1)
-    d, f = at(-1, 0), at(1, 0)
-    g, h, i = at(-1, 1), at(0, 1), at(1, 1)
-    denom = 8 * res
-    gx = ((c + 2 * f + i) - (a + 2 * d + g)) / denom
-    gy = ((g + 2 * h + i) - (a + 2 * b + c)) / denom
-    slope = F.degrees(F.atan(F.sqrt(gx * gx + gy * gy)))
-    return base.select(*tile, "tcol", "trow", F.when(F.col("e").isNotNull(), slope).cast("float").alias("slope"))
+    return tiles.mapInArrow(slopes, tiles.schema)
 
 
-def lattice_values(cells: DataFrame, value: str) -> DataFrame:
-    """One value per lattice cell: from the lowest scene_id whose value is not NULL.
+def sample_tiles(points: DataFrame, res: float = RES, **tiles: DataFrame) -> DataFrame:
+    """The values of rasters in the lattice cell under each point, without interpolation.
 
-    The preference is folded into one numeric ordering key so the reduction
-    stays a hash aggregate with map-side combining.
+    ``points`` has mid_x, mid_y.  Each named raster adds its column as double;
+    all share their tiles and cells.  Where scenes overlap, the lowest scene_id
+    with a value counts, for each raster on its own.  Points whose cell is in
+    no tile are dropped.  Only tiles near points are unpacked.
     """
-    big = F.lit(1 << 62)
-    order = F.col("scene_id") + F.when(F.col(value).isNull(), big).otherwise(F.lit(0))
-    return cells.groupBy("tcol", "trow").agg(F.min_by(F.col(value), order).alias(value))
+    points = points.withColumns({"tcol": F.floor(F.col("mid_x") / res), "trow": F.floor(-F.col("mid_y") / res)})
+    occupied = points.select("tcol", "trow").distinct()
+    block = lambda column: F.floor(F.col(column) / TILE)
+    near = occupied.select(block("tcol").alias("bc"), block("trow").alias("br")).distinct()
+    blocks = lambda low, high: F.explode(F.sequence(block(low), block(high)))
+    names, first = list(tiles), next(iter(tiles.values()))
+    wanted = (
+        first.select(*TILE_KEYS, "tcol_min", "tcol_max", "trow_min", "trow_max")
+        .withColumn("bc", blocks("tcol_min", "tcol_max")).withColumn("br", blocks("trow_min", "trow_max"))
+        .join(near, ["bc", "br"], "left_semi").select(*TILE_KEYS).distinct()
+    )
+    stacked = wanted
+    for name, raster in tiles.items():
+        stacked = stacked.join(raster.select(*TILE_KEYS, F.col("cells").alias(name)), TILE_KEYS)
+    cells = stacked.select("scene_id", F.explode(F.arrays_zip(*names)).alias("c")).select(
+        "scene_id", f"c.{names[0]}.tcol", f"c.{names[0]}.trow", *[F.col(f"c.{name}.value").alias(name) for name in names]
+    )
+    return points.join(lattice_values(cells.join(occupied, ["tcol", "trow"], "left_semi"), *names), ["tcol", "trow"]).drop("tcol", "trow")
 
 
-def sample_cells(points: DataFrame, elevation: DataFrame, slope: DataFrame, res: float = RES) -> DataFrame:
-    """Elevation and slope of the lattice cell under each point (no interpolation).
+def lattice_values(cells: DataFrame, *names: str) -> DataFrame:
+    """One value per lattice cell and column: from the lowest scene_id whose value is not NULL.
 
-    ``points`` has mid_x, mid_y; rows whose cell has no row in either raster
-    are dropped.  Adds elevation and slope as doubles.
+    The preference is folded into one numeric ordering key so the reduction
+    stays a hash aggregate with map-side combining.
     """
-    elev = lattice_values(elevation.select("scene_id", "tcol", "trow", "value"), "value")
-    slp = lattice_values(slope.select("scene_id", "tcol", "trow", "slope"), "slope")
-    terrain = elev.join(slp, ["tcol", "trow"], "full")
-    pts = points.withColumns(
-        {"tcol": F.floor(F.col("mid_x") / res), "trow": F.floor(-F.col("mid_y") / res)}
-    )
-    return pts.join(terrain, ["tcol", "trow"]).drop("tcol", "trow").withColumns(
-        {"elevation": F.col("value").cast("double"), "slope": F.col("slope").cast("double")}
-    ).drop("value")
-
+    order = lambda name: F.col("scene_id") + F.when(F.col(name).isNull(), F.lit(1 << 62)).otherwise(F.lit(0))
+    return cells.groupBy("tcol", "trow").agg(*[F.min_by(F.col(name), order(name)).cast("double").alias(name) for name in names])

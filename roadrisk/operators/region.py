@@ -20,7 +20,6 @@ Spark plans them as hash or broadcast joins, never as nested loops.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -171,10 +170,8 @@ class Region:
         """
         pts = self._cells(points)
         # The near branch, the far branch and the far cells all read the same
-        # rows; keep them once instead of scanning the input three times.
-        flagged = pts.join(self.boundary_cells.withColumn("_near", F.lit(True)), ["gx", "gy"], "left").persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+        # rows; write them once instead of scanning the input three times.
+        flagged = pts.join(self.boundary_cells.withColumn("_near", F.lit(True)), ["gx", "gy"], "left").checkpoint()
         near = flagged.where(F.col("_near").isNotNull()).drop("_near")
         far = flagged.where(F.col("_near").isNull()).drop("_near")
         centres = (
@@ -245,17 +242,28 @@ class Region:
         return touching.unionByName(inside).unionByName(holds).distinct()
 
     def cover_cells(self) -> DataFrame:
-        """The boundary cells of the cover with their edge counts and parts."""
-        return self.edge_cells.groupBy("gx", "gy").agg(
-            F.count(F.lit(1)).alias("edges"),
-            F.array_sort(F.collect_set("r_iso")).alias("states"),
-        ).withColumns(
-            {
-                "xmin": F.col("gx") * self.cell,
-                "ymin": F.col("gy") * self.cell,
-                "xmax": (F.col("gx") + 1) * self.cell,
-                "ymax": (F.col("gy") + 1) * self.cell,
-            }
+        """The cells that cover the region: gx, gy, border, states, edges and the cell's box.
+
+        A border cell has region edges and lists the states whose edges they
+        are; any other cell lies wholly in its one state.  Rows of cells are
+        generated between the leftmost and rightmost border cell, so the
+        bounding box of a far island adds nothing.
+        """
+        border = self.edge_cells.groupBy("gx", "gy").agg(
+            F.count(F.lit(1)).alias("edges"), F.array_sort(F.collect_set("r_iso")).alias("states")
+        )
+        spans = border.groupBy("gy").agg(F.min("gx").alias("a"), F.max("gx").alias("b"))
+        between = spans.select(F.explode(F.sequence("a", "b")).alias("gx"), "gy").join(border, ["gx", "gy"], "left_anti")
+        centres = between.withColumns({"px": (F.col("gx") + 0.5) * self.cell, "py": (F.col("gy") + 0.5) * self.cell})
+        within = points_in_polygons(centres, ["gx", "gy"], self.edges, self.PART_COLS, self.band, self.box_cell, self.boxes)
+        inner = within.groupBy("gx", "gy").agg(F.array_sort(F.collect_set("r_iso")).alias("states"))
+        cells = border.withColumn("border", F.lit(True)).unionByName(
+            inner.withColumns({"edges": F.lit(0).cast("long"), "border": F.lit(False)})
+        )
+        return cells.select(
+            "gx", "gy", "border", "states", "edges",
+            (F.col("gx") * self.cell).alias("xmin"), (F.col("gy") * self.cell).alias("ymin"),
+            ((F.col("gx") + 1) * self.cell).alias("xmax"), ((F.col("gy") + 1) * self.cell).alias("ymax"),
         )
 
 

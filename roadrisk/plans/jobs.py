@@ -8,19 +8,22 @@ jobs over the same inputs builds each stage once.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadrisk.functions import hexagon as hx
 from roadrisk.functions.projection import ALBERS_SRID
-from roadrisk.operators import hexgrid, osm, quality, region
-from roadrisk.operators.nearest import distance_within
+from roadrisk.operators import hexgrid, osm, quality
 from roadrisk.plans import reports
-from roadrisk.plans.pipeline import HEX_COLUMNS, STUDY_AREA_CODES, FloodRiskRun, water_edges
-from roadrisk.sources.stages import fingerprint
+from roadrisk.operators.lines import segment_roads as cut_roads
+from roadrisk.operators.scoring import score_segments
+from roadrisk.plans.pipeline import HEX_COLUMNS, STUDY_AREA_CODES, FloodRiskRun
 from roadrisk.sources.tables import layer_path, read_layer
 from roadrisk.streaming import road_ingest
 
+
 def run_for(spark: SparkSession, folder: str, **params) -> FloodRiskRun:
     return FloodRiskRun(spark, folder, **params)
 
@@ -90,12 +93,12 @@ def split_extents(spark: SparkSession, folder: str, n_rows: int = 2, n_cols: int
 def streaming_road_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Raw road table kept current by streaming the node and way rows.
 
-    The stream's state and checkpoint live in the stage folder, keyed by the
-    input file listing, so a rerun resumes instead of starting over.
+    State and checkpoint lie in one folder for each input folder, so a later
+    run reads only what has arrived since.
     """
-    run = run_for(spark, folder)
-    root = f"{run.store.root}/stream/roads-{fingerprint(run._input_fp('osm_nodes', 'osm_ways'))}"
-    road_ingest.run_road_stream(spark, layer_path(folder, "osm_nodes"), layer_path(folder, "osm_ways"), root)
+    nodes, ways = layer_path(folder, "osm_nodes"), layer_path(folder, "osm_ways")
+    root = f"{run_for(spark, folder).store.root}/stream/roads-{hashlib.sha1(folder.encode()).hexdigest()[:16]}"
+    road_ingest.run_road_stream(spark, nodes, ways, root)
     return road_ingest.streamed_roads(spark, root)
 
 
@@ -108,8 +111,8 @@ def highway_value_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def region_cover(spark: SparkSession, folder: str) -> DataFrame:
-    """Boundary cells of the study-region cover with their edge counts and states."""
-    return run_for(spark, folder).region().cover_cells()
+    """The grid cells that cover the study region: border and interior cells with their states."""
+    return run_for(spark, folder).region_cover()
 
 
 def prep_roads(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,19 +191,10 @@ def score_road_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def capped_water_distances(spark: SparkSession, folder: str, radius: float = 2000.0) -> DataFrame:
-    """Water distances searched within ``radius`` only (exact up to it)."""
-    run = run_for(spark, folder)
-    terrain = run.road_terrain()
-    fl, wb = water_edges(run.prep_flowlines(), run.prep_waterbodies())
-    pts = terrain.select("segment_id", F.col("mid_x").alias("px"), F.col("mid_y").alias("py"))
-    d_fl = distance_within(pts, "segment_id", fl, radius, "dist_flowline")
-    d_wb = distance_within(pts, "segment_id", wb, radius, "dist_waterbody")
-    inside = region.points_in_polygons(pts, ["segment_id"], wb, ["objectid", "part"]).select("segment_id").distinct()
-    out = d_fl.join(d_wb, "segment_id").join(inside.withColumn("_in", F.lit(True)), "segment_id", "left")
-    return out.select(
-        "segment_id", "dist_flowline",
-        F.when(F.col("_in"), F.lit(0.0)).otherwise(F.col("dist_waterbody")).alias("dist_waterbody"),
-    )
+    """Water distances up to ``radius``, NULL beyond it; the search itself has no radius and is shared."""
+    water = run_for(spark, folder).water_distances()
+    within = lambda name: F.when(F.col(name) <= radius, F.col(name)).alias(name)
+    return water.select("segment_id", within("dist_flowline"), within("dist_waterbody"))
 
 
 def layer_extent(spark: SparkSession, folder: str) -> DataFrame:
@@ -272,6 +266,27 @@ def road_length_by_state(spark: SparkSession, folder: str) -> DataFrame:
     return reports.road_length_by_state(run.road_segments(), run.raw_states(), run.region_cell)
 
 
+def high_risk_road_stretches(spark: SparkSession, folder: str, limit: float = 50.0) -> DataFrame:
+    """Runs of neighbouring segments of a road whose risk is ``limit`` or more."""
+    run = run_for(spark, folder)
+    return reports.high_risk_road_stretches(run.scored_segments(), run.road_segments(), limit)
+
+
+def height_above_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Height of each scored segment above the closest point of its nearest stream."""
+    run = run_for(spark, folder)
+    scored = run.scored_segments().select("segment_id", "osm_id", "elevation", "mid_x", "mid_y")
+    streams = run.water_distances().select("segment_id", F.col("flowline_id").alias("objectid"), "dist_flowline")
+    return reports.height_above_stream(scored.join(streams, "segment_id", "left"), run.prep_flowlines(), run.prep_dem_tiles(), run.nearest_cell)
+
+
+def flood_cut_off_roads(spark: SparkSession, folder: str, limit: float = 50.0) -> DataFrame:
+    """Parts of the road network that closing all sections at ``limit`` or more risk would cut off."""
+    run = run_for(spark, folder)
+    vertices = osm.road_vertices(run.raw("osm_nodes"), run.raw("osm_ways")).join(run.prep_roads().select("osm_id"), "osm_id", "left_semi")
+    return reports.flood_cut_off_roads(vertices, run.road_segments(), run.scored_segments(), limit)
+
+
 # ------------------------------------------------------------------ hexagons
 
 
@@ -280,13 +295,9 @@ def hex_grid(spark: SparkSession, folder: str, s: float = hexgrid.DEFAULT_SIZE)
     return run_for(spark, folder).hex_grid(s).select("i", "j", "cx", "cy")
 
 
-def _grid_with_flags(run: FloodRiskRun, s: float) -> DataFrame:
-    return run.hex_grid(s)
-
-
 def hexes_in_region(spark: SparkSession, folder: str, s: float = hexgrid.DEFAULT_SIZE) -> DataFrame:
     """Every grid hexagon with kept = it meets the study region."""
-    return _grid_with_flags(run_for(spark, folder), s).select("i", "j", "kept")
+    return run_for(spark, folder).hex_grid(s).select("i", "j", "kept")
 
 
 def assign_hex(spark: SparkSession, folder: str, s: float = hexgrid.DEFAULT_SIZE) -> DataFrame:
@@ -297,45 +308,37 @@ def assign_hex(spark: SparkSession, folder: str, s: float = hexgrid.DEFAULT_SIZE
 
 def hex_averages(spark: SparkSession, folder: str, s: float = hexgrid.DEFAULT_SIZE) -> DataFrame:
     """Five rounded means per hexagon holding segments."""
-    scored = run_for(spark, folder).scored_segments()
-    return hexgrid.hex_averages(hexgrid.assign_hex(scored, s))
+    return run_for(spark, folder).hex_averages(s)
 
 
 def hex_neighbors(spark: SparkSession, folder: str, s: float = hexgrid.DEFAULT_SIZE,
                   distance: float = hexgrid.DEFAULT_DISTANCE) -> DataFrame:
     """Ordered pairs of kept hexagons within ``distance`` of each other."""
-    kept = _grid_with_flags(run_for(spark, folder), s).where("kept")
+    kept = run_for(spark, folder).hex_grid(s).where("kept")
     return hexgrid.hex_neighbors(kept, s, distance)
 
 
-def _filled(run: FloodRiskRun, s: float, distance: float) -> DataFrame:
-    kept = _grid_with_flags(run, s).where("kept").select("hex_id", "i", "j")
-    avgs = hexgrid.hex_averages(hexgrid.assign_hex(run.scored_segments(), s)).drop("segments")
-    hexes = kept.join(avgs, ["i", "j"], "left")
-    return hexgrid.fill_from_neighbors(hexes, hexgrid.hex_neighbors(kept, s, distance))
-
-
 def fill_from_neighbors(spark: SparkSession, folder: str, s: float = hexgrid.DEFAULT_SIZE,
                         distance: float = hexgrid.DEFAULT_DISTANCE) -> DataFrame:
     """Kept hexagons with risk filled once from scored neighbours."""
-    return _filled(run_for(spark, folder), s, distance).select("i", "j", "avg_hydro_risk", "risk_source")
+    return run_for(spark, folder).filled_hexagons(s, distance).select("i", "j", "avg_hydro_risk", "risk_source")
 
 
 def risk_percentile(spark: SparkSession, folder: str, p: float = 0.99) -> DataFrame:
     """Exact interpolated percentile of hexagon risk after the fill."""
-    filled = _filled(run_for(spark, folder), hexgrid.DEFAULT_SIZE, hexgrid.DEFAULT_DISTANCE).checkpoint(eager=True)
+    filled = run_for(spark, folder).filled_hexagons()
     return hexgrid.exact_percentile(filled, "avg_hydro_risk", p)
 
 
 def approx_risk_percentile(spark: SparkSession, folder: str, p: float = 0.99, rank_error: float = 0.01) -> DataFrame:
     """Approximate percentile of hexagon risk after the fill, within ``rank_error``."""
-    filled = _filled(run_for(spark, folder), hexgrid.DEFAULT_SIZE, hexgrid.DEFAULT_DISTANCE)
+    filled = run_for(spark, folder).filled_hexagons()
     return hexgrid.approx_percentile(filled, "avg_hydro_risk", p, rank_error)
 
 
 def cap_at_percentile(spark: SparkSession, folder: str, fill_null: bool = True, p: float = 0.99) -> DataFrame:
     """Hexagon risk capped at the percentile; empty hexagons take the cap by default."""
-    filled = _filled(run_for(spark, folder), hexgrid.DEFAULT_SIZE, hexgrid.DEFAULT_DISTANCE).checkpoint(eager=True)
+    filled = run_for(spark, folder).filled_hexagons()
     p99 = hexgrid.exact_percentile(filled, "avg_hydro_risk", p)
     return hexgrid.cap_at_percentile(filled, p99, fill_null=fill_null).select("i", "j", "avg_hydro_risk")
 
@@ -344,10 +347,8 @@ def iterative_hex_fill(spark: SparkSession, folder: str, s: float = hexgrid.DEFA
                        distance: float = hexgrid.DEFAULT_DISTANCE, p: float = 0.99) -> DataFrame:
     """Fill empty hexagons round after round, then cap at the percentile (NULLs stay)."""
     run = run_for(spark, folder)
-    kept = _grid_with_flags(run, s).where("kept").select("hex_id", "i", "j")
-    avgs = hexgrid.hex_averages(hexgrid.assign_hex(run.scored_segments(), s)).drop("segments")
-    hexes = kept.join(avgs, ["i", "j"], "left").select("i", "j", "avg_hydro_risk")
-    filled = hexgrid.iterative_fill(hexes, hexgrid.hex_neighbors(kept, s, distance)).checkpoint(eager=True)
+    hexes = run.kept_hexagons(s).select("i", "j", "avg_hydro_risk")
+    filled = hexgrid.iterative_fill(hexes, hexgrid.hex_neighbors(hexes, s, distance)).checkpoint(eager=True)
     p99 = hexgrid.exact_percentile(filled, "avg_hydro_risk", p)
     return hexgrid.cap_at_percentile(filled, p99, fill_null=False).select("i", "j", "avg_hydro_risk", "rounds")
 
@@ -402,15 +403,19 @@ def hex_riparian_road_length(spark: SparkSession, folder: str, s: float = hexgri
 
 def sampled_hex_risk(spark: SparkSession, folder: str, fraction: float = 0.1, seed: int = 17,
                      s: float = hexgrid.DEFAULT_SIZE) -> DataFrame:
-    """Quick hexagon risk preview from a Bernoulli sample of scored segments.
+    """Quick hexagon risk preview from a random sample of road segments.
 
-    Returns per sampled hexagon: sampled segments, the rounded mean risk of
-    the sample and the sampling fraction, for parameter exploration.
+    Only sampled segments are measured against terrain and water, which is
+    what the full surface spends its time on.  Returns per sampled hexagon the
+    number of sampled segments, their rounded mean risk and the fraction.
     """
-    scored = run_for(spark, folder).scored_segments().sample(fraction=fraction, seed=seed)
-    avgs = hexgrid.hex_averages(hexgrid.assign_hex(scored, s))
-    return avgs.select("i", "j", F.col("segments").alias("sampled_segments"), "avg_hydro_risk",
-                       F.lit(float(fraction)).alias("fraction"))
+    run = run_for(spark, folder)
+    sample = cut_roads(run.prep_roads(), run.max_len).sample(fraction=fraction, seed=seed)
+    terrain = run.measure_terrain(sample).checkpoint()
+    scored = score_segments(terrain.join(run.measure_water(terrain), "segment_id", "left"))
+    return hexgrid.hex_averages(hexgrid.assign_hex(scored, s)).select(
+        "i", "j", F.col("segments").alias("sampled_segments"), "avg_hydro_risk", F.lit(float(fraction)).alias("fraction")
+    )
 
 
 # ------------------------------------------------------------------ publish
@@ -422,6 +427,11 @@ def export_hex_geojson(spark: SparkSession, folder: str, s: float = hexgrid.DEFA
     return run.publish_hexagons(s)
 
 
+def road_segment_geojson(spark: SparkSession, folder: str) -> DataFrame:
+    """Every scored road piece as a lon/lat GeoJSON line with its risk, written as text files."""
+    return run_for(spark, folder).publish_segments()
+
+
 def export_state_geojson(spark: SparkSession, folder: str) -> DataFrame:
     """Study-area state boundaries as lon/lat GeoJSON features, written as text files."""
     return run_for(spark, folder).publish_states()

@@ -25,8 +25,8 @@ from roadrisk.operators.lines import MAX_SEGMENT_LENGTH, segment_roads
 from roadrisk.operators.nearest import candidate_distances
 from roadrisk.session import checkpoint_dir
 from roadrisk.sources import geojson
-from roadrisk.sources.stages import StageStore, file_signature, fingerprint, path_exists
-from roadrisk.sources.tables import layer_path, read_layer
+from roadrisk.sources.stages import StageStore, file_signature, fingerprint
+from roadrisk.sources.tables import layer_path
 
 # ISO 3166-2 codes of the six New England states, the default study area.
 STUDY_AREA_CODES = ("US-ME", "US-NH", "US-VT", "US-MA", "US-CT", "US-RI")
@@ -56,6 +56,7 @@ class FloodRiskRun:
         hex_distance: float = hexgrid.DEFAULT_DISTANCE,
         percentile: float = 0.99,
         nearest_cell: float = 250.0,
+        layer_paths: dict[str, str] | None = None,
     ):
         self.spark = spark
         self.inputs = inputs.rstrip("/")
@@ -67,17 +68,22 @@ class FloodRiskRun:
         self.hex_distance = float(hex_distance)
         self.percentile = float(percentile)
         self.nearest_cell = float(nearest_cell)
+        #: Inputs that lie elsewhere than in the input folder, by layer.
+        self.layer_paths = dict(layer_paths or {})
         self._fp: dict[str, str] = {}
 
     # ------------------------------------------------------------ plumbing
 
     def raw(self, name: str) -> DataFrame:
-        return read_layer(self.spark, self.inputs, name)
+        return self.spark.read.parquet(self.path_of(name))
+
+    def path_of(self, name: str) -> str:
+        return self.layer_paths.get(name) or layer_path(self.inputs, name)
 
     def _input_fp(self, *names: str) -> str:
         key = "in:" + ",".join(names)
         if key not in self._fp:
-            self._fp[key] = fingerprint([file_signature(self.spark, layer_path(self.inputs, n)) for n in names])
+            self._fp[key] = fingerprint([file_signature(self.spark, self.path_of(n)) for n in names])
         return self._fp[key]
 
     def _stage(self, layer: str, name: str, deps: list[str], params: dict, make, partition_by=None,
@@ -196,26 +202,24 @@ class FloodRiskRun:
         tiles = self.raw_dem_tiles()
 
         def make():
-            cells = raster.raster_cells(tiles)
-            clipped = raster.clip_cells(cells, kept, self.region())
-            return _pack(clipped, "value")
+            return raster.clip_tiles(tiles, kept, self.region())
 
         return self._stage("prep", "dem_tiles", [self.fp("prep", "dem_tiles_kept"), self.fp("raw", "dem_tiles")], {}, make)
 
     def clipped_cells(self) -> DataFrame:
-        return _unpack(self.prep_dem_tiles(), "value")
+        return raster.raster_cells(self.prep_dem_tiles())
 
     def prep_slope_tiles(self) -> DataFrame:
         clipped = self.prep_dem_tiles()
-
-        def make():
-            slope = raster.horn_slope(_unpack(clipped, "value"))
-            return _pack(slope, "slope")
-
-        return self._stage("prep", "dem_slope_tiles", [self.fp("prep", "dem_tiles")], {}, make)
+        return self._stage("prep", "dem_slope_tiles", [self.fp("prep", "dem_tiles")], {}, lambda: raster.slope_tiles(clipped))
 
     def slope_cells(self) -> DataFrame:
-        return _unpack(self.prep_slope_tiles(), "slope")
+        return raster.raster_cells(self.prep_slope_tiles(), "slope")
+
+    def region_cover(self) -> DataFrame:
+        """Border and interior cells of the study region, written once."""
+        self.raw_states()
+        return self._stage("prep", "region_cover", [self.fp("raw", "states")], {"cell": self.region_cell}, lambda: self.region().cover_cells())
 
     def prepare_study_area(self) -> DataFrame:
         """All six prepared stages; returns the prepared roads."""
@@ -227,44 +231,55 @@ class FloodRiskRun:
 
     # ------------------------------------------------------------ analysis
 
-    def road_segments(self) -> DataFrame:
+    def has_segments(self) -> bool:
+        """Whether the segments of these inputs have been written already."""
+        self.prep_roads()
+        fp = fingerprint("analysis", "road_segments", [self.fp("prep", "roads")], {"max_len": self.max_len})
+        return self.store.finished("analysis", "road_segments", fp) is not None
+
+    # The first three steps take another way to make their table, for a refresh
+    # from an earlier run.
+
+    def road_segments(self, make=None) -> DataFrame:
         roads = self.prep_roads()
         return self._stage(
             "analysis", "road_segments", [self.fp("prep", "roads")], {"max_len": self.max_len},
-            lambda: segment_roads(roads, self.max_len),
+            make or (lambda: segment_roads(roads, self.max_len)),
+        )
+
+    def measure_terrain(self, segments: DataFrame) -> DataFrame:
+        """The given segments that fall on the raster, with elevation and slope."""
+        pts = segments.select("segment_id", "osm_id", "highway", "mid_x", "mid_y")
+        return raster.sample_tiles(pts, elevation=self.prep_dem_tiles(), slope=self.prep_slope_tiles()).select(
+            "segment_id", "osm_id", "highway", "mid_x", "mid_y", "elevation", "slope"
         )
 
-    def road_terrain(self) -> DataFrame:
+    def measure_water(self, terrain: DataFrame) -> DataFrame:
+        """Distances from the given segments to the nearest water, with that water's ids."""
+        return water_distances(terrain, self.prep_flowlines(), self.prep_waterbodies(), self.nearest_cell)
+
+    def road_terrain(self, make=None) -> DataFrame:
         """Segments that fall on the raster with elevation and slope."""
         segs = self.road_segments()
-        elev = self.prep_dem_tiles()
-        slope = self.prep_slope_tiles()
-
-        def make():
-            pts = segs.select("segment_id", "osm_id", "highway", "mid_x", "mid_y")
-            return raster.sample_cells(pts, _unpack(elev, "value"), _unpack(slope, "slope")).select(
-                "segment_id", "osm_id", "highway", "mid_x", "mid_y", "elevation", "slope"
-            )
+        self.prep_slope_tiles()
 
         return self._stage(
             "analysis", "road_terrain",
             [self.fp("analysis", "road_segments"), self.fp("prep", "dem_tiles"), self.fp("prep", "dem_slope_tiles")],
-            {}, make, validate=lambda df: require_unique(df, "segment_id", "road terrain features"),
+            {}, make or (lambda: self.measure_terrain(segs)),
+            validate=lambda df: require_unique(df, "segment_id", "road terrain features"),
         )
 
-    def water_distances(self) -> DataFrame:
+    def water_distances(self, make=None) -> DataFrame:
         """Exact distances from each terrain segment's midpoint to the nearest water, with that water's ids."""
         terrain = self.road_terrain()
-        fl = self.prep_flowlines()
-        wb = self.prep_waterbodies()
-
-        def make():
-            return water_distances(terrain, fl, wb, self.nearest_cell)
+        self.prep_flowlines()
+        self.prep_waterbodies()
 
         return self._stage(
             "analysis", "road_water",
             [self.fp("analysis", "road_terrain"), self.fp("prep", "flowlines"), self.fp("prep", "waterbodies")],
-            {"cell": self.nearest_cell, "columns": "distances and ids"}, make,
+            {"cell": self.nearest_cell, "columns": "distances and ids"}, make or (lambda: self.measure_water(terrain)),
         )
 
     def scored_segments(self) -> DataFrame:
@@ -299,22 +314,39 @@ class FloodRiskRun:
             {"s": s, "cell": self.region_cell}, make,
         )
 
-    def hex_surface(self, s: float | None = None, distance: float | None = None) -> DataFrame:
-        """The published hexagon risk table for edge ``s`` and fill ``distance``."""
+    def hex_averages(self, s: float | None = None) -> DataFrame:
+        """Five rounded means per hexagon that holds segments."""
         s = float(s or self.hex_size)
-        distance = float(distance or self.hex_distance)
         scored = self.scored_segments()
-        grid = self.hex_grid(s)
-
-        def make():
-            return hex_risk_surface(scored, None, s, distance, self.percentile, self.region_cell, grid=grid)
-
+        return self._stage("analysis", f"hex_averages_{int(s)}", [self.fp("analysis", "road_features")], {"s": s},
+                           lambda: hexgrid.hex_averages(hexgrid.assign_hex(scored, s)))
+
+    def kept_hexagons(self, s: float | None = None) -> DataFrame:
+        """Hexagons that meet the region with their averages, NULL where they hold no segments."""
+        averages = self.hex_averages(s).drop("segments")
+        return self.hex_grid(s).where("kept").select("hex_id", "i", "j").join(averages, ["i", "j"], "left")
+
+    def filled_hexagons(self, s: float | None = None, distance: float | None = None) -> DataFrame:
+        """Kept hexagons with empty ones filled once from their neighbours."""
+        s, distance = float(s or self.hex_size), float(distance or self.hex_distance)
+        hexes = self.kept_hexagons(s)
         return self._stage(
-            "analysis", f"hex_surface_{int(s)}_{int(distance)}",
-            [self.fp("analysis", "road_features"), self.fp("analysis", f"hex_grid_{int(s)}")],
-            {"s": s, "distance": distance, "p": self.percentile}, make,
+            "analysis", f"hex_filled_{int(s)}_{int(distance)}",
+            [self.fp("analysis", f"hex_averages_{int(s)}"), self.fp("analysis", f"hex_grid_{int(s)}")], {"s": s, "distance": distance},
+            lambda: hexgrid.fill_from_neighbors(hexes, hexgrid.hex_neighbors(hexes, s, distance)),
         )
 
+    def hex_surface(self, s: float | None = None, distance: float | None = None) -> DataFrame:
+        """The published hexagon risk table for edge ``s`` and fill ``distance``."""
+        s, distance = float(s or self.hex_size), float(distance or self.hex_distance)
+        filled = self.filled_hexagons(s, distance)
+
+        def make():
+            p99 = hexgrid.exact_percentile(filled, "avg_hydro_risk", self.percentile)
+            return hexgrid.cap_at_percentile(filled, p99, fill_null=True).select(*HEX_COLUMNS)
+
+        return self._stage("analysis", f"hex_surface_{int(s)}_{int(distance)}",
+                           [self.fp("analysis", f"hex_filled_{int(s)}_{int(distance)}")], {"p": self.percentile}, make)
 
     # ------------------------------------------------------------ checks and publishing
 
@@ -324,10 +356,18 @@ class FloodRiskRun:
         return self._stage("reports", "validation", [self._input_fp(*names)], {},
                            lambda: quality.validate_layers(self.spark, self.inputs))
 
-    def _geojson_copy(self, layer: str, name: str, features: DataFrame) -> None:
-        target = f"{self.store.current(layer, name)}-geojson"
-        if not path_exists(self.spark, f"{target}/_SUCCESS"):
-            geojson.write_features(features, target)
+    def _publish(self, name: str, deps: list[str], params: dict, make) -> DataFrame:
+        """A stage of GeoJSON features and, as ``<name>_geojson``, the same features as line-delimited text files."""
+        features = self._stage("publish", name, deps, params, make)
+        fp = fingerprint("geojson", self.fp("publish", name))
+        self._fp[f"publish/{name}_geojson"] = fp
+        if self.store.finished("publish", f"{name}_geojson", fp) is None:
+            self.store.write(features.select("feature"), "publish", f"{name}_geojson", fp, format="text")
+        return features
+
+    def published_files(self, name: str) -> str:
+        """Folder with the GeoJSON files of a feature stage published in this run."""
+        return self.store.version("publish", f"{name}_geojson", self.fp("publish", f"{name}_geojson"))
 
     def publish_hexagons(self, s: float | None = None) -> DataFrame:
         """Hexagon surface as lon/lat GeoJSON features (Parquet stage plus text files)."""
@@ -339,18 +379,22 @@ class FloodRiskRun:
             classified = hexgrid.classify_risk(surface)
             return geojson.hexagon_features(classified, s, HEX_PROPERTIES)
 
-        out = self._stage("publish", name, [self.fp("analysis", f"hex_surface_{int(s)}_{int(self.hex_distance)}")],
-                          {"s": s}, make)
-        self._geojson_copy("publish", name, out)
-        return out
+        return self._publish(name, [self.fp("analysis", f"hex_surface_{int(s)}_{int(self.hex_distance)}")], {"s": s}, make)
 
     def publish_states(self) -> DataFrame:
         """State boundaries as lon/lat GeoJSON features (Parquet stage plus text files)."""
         states = self.raw_states()
-        out = self._stage("publish", "state_features", [self.fp("raw", "states")], {},
-                          lambda: geojson.state_features(states))
-        self._geojson_copy("publish", "state_features", out)
-        return out
+        return self._publish("state_features", [self.fp("raw", "states")], {}, lambda: geojson.state_features(states))
+
+    def publish_segments(self) -> DataFrame:
+        """Scored road pieces as lon/lat GeoJSON lines (Parquet stage plus text files)."""
+        scored, pieces = self.scored_segments(), self.road_segments()
+
+        def make():
+            ends = pieces.select("segment_id", "x1", "y1", "x2", "y2")
+            return geojson.segment_features(scored.join(ends, "segment_id"), SEGMENT_PROPERTIES)
+
+        return self._publish("segment_features", [self.fp("analysis", "road_features"), self.fp("analysis", "road_segments")], {}, make)
 
     def full_run(self) -> DataFrame:
         """Validate, load, prepare, score, summarise and publish; returns the hexagon table.
@@ -370,6 +414,10 @@ class FloodRiskRun:
 
 HEX_PROPERTIES = ["avg_hydro_risk", "avg_dist_flowline", "avg_dist_waterbody", "avg_elevation", "avg_slope", "risk_class"]
 
+SEGMENT_PROPERTIES = [
+    "segment_id", "osm_id", "highway", "hydro_risk_score", "dist_flowline", "dist_waterbody", "elevation", "slope",
+]
+
 SCORED_COLUMNS = [
     "segment_id", "osm_id", "highway", "mid_x", "mid_y", "elevation", "slope",
     "dist_flowline", "dist_waterbody", "score_flowline", "score_waterbody",
@@ -382,27 +430,16 @@ HEX_COLUMNS = [
 ]
 
 
-def _pack(cells: DataFrame, value: str) -> DataFrame:
-    """Cells with tile keys to tile rows (absent cells are not stored)."""
-    return cells.groupBy("scene_id", "tile_col", "tile_row").agg(
-        F.min("tcol").alias("tcol_min"), F.max("tcol").alias("tcol_max"),
-        F.min("trow").alias("trow_min"), F.max("trow").alias("trow_max"),
-        F.array_sort(F.collect_list(F.struct("trow", "tcol", F.col(value).alias("value")))).alias("cells"),
-    )
-
-
-def _unpack(tiles: DataFrame, value: str) -> DataFrame:
-    return tiles.select("scene_id", "tile_col", "tile_row", F.explode("cells").alias("c")).select(
-        "scene_id", "tile_col", "tile_row", "c.tcol", "c.trow", F.col("c.value").alias(value)
-    )
-
-
 def require_unique(df: DataFrame, key: str, what: str) -> None:
     """Raise when ``key`` repeats in ``df``."""
     if df.groupBy(key).count().where("count > 1").limit(1).count():
         raise ValueError(f"{what}: {key} is not unique")
 
 
+#: Points are paired with the waterbodies whose box overlaps their cell of this size.
+CONTAINMENT_CELL = 500.0
+
+
 def water_edges(flowlines: DataFrame, waterbodies: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Flat edge tables of prepared flowlines and waterbody rings."""
     fl = line_edges(flowlines.where(F.col("geom").isNotNull()), "geom", ["objectid"])
@@ -440,10 +477,12 @@ def water_distances(points: DataFrame, flowlines: DataFrame, waterbodies: DataFr
     def nearest(layer: int):
         return F.min(F.when(F.col("layer") == layer, F.struct("d", F.col("objectid").cast("bigint").alias("oid"))))
 
-    # Every point with coordinates meets candidates of each layer that has
-    # edges, so the aggregate already holds one row per point.
-    best = cand.groupBy("segment_id").agg(nearest(0).alias("_fl"), nearest(1).alias("_wb"))
-    inside = region.points_in_polygons(pts, ["segment_id"], wb, ["objectid", "part"])
+    # One number for each feature first, a hash aggregate over the many
+    # candidates.  Every point with coordinates meets candidates of each layer
+    # that has edges, so this already holds each point.
+    features = cand.groupBy("segment_id", "layer", "objectid").agg(F.min("d").alias("d"))
+    best = features.groupBy("segment_id").agg(nearest(0).alias("_fl"), nearest(1).alias("_wb"))
+    inside = region.points_in_polygons(pts, ["segment_id"], wb, ["objectid", "part"], band=CONTAINMENT_CELL, box_cell=CONTAINMENT_CELL)
     inside_ids = inside.groupBy("segment_id").agg(F.min(F.col("objectid").cast("bigint")).alias("_in"))
     is_in = F.col("_in").isNotNull()
     on_edge = F.col("_wb.d") == 0
@@ -456,22 +495,3 @@ def water_distances(points: DataFrame, flowlines: DataFrame, waterbodies: DataFr
         .otherwise(F.col("_wb.oid")).alias("waterbody_id"),
     )
 
-
-def hex_risk_surface(scored: DataFrame, states: DataFrame | None, s: float = 2000.0, distance: float = 2500.0,
-                     p: float = 0.99, region_cell: float = region.DEFAULT_CELL, grid: DataFrame | None = None) -> DataFrame:
-    """Hexagon flood-risk surface from scored segments and the states stage.
-
-    ``grid`` (hex_id, i, j, kept) may be passed when already built.
-    """
-    if grid is None:
-        grid = hexgrid.hexes_in_region(hexgrid.hex_grid(hexgrid.layer_extent(scored), s),
-                                       region.Region(states, cell=region_cell), s)
-        grid = grid.checkpoint(eager=True)
-    kept = grid.where("kept").select("hex_id", "i", "j")
-    avgs = hexgrid.hex_averages(hexgrid.assign_hex(scored, s))
-    hexes = kept.join(avgs.drop("segments"), ["i", "j"], "left")
-    nbrs = hexgrid.hex_neighbors(kept, s, distance)
-    filled = hexgrid.fill_from_neighbors(hexes, nbrs).checkpoint(eager=True)
-    p99 = hexgrid.exact_percentile(filled, "avg_hydro_risk", p)
-    capped = hexgrid.cap_at_percentile(filled, p99, fill_null=True)
-    return capped.select(*HEX_COLUMNS)

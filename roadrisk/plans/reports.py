@@ -15,13 +15,15 @@ from roadrisk.functions.geometry import (
     all_vertices,
     edges_to_cells,
     line_edges,
-    polygon_edges,
+    point_segment_dist,
     segments_meet,
     vertex_count,
 )
 from roadrisk.operators import hexgrid, region
+from roadrisk.operators.components import connected_components
 from roadrisk.operators.lines import segment_length
-from roadrisk.operators.nearest import nearest_distance
+from roadrisk.operators.nearest import nearest_edge_candidates
+from roadrisk.operators.raster import sample_tiles
 
 
 def with_length(segments: DataFrame) -> DataFrame:
@@ -94,15 +96,19 @@ def top_risk_segments(scored: DataFrame, k: int = 100) -> DataFrame:
     )
 
 
-def _state_of_midpoints(points: DataFrame, states: DataFrame, cell: float) -> DataFrame:
-    pts = points.select("segment_id", F.col("mid_x").alias("px"), F.col("mid_y").alias("py"))
-    reg = region.Region(states, cell=cell)
-    return region.assign_points_to_states(reg, pts, "segment_id")
+def _placed_in_states(segments: DataFrame, states: DataFrame, cell: float, measures: list[str]) -> DataFrame:
+    """``measures`` of the segments whose midpoint lies in a state, with that state; ties go to the lowest code.
+
+    The measures travel with the points, so segments are not joined to themselves afterwards.
+    """
+    points = segments.select("segment_id", F.col("mid_x").alias("px"), F.col("mid_y").alias("py"), F.struct(*measures).alias("m"))
+    parts = region.Region(states, cell=cell).containing_parts(points, ["segment_id", "m"], boundary=True)
+    return parts.groupBy("segment_id").agg(F.min("r_iso").alias("iso_3166_2"), F.first("m").alias("m")).select("iso_3166_2", "m.*")
 
 
 def state_risk_summary(scored: DataFrame, states: DataFrame, cell: float = region.DEFAULT_CELL) -> DataFrame:
     """Per selected state: segment counts and risk over midpoints inside it."""
-    placed = scored.join(_state_of_midpoints(scored, states, cell), "segment_id")
+    placed = _placed_in_states(scored, states, cell, ["hydro_risk_score", "dist_flowline"])
     stats = placed.groupBy("iso_3166_2").agg(
         F.count(F.lit(1)).alias("segments"),
         F.count("hydro_risk_score").alias("scored"),
@@ -121,7 +127,7 @@ def state_risk_summary(scored: DataFrame, states: DataFrame, cell: float = regio
 
 def road_length_by_state(segments: DataFrame, states: DataFrame, cell: float = region.DEFAULT_CELL) -> DataFrame:
     """Segments and length per state and exact highway value, by midpoint location."""
-    placed = segments.join(_state_of_midpoints(segments, states, cell), "segment_id")
+    placed = _placed_in_states(segments, states, cell, ["highway", "x1", "y1", "x2", "y2"])
     return placed.groupBy("iso_3166_2", "highway").agg(
         F.count(F.lit(1)).alias("segments"), F.sum(segment_length()).alias("length_m")
     )
@@ -153,16 +159,6 @@ def risk_class_counts(classified: DataFrame) -> DataFrame:
     return classified.groupBy("risk_class").agg(F.count(F.lit(1)).alias("hexes"))
 
 
-def nearest_flowline_ids(terrain: DataFrame, flowlines: DataFrame, cell: float = 250.0) -> DataFrame:
-    """Per segment: the nearest flowline (ties to the lowest objectid) and its distance."""
-    pts = terrain.select("segment_id", F.col("mid_x").alias("px"), F.col("mid_y").alias("py"))
-    fl = line_edges(flowlines.where(F.col("geom").isNotNull()), "geom", ["objectid"])
-    best = nearest_distance(pts, "segment_id", fl, "objectid", "dist_flowline", "nearest", finest=cell)
-    return terrain.select("segment_id").join(best, "segment_id", "left").select(
-        "segment_id", F.col("nearest").alias("objectid"), "dist_flowline"
-    )
-
-
 def flowline_road_exposure(nearest_ids: DataFrame, segments: DataFrame, near: float = 100.0) -> DataFrame:
     """Per flowline: segments for which it is nearest and within ``near``."""
     df = nearest_ids.where(F.col("dist_flowline") <= near).join(
@@ -175,20 +171,6 @@ def flowline_road_exposure(nearest_ids: DataFrame, segments: DataFrame, near: fl
     )
 
 
-def nearest_waterbody_ids(terrain: DataFrame, waterbodies: DataFrame, cell: float = 250.0) -> DataFrame:
-    """Per segment: nearest waterbody (0 inside; ties to the lowest objectid) and distance."""
-    pts = terrain.select("segment_id", F.col("mid_x").alias("px"), F.col("mid_y").alias("py"))
-    wb = polygon_edges(waterbodies.where(F.col("geom").isNotNull()), "geom", ["objectid"])
-    best = nearest_distance(pts, "segment_id", wb, "objectid", "dist", "oid", finest=cell)
-    inside = region.points_in_polygons(pts, ["segment_id"], wb, ["objectid", "part"]).select(
-        "segment_id", F.col("objectid").alias("oid"), F.lit(0.0).alias("dist")
-    )
-    both = best.select("segment_id", "oid", "dist").unionByName(inside)
-    return both.groupBy("segment_id").agg(F.min(F.struct("dist", "oid")).alias("b")).select(
-        "segment_id", F.col("b.oid").alias("objectid"), F.col("b.dist").alias("dist_waterbody")
-    )
-
-
 def waterbody_road_exposure(nearest_ids: DataFrame, segments: DataFrame, near: float = 50.0) -> DataFrame:
     """Per waterbody: segments for which it is nearest and within ``near``.
 
@@ -266,3 +248,73 @@ def split_extents(states_lonlat: DataFrame, n_rows: int = 2, n_cols: int = 3) ->
         south.alias("south"), (south + dlat).alias("north"),
         west.alias("west"), (west + dlon).alias("east"),
     )
+
+
+def high_risk_road_stretches(scored: DataFrame, segments: DataFrame, limit: float = 50.0) -> DataFrame:
+    """Longest runs of consecutive segments of one road, each with a risk of ``limit`` or more."""
+    high = scored.where(F.col("hydro_risk_score") >= limit).select("segment_id", "osm_id", "highway", "hydro_risk_score")
+    along = Window.partitionBy("osm_id").orderBy("segment_id")
+    runs = high.join(with_length(segments), "segment_id").withColumn(
+        "_run", F.col("segment_id") - F.row_number().over(along)
+    )
+    return runs.groupBy("osm_id", "_run").agg(
+        F.min("segment_id").alias("first_segment_id"), F.max("segment_id").alias("last_segment_id"), F.first("highway").alias("highway"),
+        F.count(F.lit(1)).alias("segments"), F.sum("length_m").alias("length_m"),
+        F.avg("hydro_risk_score").alias("mean_risk"), F.max("hydro_risk_score").alias("max_risk"),
+    ).select("first_segment_id", "last_segment_id", "osm_id", "highway", "segments", "length_m", "mean_risk", "max_risk")
+
+
+def height_above_stream(segments: DataFrame, flowlines: DataFrame, elevation: DataFrame, cell: float = 250.0) -> DataFrame:
+    """Height of segment midpoints above the closest point of their nearest stream.
+
+    ``segments`` has segment_id, osm_id, elevation, mid_x, mid_y and its nearest
+    stream as objectid, dist_flowline.  Only edges that the nearest-stream
+    search leaves for the segment's cell are looked at.  Among equally close
+    points the lowest elevation counts.
+    """
+    keys = segments.select("segment_id", "osm_id", "objectid", "elevation")
+    points = segments.withColumns({"px": F.col("mid_x"), "py": F.col("mid_y"), "cx": F.floor(F.col("mid_x") / cell), "cy": F.floor(F.col("mid_y") / cell)})
+    edges = line_edges(flowlines.where(F.col("geom").isNotNull()), "geom", ["objectid"])
+    candidates = nearest_edge_candidates(points, edges, ["objectid"], finest=cell)
+    if candidates is None:
+        return keys.withColumns({"stream_elevation": F.lit(None).cast("double"), "height_m": F.lit(None).cast("double")})
+    dx, dy = F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1")
+    along = ((F.col("px") - F.col("x1")) * dx + (F.col("py") - F.col("y1")) * dy) / F.nullif(dx * dx + dy * dy, F.lit(0.0))
+    share = F.least(F.greatest(F.coalesce(along, F.lit(0.0)), F.lit(0.0)), F.lit(1.0))
+    closest = (
+        points.select("segment_id", "objectid", "dist_flowline", "px", "py", "cx", "cy").join(candidates, ["cx", "cy", "objectid"])
+        .where(point_segment_dist("px", "py", "x1", "y1", "x2", "y2") <= F.col("dist_flowline") + 1e-9)
+        .select("segment_id", (F.col("x1") + share * dx).alias("mid_x"), (F.col("y1") + share * dy).alias("mid_y"))
+    )
+    levels = sample_tiles(closest, stream_elevation=elevation).groupBy("segment_id").agg(F.min("stream_elevation").alias("stream_elevation"))
+    return keys.join(levels, "segment_id", "left").withColumn("height_m", F.col("elevation") - F.col("stream_elevation"))
+
+
+def flood_cut_off_roads(vertices: DataFrame, segments: DataFrame, scored: DataFrame, limit: float = 50.0) -> DataFrame:
+    """Islands that remain of each road network once edges at ``limit`` or more risk are closed.
+
+    ``vertices`` has osm_id, vertex, node_id.  One row per island: its network,
+    vertices and open road length, and whether it is cut off from the network's
+    largest island.
+    """
+    risks = scored.select("segment_id", "hydro_risk_score")
+    lengths = segments.select("segment_id", "osm_id", "edge", segment_length().alias("length_m"))
+    pieces = lengths.join(risks, "segment_id", "left").groupBy("osm_id", "edge").agg(
+        F.sum("length_m").alias("length_m"), F.coalesce(F.max("hydro_risk_score") >= limit, F.lit(False)).alias("closed")
+    )
+    ends = lambda name, shift: vertices.select("osm_id", (F.col("vertex") - shift).alias("edge"), F.col("node_id").alias(name))
+    edges = ends("a", 0).join(ends("b", 1), ["osm_id", "edge"]).join(pieces, ["osm_id", "edge"]).checkpoint()
+    named = lambda df, name: connected_components(df).select(F.col("node").alias("node_id"), F.col("component").alias(name))
+    nodes = (
+        vertices.select("node_id").distinct()
+        .join(named(edges, "network_id"), "node_id", "left").join(named(edges.where("not closed"), "island_id"), "node_id", "left")
+        .select("node_id", F.coalesce("network_id", "node_id").alias("network_id"), F.coalesce("island_id", "node_id").alias("island_id"))
+        .checkpoint()
+    )
+    length = edges.where("not closed").join(nodes, edges["a"] == nodes["node_id"]).groupBy("island_id").agg(F.sum("length_m").alias("open_length_m"))
+    islands = nodes.groupBy("network_id", "island_id").agg(F.count(F.lit(1)).alias("vertices"))
+    largest = islands.groupBy("network_id").agg(F.max_by("island_id", F.struct("vertices", -F.col("island_id"))).alias("_largest"))
+    return islands.join(largest, "network_id").join(length, "island_id", "left").select(
+        "network_id", "island_id", "vertices", F.coalesce("open_length_m", F.lit(0.0)).alias("open_length_m"),
+        (F.col("island_id") != F.col("_largest")).alias("cut_off"),
+    )

@@ -47,6 +47,9 @@ def state_features(states: DataFrame) -> DataFrame:
     return states.select("adm1_code", feature(geometry, F.struct("name")).alias("feature"))
 
 
-def write_features(features: DataFrame, path: str) -> None:
-    """Write the feature column as line-delimited GeoJSON text files."""
-    features.select("feature").write.mode("errorifexists").text(path)
+
+def segment_features(segments: DataFrame, property_cols: list[str]) -> DataFrame:
+    """segment_id and feature: each road piece, from its start to its end, as a lon/lat LineString."""
+    ends = unproject_points(F.array(*[F.struct(F.col(f"x{n}").alias("x"), F.col(f"y{n}").alias("y")) for n in (1, 2)]))
+    geometry = F.struct(F.lit("LineString").alias("type"), _coords(ends).alias("coordinates"))
+    return segments.select("segment_id", feature(geometry, F.struct(*property_cols)).alias("feature"))

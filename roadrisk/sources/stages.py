@@ -1,11 +1,12 @@
-"""Stage tables: versioned Parquet folders with an atomic pointer.
-
-Each stage ``<root>/<layer>/<name>`` holds version folders and a small
-``_CURRENT`` file naming the live one.  A write goes to a fresh version folder
-and only then moves the pointer, so a failed run leaves the previous stage in
-place, and a rerun whose inputs and parameters hash to the same fingerprint
-finds the finished version and reuses it.  Files are reached through the
-Hadoop FileSystem API, so the root may be any shared file-system URI.
+"""Stage tables: finished versions, found by what they were made from.
+
+A stage ``<root>/<layer>/<name>`` holds one folder for each version, named for
+the fingerprint of its inputs, parameters and code.  A version is written to a
+folder of its own and gets its name by a rename once it is complete and valid.
+A run that stops at any moment therefore leaves finished versions untouched
+and nothing that could be taken for one, and going back to earlier inputs or
+parameters finds their version again.  Files are reached through the Hadoop
+FileSystem API, so the root may be any shared file-system URI.
 """
 
 from __future__ import annotations
@@ -17,9 +18,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_POINTER = "_CURRENT"
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -31,32 +29,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def read_text_file(spark: SparkSession, path: str) -> str | None:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    try:
-        reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
-
-
-def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    fs, p = _fs(spark, path)
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
 def file_signature(spark: SparkSession, path: str) -> list:
     """Names, sizes and modification times of the files under a path."""
     fs, p = _fs(spark, path)
@@ -71,18 +43,6 @@ def file_signature(spark: SparkSession, path: str) -> list:
     return [path, sig]
 
 
-def content_digest(df: DataFrame) -> str:
-    """Order-independent digest of a table's rows: count and sum of row hashes.
-
-    One aggregate pass; used where a change must be detected by content
-    rather than by file names (for example a copied input).
-    """
-    from pyspark.sql import functions as F
-
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h")).first()
-    return f"{row['n']}:{row['h']}"
-
-
 def _code_version() -> str:
     """Hash of the library sources, so changed code never reuses old stages."""
     h = hashlib.sha1()
@@ -111,8 +71,7 @@ _OPENED: dict[tuple[str, str], DataFrame] = {}
 def open_version(spark: SparkSession, path: str) -> DataFrame:
     """Read a stage version folder once per session.
 
-    Version folders are never modified after their pointer moves, so the
-    DataFrame (with its file listing and schema) can be reused.
+    Version folders are never modified, so the DataFrame (with its file listing and schema) can be reused.
     """
     key = (spark.sparkContext.applicationId, path)
     if key not in _OPENED:
@@ -121,61 +80,61 @@ def open_version(spark: SparkSession, path: str) -> DataFrame:
 
 
 class StageStore:
-    """Versioned stage tables under one root folder."""
+    """Versioned stage tables under one root folder.
+
+    Finished versions stay until ``drop_written`` removes those that this
+    store wrote itself; versions of other runs are never touched.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: list[str] = []
 
-    def stage_dir(self, layer: str, name: str) -> str:
-        return f"{self.root}/{layer}/{name}"
-
-    def current(self, layer: str, name: str) -> str | None:
-        """Path of the live version of a stage, or None."""
-        v = read_text_file(self.spark, f"{self.stage_dir(layer, name)}/{_POINTER}")
-        return f"{self.stage_dir(layer, name)}/{v.strip()}" if v else None
+    def version(self, layer: str, name: str, fp: str) -> str:
+        return f"{self.root}/{layer}/{name}/v-{fp}"
 
     def finished(self, layer: str, name: str, fp: str) -> str | None:
-        """The live version path when it was written with fingerprint ``fp``."""
-        v = read_text_file(self.spark, f"{self.stage_dir(layer, name)}/{_POINTER}")
-        if not v or not v.strip().startswith(f"v-{fp}-"):
-            return None
-        path = f"{self.stage_dir(layer, name)}/{v.strip()}"
+        """Path of the version with fingerprint ``fp`` if it is complete."""
+        path = self.version(layer, name, fp)
         return path if path_exists(self.spark, f"{path}/_SUCCESS") else None
 
+    def commit(self, written: str, layer: str, name: str, fp: str) -> str:
+        """Give the complete folder ``written`` its name as a version; another run's equal version has precedence."""
+        path = self.version(layer, name, fp)
+        if self.finished(layer, name, fp) is None:
+            fs, source = _fs(self.spark, written)
+            if not fs.rename(source, self.spark._jvm.org.apache.hadoop.fs.Path(path)) and self.finished(layer, name, fp) is None:
+                raise OSError(f"could not publish {path}")
+            self._written.append(path)
+        return path
+
     def write(self, df: DataFrame, layer: str, name: str, fp: str, partition_by: list[str] | None = None,
-              validate=None) -> DataFrame:
-        """Write ``df`` as the new version of a stage and return it read back.
+              validate=None, format: str = "parquet") -> str:
+        """Write ``df`` as the version with fingerprint ``fp``; returns its path.
 
-        ``validate`` (optional) is called with the written table before the
-        pointer moves; if it raises, the previous version stays live.
+        ``validate`` (optional) is called with the written table before it
+        becomes a version; if it raises, there is none.
         """
-        version = f"v-{fp}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.stage_dir(layer, name)}/{version}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        written = open_version(self.spark, path)
+        written = f"{self.root}/{layer}/{name}/writing-{uuid.uuid4().hex}"
+        df.write.save(written, format=format, partitionBy=partition_by or [])
         if validate is not None:
-            validate(written)
-        write_text_file(self.spark, f"{self.stage_dir(layer, name)}/{_POINTER}", version)
-        return written
-
-    def read(self, layer: str, name: str) -> DataFrame:
-        path = self.current(layer, name)
-        if path is None:
-            raise FileNotFoundError(f"stage {layer}/{name} has not been written under {self.root}")
-        return open_version(self.spark, path)
+            validate(self.spark.read.load(written, format=format))
+        return self.commit(written, layer, name, fp)
 
     def build(self, layer: str, name: str, fp: str, make, partition_by: list[str] | None = None,
               validate=None) -> DataFrame:
-        """Reuse the finished stage with fingerprint ``fp`` or build and write it.
+        """Reuse the finished version with fingerprint ``fp`` or build and write it.
 
-        ``make`` is called only when the stage must be (re)built; an error in it
-        or in the write propagates and the previous version stays live.
+        ``make`` is called only when there is no such version; an error in it
+        or in the write propagates.
         """
-        path = self.finished(layer, name, fp)
-        if path is not None:
-            return open_version(self.spark, path)
-        return self.write(make(), layer, name, fp, partition_by, validate)
+        path = self.finished(layer, name, fp) or self.write(make(), layer, name, fp, partition_by, validate)
+        return open_version(self.spark, path)
+
+    def drop_written(self, keep: int = 0) -> None:
+        """Delete the versions that this store wrote, except the last ``keep``."""
+        for path in self._written[: len(self._written) - keep]:
+            fs, p = _fs(self.spark, path)
+            fs.delete(p, True)
+        self._written = self._written[len(self._written) - keep :]

@@ -36,16 +36,3 @@ def layer_exists(spark: SparkSession, folder: str, name: str) -> bool:
     from roadrisk.sources.stages import path_exists
 
     return path_exists(spark, layer_path(folder, name))
-
-
-class RawInputs:
-    """The raw layers of one workload, read lazily from a folder."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in RAW_LAYERS:
-            return read_layer(self.spark, self.folder, name)
-        raise AttributeError(name)

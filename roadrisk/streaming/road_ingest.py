@@ -11,11 +11,11 @@ mapped to one schema and unioned into a single streaming query whose
   way, or a way referencing a moved or newly arrived node), upserted by
   osm_id; ways left with fewer than two vertices are removed.
 
-The three tables of one epoch are written as new versions and committed
-together by moving a single pointer, so a crash never leaves them out of
-step.  Spark's checkpoint records source offsets; an epoch replayed after a
-restart finds its commit already in place and is skipped, so rows are
-neither lost nor applied twice.
+The three tables of one epoch are written to one folder, which gets the epoch's
+name by a rename when it is complete, so a crash never leaves them out of step.
+Spark's checkpoint records source offsets; an epoch replayed after a restart
+finds its folder already in place and is skipped, so rows are neither lost nor
+applied twice.  Of the epochs that a run writes, it keeps the last two.
 """
 
 from __future__ import annotations
@@ -26,11 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadrisk.operators import osm
-from roadrisk.sources.stages import read_text_file, write_text_file
 
 NODE_COLS = ["node_id", "version", "lon", "lat"]
 WAY_COLS = ["way_id", "version", "node_ids", "tags"]
-_POINTER = "_COMMITTED"
 
 
 def stream_source_path(spark: SparkSession, path: str) -> str:
@@ -49,31 +47,36 @@ class RoadStreamState:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.fs = spark._jvm.org.apache.hadoop.fs.Path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.written: list[str] = []
+
+    def _path(self, name: str):
+        return self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
 
     def committed(self) -> tuple[int, str] | None:
-        text = read_text_file(self.spark, f"{self.root}/{_POINTER}")
-        if not text:
-            return None
-        epoch, version = text.strip().split(" ", 1)
-        return int(epoch), f"{self.root}/{version}"
+        """The last complete epoch and its folder."""
+        found = self.fs.globStatus(self._path("epoch-*")) or []
+        names = [status.getPath().getName() for status in found]
+        return (int(max(names)[6:]), f"{self.root}/{max(names)}") if names else None
 
     def table(self, name: str) -> DataFrame | None:
         c = self.committed()
         return self.spark.read.parquet(f"{c[1]}/{name}") if c else None
 
     def roads(self) -> DataFrame:
-        c = self.committed()
-        if c is None:
-            return self.spark.createDataFrame([], ROADS_SCHEMA)
-        return self.spark.read.parquet(f"{c[1]}/roads")
+        roads = self.table("roads")
+        return self.spark.createDataFrame([], ROADS_SCHEMA) if roads is None else roads
 
-    def commit(self, epoch: int, nodes: DataFrame, ways: DataFrame, roads: DataFrame) -> None:
-        version = f"e{epoch:012d}-{uuid.uuid4().hex[:8]}"
-        base = f"{self.root}/{version}"
-        nodes.write.mode("errorifexists").parquet(f"{base}/nodes")
-        ways.write.mode("errorifexists").parquet(f"{base}/ways")
-        roads.write.mode("errorifexists").parquet(f"{base}/roads")
-        write_text_file(self.spark, f"{self.root}/{_POINTER}", f"{epoch} {version}")
+    def commit(self, epoch: int, **tables: DataFrame) -> None:
+        writing, name = f"writing-{uuid.uuid4().hex}", f"epoch-{epoch:012d}"
+        for table, rows in tables.items():
+            rows.write.parquet(f"{self.root}/{writing}/{table}")
+        if not self.fs.rename(self._path(writing), self._path(name)):
+            raise OSError(f"could not commit {self.root}/{name}")
+        self.written.append(name)
+        for old in self.written[:-2]:
+            self.fs.delete(self._path(old), True)
+        self.written = self.written[-2:]
 
 
 ROADS_SCHEMA = "osm_id bigint, highway string, tags map<string,string>, way array<array<struct<x:double,y:double>>>"
@@ -88,11 +91,18 @@ def _latest(df: DataFrame, key: str, cols: list[str]) -> DataFrame:
 
 def apply_batch(state: RoadStreamState, batch: DataFrame, epoch: int) -> None:
     """Merge one micro-batch of unioned node and way rows into the state tables."""
-    spark = state.spark
     done = state.committed()
     if done is not None and done[0] >= epoch:
         return
     batch = batch.persist()
+    try:
+        _merge(state, batch, epoch)
+    finally:
+        batch.unpersist()
+
+
+def _merge(state: RoadStreamState, batch: DataFrame, epoch: int) -> None:
+    spark = state.spark
     nodes_in = batch.where(F.col("kind") == "n").select(F.col("id").alias("node_id"), "version", "lon", "lat")
     ways_in = batch.where(F.col("kind") == "w").select(F.col("id").alias("way_id"), "version", "node_ids", "tags")
     old_nodes = state.table("nodes")
@@ -122,19 +132,19 @@ def apply_batch(state: RoadStreamState, batch: DataFrame, epoch: int) -> None:
         F.array("pts").alias("way"),
     )
     kept = state.roads().join(affected.withColumnRenamed("way_id", "osm_id"), "osm_id", "left_anti")
-    state.commit(epoch, nodes, ways, kept.unionByName(fresh))
-    batch.unpersist()
+    state.commit(epoch, nodes=nodes, ways=ways, roads=kept.unionByName(fresh))
 
 
-def unified_stream(spark: SparkSession, nodes_path: str, ways_path: str) -> DataFrame:
-    """Node and way file streams mapped to one schema and unioned."""
+def unified_stream(spark: SparkSession, nodes_path: str, ways_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Node and way file streams mapped to one schema and unioned; the limit on new files holds for each of them."""
+    limit = {"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}
     node_schema = spark.read.parquet(nodes_path).schema
     way_schema = spark.read.parquet(ways_path).schema
-    n = spark.readStream.schema(node_schema).parquet(stream_source_path(spark, nodes_path)).select(
+    n = spark.readStream.options(**limit).schema(node_schema).parquet(stream_source_path(spark, nodes_path)).select(
         F.lit("n").alias("kind"), F.col("node_id").alias("id"), "version", "lon", "lat",
         F.lit(None).cast("array<bigint>").alias("node_ids"), F.lit(None).cast("map<string,string>").alias("tags"),
     )
-    w = spark.readStream.schema(way_schema).parquet(stream_source_path(spark, ways_path)).select(
+    w = spark.readStream.options(**limit).schema(way_schema).parquet(stream_source_path(spark, ways_path)).select(
         F.lit("w").alias("kind"), F.col("way_id").alias("id"), "version",
         F.lit(None).cast("double").alias("lon"), F.lit(None).cast("double").alias("lat"), "node_ids", "tags",
     )
@@ -149,12 +159,10 @@ def run_road_stream(spark: SparkSession, nodes_path: str, ways_path: str, state_
     Returns the StreamingQuery.
     """
     state = RoadStreamState(spark, f"{state_root.rstrip('/')}/state")
-    stream = unified_stream(spark, nodes_path, ways_path)
+    stream = unified_stream(spark, nodes_path, ways_path, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(lambda df, epoch: apply_batch(state, df, epoch)).option(
         "checkpointLocation", f"{state_root.rstrip('/')}/checkpoint"
     )
-    if max_files_per_trigger:
-        writer = writer.option("maxFilesPerTrigger", max_files_per_trigger)
     query = writer.trigger(availableNow=True).start() if once else writer.start()
     if once:
         query.awaitTermination()

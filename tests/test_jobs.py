@@ -84,30 +84,53 @@ def test_inside_waterbody_with_island(spark):
     assert out[3][1] == pytest.approx(5.0)
 
 
+def _versions(folder):
+    return {p.name: p.stat().st_mtime_ns for p in folder.iterdir()}
+
+
 def test_flagship_runs_and_reuses_stages(spark, sf0001, tmp_path):
     run = FloodRiskRun(spark, sf0001, stage_root=str(tmp_path / "stages"))
-    first = run.hex_surface()
-    n = first.count()
-    path = run.store.current("analysis", "hex_surface_2000_2500")
-    again = FloodRiskRun(spark, sf0001, stage_root=str(tmp_path / "stages")).hex_surface()
-    assert again.count() == n
-    assert run.store.current("analysis", "hex_surface_2000_2500") == path
+    n = run.hex_surface().count()
+    before = _versions(tmp_path / "stages/analysis/hex_surface_2000_2500")
+    # Another setting has a version of its own, and going back finds the first again.
+    FloodRiskRun(spark, sf0001, stage_root=str(tmp_path / "stages"), percentile=0.5).hex_surface()
+    assert FloodRiskRun(spark, sf0001, stage_root=str(tmp_path / "stages")).hex_surface().count() == n
+    after = _versions(tmp_path / "stages/analysis/hex_surface_2000_2500")
+    assert len(after) == 2 and before.items() <= after.items()
 
 
-def test_failed_validation_keeps_previous_stage(spark, tmp_path):
+def test_failed_validation_leaves_no_version(spark, tmp_path):
     from roadrisk.sources.stages import StageStore
 
     store = StageStore(spark, str(tmp_path))
-    store.write(spark.range(3), "analysis", "t", "fp1")
-    before = store.current("analysis", "t")
 
     def reject(df):
         raise ValueError("bad stage")
 
     with pytest.raises(ValueError):
-        store.write(spark.range(5), "analysis", "t", "fp2", validate=reject)
-    assert store.current("analysis", "t") == before
-    assert store.read("analysis", "t").count() == 3
+        store.write(spark.range(5), "analysis", "t", "one", validate=reject)
+    assert store.finished("analysis", "t", "one") is None
+    assert store.build("analysis", "t", "one", lambda: spark.range(3)).count() == 3
+    store.write(spark.range(4), "analysis", "t", "two")
+    store.drop_written(keep=1)
+    assert store.finished("analysis", "t", "one") is None and store.finished("analysis", "t", "two")
+
+
+def test_rerun_after_a_stop(spark, sf0001, tmp_path):
+    from pathlib import Path
+
+    run = FloodRiskRun(spark, sf0001, stage_root=str(tmp_path))
+    run.publish_states()
+    files = Path(run.published_files("state_features"))
+    expected = spark.read.text(str(files)).count()
+    # What a stop leaves behind: half-written folders without a version's name.
+    for stage in (files, files.parent.parent / "state_features" / files.name):
+        (stage.parent / "writing-stopped").mkdir(exist_ok=True)
+        (stage.parent / "writing-stopped" / "part-00000.parquet").write_bytes(b"half")
+    files.rename(files.parent / "writing-other")
+    again = FloodRiskRun(spark, sf0001, stage_root=str(tmp_path))
+    again.publish_states()
+    assert spark.read.text(again.published_files("state_features")).count() == expected
 
 
 def test_full_run_publishes_geojson(spark, sf0001, tmp_path):
@@ -120,7 +143,7 @@ def test_full_run_publishes_geojson(spark, sf0001, tmp_path):
     f = json.loads(feats[0]["feature"])
     assert f["geometry"]["type"] == "Polygon" and len(f["geometry"]["coordinates"][0]) == 7
     assert set(f["properties"]) == {"id", "avg_hydro_risk", "avg_dist_flowline", "avg_dist_waterbody", "avg_elevation", "avg_slope", "risk_class"}
-    text = spark.read.text(run.store.current("publish", "hex_features_2000") + "-geojson")
+    text = spark.read.text(run.published_files("hex_features_2000"))
     assert text.count() == len(feats)
     states = run.publish_states().collect()
     g = json.loads(states[0]["feature"])

@@ -40,10 +40,8 @@ def test_nearest_and_terrain_plans(run001):
     pts = run001.road_terrain().select("segment_id", F.col("mid_x").alias("px"), F.col("mid_y").alias("py"))
     edges = line_edges(run001.prep_flowlines(), "geom", ["objectid"])
     _assert_clean(nearest_distance(pts, "segment_id", edges, "objectid", "d", "oid"))
-    elev = run001.clipped_cells()
-    slope = run001.slope_cells()
-    _assert_clean(raster.sample_cells(run001.road_segments(), elev, slope))
-    _assert_clean(raster.horn_slope(elev))
+    _assert_clean(raster.sample_tiles(run001.road_segments(), elevation=run001.prep_dem_tiles(), slope=run001.prep_slope_tiles()))
+    assert "Exchange" not in physical(raster.slope_tiles(run001.prep_dem_tiles()))
 
 
 def test_hexagon_plans(run001):

@@ -61,8 +61,12 @@ def _plane(spark, width=6, height=6, tile=512):
     return spark.createDataFrame(rows, "scene_id long, tile_col int, tile_row int, tcol long, trow long, value float")
 
 
+def _slopes(cells):
+    return raster.raster_cells(raster.slope_tiles(raster.pack_tiles(cells)), "slope")
+
+
 def test_horn_slope_plane_inside_and_edges(spark):
-    out = {(r["tcol"], r["trow"]): r["slope"] for r in raster.horn_slope(_plane(spark)).collect()}
+    out = {(r["tcol"], r["trow"]): r["slope"] for r in _slopes(_plane(spark)).collect()}
     assert out[(2, 2)] == pytest.approx(5.710593, abs=1e-5)
     assert out[(0, 2)] == pytest.approx(2.862405, abs=1e-5)
     assert out[(2, 0)] == pytest.approx(4.289153, abs=1e-5)
@@ -71,7 +75,7 @@ def test_horn_slope_plane_inside_and_edges(spark):
 def test_horn_slope_null_centre_and_neighbours(spark):
     rows = [(1, 0, 0, c, r, None if (c, r) == (1, 1) else float(3 * c)) for r in range(3) for c in range(3)]
     df = spark.createDataFrame(rows, "scene_id long, tile_col int, tile_row int, tcol long, trow long, value float")
-    out = {(r["tcol"], r["trow"]): r["slope"] for r in raster.horn_slope(df).collect()}
+    out = {(r["tcol"], r["trow"]): r["slope"] for r in _slopes(df).collect()}
     assert out[(1, 1)] is None
     assert out[(0, 0)] is not None
 
@@ -100,18 +104,32 @@ def test_slope_matches_numpy_per_tile(run001):
 
 
 def test_sampling_prefers_valid_lowest_scene(spark):
-    elev = spark.createDataFrame(
-        [(0, 10, 20, None), (1, 10, 20, 7.0), (0, 11, 20, None), (2, 12, 20, 4.0), (1, 12, 20, 5.0)],
-        "scene_id long, tcol long, trow long, value float",
+    cells = spark.createDataFrame(
+        [(0, 0, 0, 10, 20, None), (1, 0, 0, 10, 20, 7.0), (0, 0, 0, 11, 20, None), (2, 0, 0, 12, 20, 4.0), (1, 0, 0, 12, 20, 5.0)],
+        "scene_id long, tile_col int, tile_row int, tcol long, trow long, value float",
     )
-    slope = elev.withColumnRenamed("value", "slope")
     pts = spark.createDataFrame(
         [(1, 10 * 30 + 5.0, -20 * 30 - 5.0), (2, 11 * 30 + 5.0, -20 * 30 - 5.0),
          (3, 12 * 30 + 5.0, -20 * 30 - 5.0), (4, 99 * 30 + 5.0, -20 * 30 - 5.0)],
         "segment_id long, mid_x double, mid_y double",
     )
-    out = {r["segment_id"]: r["elevation"] for r in raster.sample_cells(pts, elev, slope).collect()}
-    assert out == {1: 7.0, 2: None, 3: 5.0}
+    tiles = raster.pack_tiles(cells)
+    rows = raster.sample_tiles(pts, elevation=tiles, slope=raster.slope_tiles(tiles)).collect()
+    assert {r["segment_id"]: r["elevation"] for r in rows} == {1: 7.0, 2: None, 3: 5.0}
+    assert {r["segment_id"]: r["slope"] for r in rows} == {1: 0.0, 2: None, 3: 0.0}
+
+
+def test_small_tiles_split_scenes_and_flatten_slopes_at_seams(spark):
+    rows = [(5, 100 + c, 40 + r, float(3 * c)) for r in range(5) for c in range(7)]
+    tiles = raster.tile_raster(spark.createDataFrame(rows, "scene_id long, tcol long, trow long, value float"), size=4)
+    sizes = {(t["tile_col"], t["tile_row"]): t["cells"] for t in raster.tile_footprints(tiles).collect()}
+    assert sizes == {(0, 0): 16, (1, 0): 12, (0, 1): 4, (1, 1): 3}
+    slope = {(r["tcol"], r["trow"]): r["slope"] for r in raster.raster_cells(raster.slope_tiles(tiles), "slope").collect()}
+    whole = math.degrees(math.atan(3 / 30))
+    assert slope[(101, 41)] == pytest.approx(whole, abs=1e-5)
+    # The last column of a tile has no neighbour to the east, so it rises half as much.
+    assert slope[(103, 41)] == pytest.approx(math.degrees(math.atan(3 / 60)), abs=1e-5)
+    assert slope[(105, 41)] == pytest.approx(whole, abs=1e-5)
 
 
 def test_clip_masks_outside_region(run001):

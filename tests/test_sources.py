@@ -38,7 +38,7 @@ def test_state_geojson_round_trip(spark, sf0001, tmp_path):
     states = select_regions(spark.read.parquet(f"{sf0001}/states.parquet"), ["US-VT", "US-MA"])
     albers = reproject_layer(states, "geom", "polygons")
     feats = geojson.state_features(albers)
-    geojson.write_features(feats, str(tmp_path / "out"))
+    feats.select("feature").write.text(str(tmp_path / "out"))
     back = load_vector_layer(spark, str(tmp_path / "out"), "polygons", fmt="geojson",
                              properties={"name": "string"}, to_albers=False)
     orig = {r["name"]: r["geom"] for r in states.collect()}

@@ -28,7 +28,14 @@ def test_stream_equals_batch_assembly(spark, data_root, tmp_path, folder):
     _split(f"{src}/osm_nodes.parquet", tmp_path / "nodes", 3)
     _split(f"{src}/osm_ways.parquet", tmp_path / "ways", 5)
     root = str(tmp_path / "stream")
-    road_ingest.run_road_stream(spark, str(tmp_path / "nodes"), str(tmp_path / "ways"), root, max_files_per_trigger=1)
+    late = tmp_path / "ways" / "part-004.parquet"
+    held_back = late.rename(tmp_path / "late.parquet")
+    first = road_ingest.run_road_stream(spark, str(tmp_path / "nodes"), str(tmp_path / "ways"), root, max_files_per_trigger=1)
+    assert len([p for p in first.recentProgress if p["numInputRows"]]) > 1
+    # A file that arrives between runs is the only one the next run reads.
+    held_back.rename(late)
+    second = road_ingest.run_road_stream(spark, str(tmp_path / "nodes"), str(tmp_path / "ways"), root, max_files_per_trigger=1)
+    assert sum(p["numInputRows"] for p in second.recentProgress) == pq.read_metadata(late).num_rows
     got = road_ingest.streamed_roads(spark, root)
     expected = osm.assemble_roads(spark.read.parquet(f"{src}/osm_nodes.parquet"), spark.read.parquet(f"{src}/osm_ways.parquet"))
     assert _rows(got) == _rows(expected)
