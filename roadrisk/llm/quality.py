@@ -55,29 +55,31 @@ def tree_rules(forest_text: str, names: list[str]) -> list[str]:
     return list(rules)
 
 
+def measured_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id`` and the statistics of each text, one small row for each document."""
+    return fixed(docs.select(F.col(id_col).alias("doc_id"), *[value.alias(name) for name, value in text_statistics(F.col(text_col)).items()]))
+
+
 class QualityModel:
-    """Weighted rules; ``score`` is a column expression over texts."""
+    """Weighted rules over the columns of ``measured_documents``."""
 
     def __init__(self, rules: dict[str, float], intercept: float):
         self.rules, self.intercept = rules, intercept
 
-    def scored(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
-        """``docs`` with ``score``, the probability of good quality from 0 to 1."""
-        measured = docs.withColumns({f"_{name}": value for name, value in text_statistics(docs[text_col]).items()})
+    def score(self) -> Column:
+        """Probability of good quality from 0 to 1."""
         logit = reduce(lambda total, rule: total + F.when(F.expr(rule), self.rules[rule]).otherwise(0.0), self.rules, F.lit(self.intercept))
-        return measured.select(*[measured[c] for c in docs.columns], (1 / (1 + F.exp(-logit))).alias("score"))
+        return 1 / (1 + F.exp(-logit))
 
 
-def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> QualityModel:
+def train(measured: DataFrame, labels: DataFrame) -> QualityModel:
     """Fit on all documents that ``labels`` (``doc_id, quality``) marks with 0 or 1.
 
     With one kind of label only, or none, the score is constant.
     """
-    marks = labels.filter("quality is not null").select(F.col("doc_id").alias("_id"), F.col("quality").cast("double").alias("label"))
-    measures = text_statistics(F.col("text"))
-    names = [f"_{name}" for name in measures]
-    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text"))
-    sample = fixed(texts.join(marks, "_id").select("label", *[value.alias(f"_{name}") for name, value in measures.items()]))
+    marks = labels.filter("quality is not null").select("doc_id", F.col("quality").cast("double").alias("label"))
+    names = [name for name in measured.columns if name != "doc_id"]
+    sample = fixed(measured.join(marks, "doc_id").select("label", *names))
     kinds = [row["label"] for row in sample.select("label").distinct().collect()]
     if len(kinds) < 2:
         return QualityModel({}, 0.0 if not kinds else 10.0 if kinds[0] else -10.0)
@@ -93,8 +95,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Scores of the whole ``documents`` table from a model that never saw a fifth of the labels."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    measured = measured_documents(spark.read.parquet(f"{folder}/documents.parquet"))
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
-    scored = train(docs, labels.filter(~held_out)).scored(docs)
-    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+    score = train(measured, labels.filter(~held_out)).score()
+    return measured.select("doc_id", held_out.alias("held_out"), score.alias("score")).withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
