@@ -4,8 +4,8 @@ The region is the union of the selected state polygons.  Because it is only
 ever used for membership tests, it is kept as a *cover*: its ring edges keyed
 by the grid cells they pass through.
 
-* A point in a cell that no region edge passes through has the status of the
-  cell's centre, so those points are resolved per occupied cell, not per row.
+* A point in a cell that no region edge passes through lies in the same parts
+  as the whole cell, which the cover lists once for all tests.
 * Points in boundary cells get an exact even-odd test: the point joins the
   polygon part's edges in its horizontal band (an equi-join on the band key)
   and counts crossings of the ray towards +x (Hormann and Agathos, 2001).
@@ -105,13 +105,14 @@ class Region:
 
     ``states`` holds adm1_code, iso_3166_2 and geom (Polys in EPSG:5070).
     ``cell`` is the grid size of the edge cover; ``band`` the height of the
-    bands used for exact point tests.
+    bands used for exact point tests.  ``cover`` is the written result of
+    ``cover_cells``, which is made here when absent.
     """
 
     PART_COLS = ["r_adm1", "r_iso", "r_part"]
 
     def __init__(self, states: DataFrame, cell: float = DEFAULT_CELL, band: float | None = None,
-                 box_cell: float = DEFAULT_BOX_CELL):
+                 box_cell: float = DEFAULT_BOX_CELL, cover: DataFrame | None = None):
         self.cell = float(cell)
         self.band = float(band or cell)
         self.box_cell = float(box_cell)
@@ -125,6 +126,8 @@ class Region:
         self.boxes = part_boxes(self.edges, self.PART_COLS)
         self.edge_cells = edges_to_cells(self.edges, self.cell)
         self.boundary_cells = self.edge_cells.select("gx", "gy").distinct()
+        cover = self.cover_cells() if cover is None else cover
+        self.inner_parts = cover.where(~F.col("border")).select("gx", "gy", F.explode("parts").alias("p")).select("gx", "gy", "p.*")
 
     # -------------------------------------------------------------- points
 
@@ -150,13 +153,7 @@ class Region:
                 .select(*pid_cols, *self.PART_COLS)
             )
             exact = exact.unionByName(on_edge).distinct()
-        centres = (
-            far.select("gx", "gy")
-            .distinct()
-            .withColumns({"px": (F.col("gx") + 0.5) * self.cell, "py": (F.col("gy") + 0.5) * self.cell})
-        )
-        status = points_in_polygons(centres, ["gx", "gy"], self.edges, self.PART_COLS, self.band, self.box_cell, self.boxes)
-        resolved = far.join(status, ["gx", "gy"]).select(*pid_cols, *self.PART_COLS)
+        resolved = far.join(self.inner_parts, ["gx", "gy"]).select(*pid_cols, *self.PART_COLS)
         return exact.unionByName(resolved)
 
     def mark_inside(self, points: DataFrame, pid_cols: list[str], out: str = "inside",
@@ -174,15 +171,7 @@ class Region:
         flagged = pts.join(self.boundary_cells.withColumn("_near", F.lit(True)), ["gx", "gy"], "left").checkpoint()
         near = flagged.where(F.col("_near").isNotNull()).drop("_near")
         far = flagged.where(F.col("_near").isNull()).drop("_near")
-        centres = (
-            far.select("gx", "gy")
-            .distinct()
-            .withColumns({"px": (F.col("gx") + 0.5) * self.cell, "py": (F.col("gy") + 0.5) * self.cell})
-        )
-        status = (
-            points_in_polygons(centres, ["gx", "gy"], self.edges, self.PART_COLS, self.band, self.box_cell, self.boxes)
-            .select("gx", "gy").distinct().withColumn("_hit", F.lit(True))
-        )
+        status = self.inner_parts.select("gx", "gy").distinct().withColumn("_hit", F.lit(True))
         far = far.join(status, ["gx", "gy"], "left")
         exact = points_in_polygons(near, pid_cols, self.edges, self.PART_COLS, self.band, self.box_cell, self.boxes)
         if boundary:
@@ -242,35 +231,23 @@ class Region:
         return touching.unionByName(inside).unionByName(holds).distinct()
 
     def cover_cells(self) -> DataFrame:
-        """The cells that cover the region: gx, gy, border, states, edges and the cell's box.
+        """The cells that cover the region: gx, gy, border, states, parts, edges and the cell's box.
 
-        A border cell has region edges and lists the states whose edges they
-        are; any other cell lies wholly in its one state.  Rows of cells are
+        A border cell has region edges and lists the state parts whose edges
+        they are; any other cell lies wholly in the parts that it lists.  Rows of cells are
         generated between the leftmost and rightmost border cell, so the
         bounding box of a far island adds nothing.
         """
-        border = self.edge_cells.groupBy("gx", "gy").agg(
-            F.count(F.lit(1)).alias("edges"), F.array_sort(F.collect_set("r_iso")).alias("states")
-        )
+        parts = F.array_sort(F.collect_set(F.struct(*self.PART_COLS))).alias("parts")
+        border = self.edge_cells.groupBy("gx", "gy").agg(F.count(F.lit(1)).alias("edges"), parts)
         spans = border.groupBy("gy").agg(F.min("gx").alias("a"), F.max("gx").alias("b"))
         between = spans.select(F.explode(F.sequence("a", "b")).alias("gx"), "gy").join(border, ["gx", "gy"], "left_anti")
         centres = between.withColumns({"px": (F.col("gx") + 0.5) * self.cell, "py": (F.col("gy") + 0.5) * self.cell})
         within = points_in_polygons(centres, ["gx", "gy"], self.edges, self.PART_COLS, self.band, self.box_cell, self.boxes)
-        inner = within.groupBy("gx", "gy").agg(F.array_sort(F.collect_set("r_iso")).alias("states"))
-        cells = border.withColumn("border", F.lit(True)).unionByName(
-            inner.withColumns({"edges": F.lit(0).cast("long"), "border": F.lit(False)})
-        )
+        inner = within.groupBy("gx", "gy").agg(F.lit(0).cast("long").alias("edges"), parts)
+        cells = border.withColumn("border", F.lit(True)).unionByName(inner.withColumn("border", F.lit(False)))
         return cells.select(
-            "gx", "gy", "border", "states", "edges",
+            "gx", "gy", "border", F.array_sort(F.array_distinct("parts.r_iso")).alias("states"), "parts", "edges",
             (F.col("gx") * self.cell).alias("xmin"), (F.col("gy") * self.cell).alias("ymin"),
             ((F.col("gx") + 1) * self.cell).alias("xmax"), ((F.col("gy") + 1) * self.cell).alias("ymax"),
         )
-
-
-def assign_points_to_states(region: Region, points: DataFrame, pid: str) -> DataFrame:
-    """One state per point (inside or on a part's boundary); ties to the lowest iso_3166_2.
-
-    Returns ``pid`` and iso_3166_2 for points in some state.
-    """
-    parts = region.containing_parts(points, [pid], boundary=True)
-    return parts.groupBy(pid).agg(F.min("r_iso").alias("iso_3166_2"))

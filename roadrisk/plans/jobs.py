@@ -257,13 +257,13 @@ def top_risk_segments(spark: SparkSession, folder: str, k: int = 100) -> DataFra
 def state_risk_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Risk summary per selected state by midpoint location."""
     run = run_for(spark, folder)
-    return reports.state_risk_summary(run.scored_segments(), run.raw_states(), run.region_cell)
+    return reports.state_risk_summary(run.scored_segments(), run.raw_states(), run.region())
 
 
 def road_length_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Road length and segments per state and highway value."""
     run = run_for(spark, folder)
-    return reports.road_length_by_state(run.road_segments(), run.raw_states(), run.region_cell)
+    return reports.road_length_by_state(run.road_segments(), run.region())
 
 
 def high_risk_road_stretches(spark: SparkSession, folder: str, limit: float = 50.0) -> DataFrame:

@@ -142,7 +142,8 @@ class FloodRiskRun:
     # ------------------------------------------------------------ prep layer
 
     def region(self) -> region.Region:
-        return region.Region(self.raw_states(), cell=self.region_cell)
+        """The study region, with its written cover, for all membership tests."""
+        return region.Region(self.raw_states(), cell=self.region_cell, cover=self.region_cover())
 
     def prep_states(self) -> DataFrame:
         """Prepared states: the states stage as the region for later steps."""
@@ -219,7 +220,7 @@ class FloodRiskRun:
     def region_cover(self) -> DataFrame:
         """Border and interior cells of the study region, written once."""
         self.raw_states()
-        return self._stage("prep", "region_cover", [self.fp("raw", "states")], {"cell": self.region_cell}, lambda: self.region().cover_cells())
+        return self._stage("prep", "region_cover", [self.fp("raw", "states")], {"cell": self.region_cell}, lambda: region.Region(self.raw_states(), cell=self.region_cell).cover_cells())
 
     def prepare_study_area(self) -> DataFrame:
         """All six prepared stages; returns the prepared roads."""
@@ -302,11 +303,11 @@ class FloodRiskRun:
         """Every hexagon over the scored midpoints' extent with kept = meets the region."""
         s = float(s or self.hex_size)
         scored = self.scored_segments()
-        states = self.raw_states()
+        self.raw_states()
 
         def make():
             grid = hexgrid.hex_grid(hexgrid.layer_extent(scored), s)
-            return hexgrid.hexes_in_region(grid, region.Region(states, cell=self.region_cell), s)
+            return hexgrid.hexes_in_region(grid, self.region(), s)
 
         return self._stage(
             "analysis", f"hex_grid_{int(s)}",

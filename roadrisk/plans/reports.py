@@ -96,19 +96,19 @@ def top_risk_segments(scored: DataFrame, k: int = 100) -> DataFrame:
     )
 
 
-def _placed_in_states(segments: DataFrame, states: DataFrame, cell: float, measures: list[str]) -> DataFrame:
+def _placed_in_states(segments: DataFrame, area: region.Region, measures: list[str]) -> DataFrame:
     """``measures`` of the segments whose midpoint lies in a state, with that state; ties go to the lowest code.
 
     The measures travel with the points, so segments are not joined to themselves afterwards.
     """
     points = segments.select("segment_id", F.col("mid_x").alias("px"), F.col("mid_y").alias("py"), F.struct(*measures).alias("m"))
-    parts = region.Region(states, cell=cell).containing_parts(points, ["segment_id", "m"], boundary=True)
+    parts = area.containing_parts(points, ["segment_id", "m"], boundary=True)
     return parts.groupBy("segment_id").agg(F.min("r_iso").alias("iso_3166_2"), F.first("m").alias("m")).select("iso_3166_2", "m.*")
 
 
-def state_risk_summary(scored: DataFrame, states: DataFrame, cell: float = region.DEFAULT_CELL) -> DataFrame:
+def state_risk_summary(scored: DataFrame, states: DataFrame, area: region.Region) -> DataFrame:
     """Per selected state: segment counts and risk over midpoints inside it."""
-    placed = _placed_in_states(scored, states, cell, ["hydro_risk_score", "dist_flowline"])
+    placed = _placed_in_states(scored, area, ["hydro_risk_score", "dist_flowline"])
     stats = placed.groupBy("iso_3166_2").agg(
         F.count(F.lit(1)).alias("segments"),
         F.count("hydro_risk_score").alias("scored"),
@@ -125,9 +125,9 @@ def state_risk_summary(scored: DataFrame, states: DataFrame, cell: float = regio
     )
 
 
-def road_length_by_state(segments: DataFrame, states: DataFrame, cell: float = region.DEFAULT_CELL) -> DataFrame:
+def road_length_by_state(segments: DataFrame, area: region.Region) -> DataFrame:
     """Segments and length per state and exact highway value, by midpoint location."""
-    placed = _placed_in_states(segments, states, cell, ["highway", "x1", "y1", "x2", "y2"])
+    placed = _placed_in_states(segments, area, ["highway", "x1", "y1", "x2", "y2"])
     return placed.groupBy("iso_3166_2", "highway").agg(
         F.count(F.lit(1)).alias("segments"), F.sum(segment_length()).alias("length_m")
     )

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 import brute
 from roadrisk.operators import hexgrid
+from roadrisk.operators.nearest import nearest_distance
 from roadrisk.plans import reports
+from roadrisk.plans.pipeline import water_edges
 
 
 def _frames(run):
@@ -84,10 +86,10 @@ def test_state_assignment_matches_numpy(run001):
             inside |= brute.inside_even_odd(segs.mid_x.to_numpy(), segs.mid_y.to_numpy(), e)
         owner[inside] = r["iso_3166_2"]
     segs["iso"] = owner.to_numpy()
-    got = reports.road_length_by_state(run001.road_segments(), run001.raw_states()).toPandas()
+    got = reports.road_length_by_state(run001.road_segments(), run001.region()).toPandas()
     exp = segs.dropna(subset=["iso"]).groupby(["iso", "highway"], dropna=False).size()
     assert got.segments.sum() == exp.sum()
-    summary = reports.state_risk_summary(run001.scored_segments(), run001.raw_states()).toPandas()
+    summary = reports.state_risk_summary(run001.scored_segments(), run001.raw_states(), run001.region()).toPandas()
     assert len(summary) == len(states)
 
 
@@ -122,17 +124,22 @@ def test_scene_conflicts_match_pandas(run001):
 
 
 def test_exposures(run001):
-    ids = reports.nearest_flowline_ids(run001.scored_segments(), run001.prep_flowlines()).toPandas()
+    # Each layer searched on its own gives the stored distances and features.
+    points = run001.road_terrain().select("segment_id", F.col("mid_x").alias("px"), F.col("mid_y").alias("py"))
+    streams, shores = water_edges(run001.prep_flowlines(), run001.prep_waterbodies())
     dist = run001.water_distances().toPandas().set_index("segment_id")
-    assert np.allclose(ids.set_index("segment_id").dist_flowline, dist.loc[ids.segment_id].dist_flowline)
+    stream = nearest_distance(points, "segment_id", streams, "objectid", "d", "oid").toPandas().set_index("segment_id")
+    assert np.allclose(stream.d, dist.loc[stream.index].dist_flowline)
+    assert (stream.oid == dist.loc[stream.index].flowline_id).all()
+    shore = nearest_distance(points, "segment_id", shores, "objectid", "d", "oid").toPandas().set_index("segment_id")
+    stored = dist.loc[shore.index]
+    outside = stored.dist_waterbody > 0
+    assert np.allclose(shore.d[outside], stored.dist_waterbody[outside])
+    assert (shore.oid[outside] == stored.waterbody_id[outside]).all()
     exp = reports.flowline_road_exposure(
-        reports.nearest_flowline_ids(run001.scored_segments(), run001.prep_flowlines()), run001.road_segments()
+        run001.water_distances().select("segment_id", F.col("flowline_id").alias("objectid"), "dist_flowline"), run001.road_segments()
     ).toPandas()
-    assert exp.segments.sum() == (ids.dist_flowline <= 100).sum()
-    assert (ids.set_index("segment_id").objectid == dist.loc[ids.segment_id].flowline_id).all()
-    wb = reports.nearest_waterbody_ids(run001.road_terrain(), run001.prep_waterbodies()).toPandas().set_index("segment_id")
-    assert np.allclose(wb.dist_waterbody, dist.loc[wb.index].dist_waterbody)
-    assert (wb.objectid == dist.loc[wb.index].waterbody_id).all()
+    assert exp.segments.sum() == (dist.dist_flowline <= 100).sum()
     wb_exp = reports.waterbody_road_exposure(
         run001.water_distances().select("segment_id", F.col("waterbody_id").alias("objectid"), "dist_waterbody"),
         run001.road_segments(),
