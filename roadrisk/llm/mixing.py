@@ -145,7 +145,7 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     it; columns are unchanged.
     """
     taken = words_taken(docs, id_col, text_col, source_col)
-    copies = taken.select(F.col("doc_id").alias("_id"), F.round(F.col("taken") / F.col("size")).cast("int").alias("_copies")).filter("_copies > 0")
+    copies = taken.select(F.col("doc_id").alias("_id"), F.round(F.try_divide("taken", "size")).cast("int").alias("_copies")).filter("_copies > 0")
     repeated = docs.join(copies, docs[id_col] == copies["_id"]).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
     return repeated.select(*[docs[c] for c in docs.columns])
 

@@ -142,9 +142,12 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     chance = F.pmod(F.xxhash64("_id", F.lit("sample")), F.lit(1 << 30)) / (1 << 30)
     positive = texts.join(known.filter(chance < SAMPLE / marks["toxic"]), "_id").select("text", "toxic")
     rest = texts.filter(chance < SAMPLE / max(texts.count(), 1)).select("text", F.lit(False).alias("toxic"))
-    # copies of a document would make all of its words look telling; they nearly always share their longest word
-    longest = F.array_max(F.transform(F.split("text", WHITE_SPACE), lambda word: F.struct(F.length(word), word)))
-    sample = fixed(positive.unionByName(rest).withColumn("longest", longest).dropDuplicates(["toxic", "longest"]).drop("longest"))
+    # Copies of a document would make all of its words look telling.  Near
+    # copies mostly share the run of three words whose hash is smallest.
+    run = lambda word, i: F.xxhash64(word, F.get("words", i + 1), F.get("words", i + 2))
+    sample = positive.unionByName(rest).withColumn("words", F.split("text", WHITE_SPACE))
+    sample = sample.withColumn("run", F.array_min(F.transform("words", run)))
+    sample = fixed(sample.dropDuplicates(["toxic", "run"]).select("text", "toxic"))
     features = telling_features(sample)
     numbers = FeatureNumbers({x: i for i, x in enumerate(features)})
 
