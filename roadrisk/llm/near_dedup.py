@@ -8,9 +8,8 @@ drawing arrivals once none can come first any more.
 
 Registers are banded into buckets.  Documents of a bucket are compared in
 full, by the exact Jaccard similarity of their runs: first each with one
-leader, then, where that leaves several classes in a bucket, the documents
-outside its main class with all others.  A large group of near copies thus
-costs one comparison for each document, and no link that a bucket holds is lost.
+leader, then, where that leaves several classes in a bucket, across classes.
+A large group of near copies thus costs a few comparisons for each document.
 """
 
 from __future__ import annotations
@@ -29,6 +28,7 @@ from roadrisk.operators.components import connected_components
 
 RUN_WORDS, SIMILARITY = 5, 0.8
 BANDS, BAND_REGISTERS = 24, 5
+SMALL, PARTNERS = 32, 4
 
 
 def word_runs(text: str | None, hashes: WordHashes) -> np.ndarray:
@@ -122,15 +122,30 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.select("a", "b", "a_runs", "b_runs").mapInArrow(_similar, "a long, b long")
 
 
-def outside_main_class(members: DataFrame, classes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Members of buckets that hold several classes, with their class; and those of them outside the bucket's largest class."""
+def pairs_across_classes(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of one bucket that may still link two classes.
+
+    In a bucket of up to ``SMALL`` documents, each document outside the main
+    class is paired with all of other classes.  In a larger one it is paired
+    with ``PARTNERS`` documents of the main class, others in every bucket.
+    Two such documents that are linked to each other, but to nobody in the main
+    class, share runs that the main class lacks, and so meet in buckets without it.
+    """
     known = members.join(classes.withColumnRenamed("node", "id"), "id", "left").select(
         "bucket", "id", F.coalesce("component", "id").alias("class")
     )
     sizes = known.groupBy("bucket", "class").agg(F.count(F.lit(1)).alias("n"))
-    main = sizes.groupBy("bucket").agg(F.max_by("class", F.struct("n", "class")).alias("main"), F.count(F.lit(1)).alias("classes")).filter("classes > 1")
-    mixed = fixed(known.join(fixed(main.drop("classes")), "bucket"))
-    return mixed.drop("main"), mixed.filter(F.col("class") != F.col("main")).drop("main")
+    main = sizes.groupBy("bucket").agg(
+        F.max_by("class", F.struct("n", "class")).alias("main"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("classes")
+    )
+    mixed = fixed(known.join(fixed(main.filter("classes > 1").drop("classes")), "bucket"))
+    outside = mixed.filter("class != main").select("bucket", "n", F.col("id").alias("a"), F.col("class").alias("a_class"))
+    small = outside.filter(F.col("n") <= SMALL).join(mixed.select("bucket", "id", "class"), "bucket").filter("class != a_class")
+    chosen = [F.min_by("id", F.xxhash64("id", "bucket", F.lit(i))) for i in range(PARTNERS)]
+    partners = mixed.filter((F.col("n") > SMALL) & (F.col("class") == F.col("main"))).groupBy("bucket").agg(F.array(*chosen).alias("partners"))
+    large = outside.join(fixed(partners), "bucket").select("a", F.explode("partners").alias("id"))
+    both = small.select("a", "id").unionByName(large)
+    return both.select(F.greatest("a", "id").alias("a"), F.least("a", "id").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -155,10 +170,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     with_leader = members.filter("id != leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
     links = fixed(similar_pairs(with_leader, sets))
     classes = fixed(connected_components(links))
-    mixed, outside = outside_main_class(members.select("bucket", "id"), classes)
-    others = outside.select("bucket", F.col("id").alias("a"), F.col("class").alias("a_class")).join(mixed, "bucket").filter("class != a_class")
-    untested = others.select(F.greatest("a", "id").alias("a"), F.least("a", "id").alias("b")).distinct()
-    more = fixed(similar_pairs(untested.join(with_leader, ["a", "b"], "left_anti"), sets))
+    untested = pairs_across_classes(members.select("bucket", "id"), classes).join(with_leader, ["a", "b"], "left_anti")
+    more = fixed(similar_pairs(untested, sets))
     if not more.isEmpty():
         classes = fixed(connected_components(links.unionByName(more)))
 
