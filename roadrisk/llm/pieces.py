@@ -29,8 +29,8 @@ from sentencepiece import SentencePieceProcessor
 BLANK = "▁"
 #: Blanks belong to the word after them; tabs and line ends, which no piece contains, stand alone.
 WORDS = re.compile(r" *[^ \n\t\r]+| +|[\n\t\r]")
-DROPOUT, VARIANTS = 0.1, 4
-CACHED_WORDS = 400_000
+DROPOUT, VARIANTS = 0.1, 3
+CACHED_WORDS = 200_000
 
 
 class Vocabulary:
@@ -38,9 +38,9 @@ class Vocabulary:
 
     def __init__(self, model_file: str):
         model = SentencePieceProcessor(model_file=model_file)
-        self.score: dict[str, tuple[float, int]] = {}
         self.byte = [0] * 256
         self.text: list[bytes] = []
+        scores: list[tuple[float, str, int]] = []
         for i in range(model.vocab_size()):
             piece = model.id_to_piece(i)
             if model.is_byte(i):
@@ -49,38 +49,51 @@ class Vocabulary:
             elif model.is_control(i) or model.is_unknown(i):
                 self.text.append(b"")
             else:
-                self.score[piece] = (model.get_score(i), i)
+                scores.append((-model.get_score(i), piece, i))
                 self.text.append(piece.replace(BLANK, " ").encode())
+        #: Place of each piece in the order of scores, from 1, and its number.
+        self.rank = {piece: rank for rank, (_, piece, _) in enumerate(sorted(scores), 1)}
+        self.number = {piece: i for _, piece, i in scores}
 
     def segment(self, word: str, key: str, dropout: float) -> list[int]:
-        """Piece numbers of ``word``, whose blanks are written as ``BLANK``."""
-        parts, ends = list(word), list(range(1, len(word) + 1))
-        before = list(range(-1, len(word) - 1))
-        agenda: list[tuple[float, int, str]] = []
-
-        def propose(left: int) -> None:
-            right = ends[left] if left >= 0 else len(word)
-            if right < len(word) and (found := self.score.get(merged := parts[left] + parts[right])):
-                heapq.heappush(agenda, (-found[0], left, merged))
-
-        for i in range(len(word) - 1):
-            propose(i)
+        """Piece numbers of ``word``, whose blanks are written as ``BLANK``.
+
+        The agenda holds candidates as rank and left end in one integer;
+        ``pair`` has the rank of what may still be merged at each left end.
+        """
+        rank, size, low = self.rank.get, len(word), (1 << 32) - 1
+        parts, after, before = list(word), list(range(1, size + 1)), list(range(-1, size - 1))
+        pair = [rank(word[i : i + 2], 0) for i in range(size - 1)] + [0]
+        agenda = [r << 32 | i for i, r in enumerate(pair) if r]
+        heapq.heapify(agenda)
+        word_key, least = xxhash.xxh64_intdigest(f"{key}|{word}"), int(dropout * 2**32)
         while agenda:
-            _, left, merged = heapq.heappop(agenda)
-            right = ends[left]
-            if not parts[left] or right >= len(word) or parts[left] + parts[right] != merged:
+            candidate = heapq.heappop(agenda)
+            left = candidate & low
+            if pair[left] != candidate >> 32:
                 continue
-            if dropout and xxhash.xxh32_intdigest(f"{key}|{word}|{left}|{merged}") < dropout * 2**32:
+            if (word_key ^ candidate) * 0x9E3779B97F4A7C15 >> 32 & low < least:
+                pair[left] = 0
                 continue
-            parts[left], parts[right], ends[left] = merged, "", ends[right]
-            if ends[left] < len(word):
-                before[ends[left]] = left
-            propose(left)
-            propose(before[left])
+            right = after[left]
+            parts[left] += parts[right]
+            parts[right], pair[right], pair[left] = "", 0, 0
+            after[left] = end = after[right]
+            if end < size:
+                before[end] = left
+                if r := rank(parts[left] + parts[end], 0):
+                    pair[left] = r
+                    heapq.heappush(agenda, r << 32 | left)
+            if (start := before[left]) >= 0:
+                pair[start] = r = rank(parts[start] + parts[left], 0)
+                if r:
+                    heapq.heappush(agenda, r << 32 | start)
         numbers: list[int] = []
         for part in filter(None, parts):
-            known = self.score.get(part)
-            numbers += [known[1]] if known else [self.byte[b] for b in part.encode()]
+            if part in self.number:
+                numbers.append(self.number[part])
+            else:
+                numbers += [self.byte[b] for b in part.encode()]
         return numbers
 
 
@@ -122,12 +135,13 @@ def encode_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id", t
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segmenters = _segmenters(model_file, seed, dropout)
         for batch in batches:
+            texts = (text.as_py() for text in batch["text"])
             packed = [
                 b"".join(map(segmenters[variant].__getitem__, WORDS.findall(" " + text))) if text else b""
-                for variant, text in zip(batch["variant"].to_pylist(), batch["text"].to_pylist())
+                for variant, text in zip(batch["variant"].to_pylist(), texts)
             ]
             offsets = np.cumsum([0, *(len(x) // 4 for x in packed)], dtype=np.int32)
-            numbers = pa.array(np.frombuffer(b"".join(packed), dtype=np.int32))
+            numbers = pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(b"".join(packed))])
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.ListArray.from_arrays(pa.array(offsets), numbers)], ["doc_id", "pieces"])
 
     variant = F.pmod(F.xxhash64(id_col, F.lit(seed)), F.lit(VARIANTS)).alias("variant")
