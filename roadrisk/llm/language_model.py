@@ -6,8 +6,8 @@ partition adds up the counts of all blocks and joins the totals to the blocks'
 n-grams.  Back in its block, every position of a document gets the relative
 frequency of the longest n-gram that the corpus repeats, and these are summed.
 
-N-grams travel as sorted arrays of hashes, one row for each block and
-partition, so that a row of overhead serves thousands of them.
+N-grams travel as sorted arrays of hashes, of which the steps are written, one
+row for each block and partition, so that a row's overhead serves thousands.
 """
 
 from __future__ import annotations
@@ -37,6 +37,15 @@ def text_ngrams(words: np.ndarray, order: int) -> np.ndarray:
     return mix(found)
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers with equal places of all of them together, so that Spark's compression removes leading zeros."""
+    return np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
+
+
 def partition_edges(ngrams: np.ndarray, partitions: int) -> np.ndarray:
     """Where the hashes of each partition begin in a sorted array; a partition is a range of hashes."""
     first = (np.arange(1, partitions, dtype=np.float64) * (2.0**64 / partitions)).astype(np.uint64)
@@ -87,23 +96,23 @@ def corpus_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             ngrams, counts = distinct(words, n)
             edges = partition_edges(ngrams, partitions)
             for part, (start, end) in enumerate(zip(edges[:-1], edges[1:])):
-                rows.append((block["block"][0].as_py(), n, part, ngrams[start:end].tobytes(), counts[start:end].astype(np.int64).tobytes()))
+                rows.append((block["block"][0].as_py(), n, part, packed(np.diff(ngrams[start:end], prepend=np.uint64(0))), packed(counts[start:end].astype(np.int64))))
         return pa.table(dict(zip(["block", "n", "part", "ngrams", "counts"], map(list, zip(*rows)))), schema=sent)
 
     def joined(rows: pa.Table) -> pa.Table:
-        ngrams = [np.frombuffer(x.as_py(), np.uint64) for x in rows["ngrams"]]
-        counts = np.concatenate([np.frombuffer(x.as_py(), np.int64) for x in rows["counts"]])
+        ngrams = [np.cumsum(unpacked(x.as_py(), np.uint64), dtype=np.uint64) for x in rows["ngrams"]]
+        counts = np.concatenate([unpacked(x.as_py(), np.int64) for x in rows["counts"]])
         _, place = np.unique(np.concatenate(ngrams), return_inverse=True)
         totals = np.bincount(place, weights=counts)[place] if len(place) else counts
         ends = np.cumsum([len(x) for x in ngrams])[:-1]
-        found = [x.astype(np.int64).tobytes() for x in np.split(totals, ends)]
+        found = [packed(x.astype(np.int64)) for x in np.split(totals, ends)]
         return rows.select(["block", "n", "part"]).append_column("totals", pa.array(found, pa.binary()))
 
     def scored(block: pa.Table, counted: pa.Table) -> pa.Table:
         words = block_words(block)
         parts = sorted(zip(counted["n"].to_pylist(), counted["part"].to_pylist(), counted["totals"].to_pylist()))
         totals = [
-            (distinct(words, n)[0], np.frombuffer(b"".join(x for m, _, x in parts if m == n), np.int64)) for n in range(1, order + 1)
+            (distinct(words, n)[0], np.concatenate([unpacked(x, np.int64) for m, _, x in parts if m == n])) for n in range(1, order + 1)
         ]
         scores = [score_document(x, totals) if len(x) else (0.0, 0) for x in words]
         return pa.table({
