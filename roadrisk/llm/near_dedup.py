@@ -9,7 +9,8 @@ drawing arrivals once none can come first any more.
 Registers are banded into buckets.  Documents of a bucket are compared in
 full, by the exact Jaccard similarity of their runs: first each with one
 leader, then, where that leaves several classes in a bucket, across classes.
-A large group of near copies thus costs a few comparisons for each document.
+A group of near copies that the leader settles thus costs one comparison for
+each document; large buckets that stay divided are compared block by block.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ from roadrisk.operators.components import connected_components
 
 RUN_WORDS, SIMILARITY = 5, 0.8
 BANDS, BAND_REGISTERS = 24, 5
-SMALL, PARTNERS = 32, 4
+#: Buckets of more documents are compared in blocks of about ``BLOCK``, by ``COLUMNS`` runs at a time.
+SMALL, BLOCK, COLUMNS = 32, 512, 2048
 
 
 def word_runs(text: str | None, hashes: WordHashes) -> np.ndarray:
@@ -122,32 +124,83 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.select("a", "b", "a_runs", "b_runs").mapInArrow(_similar, "a long, b long")
 
 
-def pairs_across_classes(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of one bucket that may still link two classes.
-
-    In a bucket of up to ``SMALL`` documents, each document outside the main
-    class is paired with all of other classes.  In a larger one it is paired
-    with ``PARTNERS`` documents of the main class, others in every bucket.
-    Two such documents that are linked to each other, but to nobody in the main
-    class, share runs that the main class lacks, and so meet in buckets without it.
-    """
+def mixed_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Members of buckets that hold several classes: ``bucket, id, class, main, n_main, n``, where ``main`` is the largest class."""
     known = members.join(classes.withColumnRenamed("node", "id"), "id", "left").select(
         "bucket", "id", F.coalesce("component", "id").alias("class")
     )
     sizes = known.groupBy("bucket", "class").agg(F.count(F.lit(1)).alias("n"))
     main = sizes.groupBy("bucket").agg(
-        F.max_by("class", F.struct("n", "class")).alias("main"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("classes")
+        F.max_by("class", F.struct("n", "class")).alias("main"), F.max("n").alias("n_main"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("classes")
     )
-    mixed = fixed(known.join(fixed(main.filter("classes > 1").drop("classes")), "bucket"))
-    outside = mixed.filter("class != main").select("bucket", "n", F.col("id").alias("a"), F.col("class").alias("a_class"))
-    small = outside.filter(F.col("n") <= SMALL).join(mixed.select("bucket", "id", "class"), "bucket").filter("class != a_class")
-    chosen = [F.min_by("id", F.xxhash64("id", "bucket", F.lit(i))) for i in range(PARTNERS)]
-    partners = mixed.filter((F.col("n") > SMALL) & (F.col("class") == F.col("main"))).groupBy("bucket").agg(F.array(*chosen).alias("partners"))
-    large = outside.join(fixed(partners), "bucket").select("a", F.explode("partners").alias("id"))
-    both = small.select("a", "id").unionByName(large)
+    return fixed(known.join(fixed(main.filter("classes > 1").drop("classes")), "bucket"))
+
+
+def pairs_across_classes(mixed: DataFrame) -> DataFrame:
+    """All pairs ``a, b`` of different classes in the buckets of up to ``SMALL`` documents."""
+    few = mixed.filter(F.col("n") <= SMALL)
+    outside = few.filter("class != main").select("bucket", F.col("id").alias("a"), F.col("class").alias("a_class"))
+    both = outside.join(few.select("bucket", "id", "class"), "bucket").filter("class != a_class")
     return both.select(F.greatest("a", "id").alias("a"), F.least("a", "id").alias("b")).distinct()
 
 
+def shared_runs(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many runs each set of ``left`` shares with each of ``right``; both hold places in ``sets``."""
+    sizes = [len(x) for x in sets]
+    _, column, often = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row, repeated = np.repeat(np.arange(len(sets)), sizes), often[column] > 1
+    row, column = row[repeated], (np.cumsum(often > 1) - 1)[column[repeated]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    shared = np.zeros((len(left), len(right)), dtype=np.float32)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        here = slice(*np.searchsorted(column, [first, first + COLUMNS]))
+        has = np.zeros((len(sets), COLUMNS), dtype=np.float32)
+        has[row[here], column[here] - first] = 1
+        shared += has[left] @ has[right].T
+    return shared
+
+
+def block_links(block: pa.Table) -> pa.Table:
+    """Compare two blocks in full: ``a, b``, one link for each class that similar documents join to a smaller one."""
+    part, classes = block["part"].to_numpy(), block["class"].to_numpy()
+    sets = [np.frombuffer(x.as_py(), np.uint32) for x in block["runs"]]
+    left, right = np.flatnonzero(part == block["first"][0].as_py()), np.flatnonzero(part == block["second"][0].as_py())
+    sizes, shared = np.array([len(x) for x in sets]), shared_runs(sets, left, right)
+    similar = shared >= SIMILARITY * (sizes[left][:, None] + sizes[right][None, :] - shared)
+    x, y = np.nonzero(similar & (classes[left][:, None] != classes[right][None, :]))
+    names, place = np.unique(classes, return_inverse=True)
+    x, y = place[left[x]], place[right[y]]
+    root, before = np.arange(len(names)), None
+    while before is None or (root != before).any():
+        before = root.copy()
+        np.minimum.at(root, x, before[y])
+        np.minimum.at(root, y, before[x])
+    joined = root != np.arange(len(names))
+    return pa.table({"a": names[joined], "b": names[root[joined]]})
+
+
+def links_across_blocks(mixed: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links ``a, b`` between the classes of each bucket of more than ``SMALL`` documents.
+
+    The main class and the other documents are dealt into blocks.  Every block
+    of other documents meets all blocks, itself included, so that all pairs of
+    different classes are compared, by many tasks, and only links leave a task.
+    """
+    own = F.col("class") == F.col("main")
+    blocks = lambda n: F.ceil(n / BLOCK)
+    place = lambda n: F.pmod(F.xxhash64("id"), n)
+    members = (
+        mixed.filter(F.col("n") > SMALL)
+        .withColumn("others", blocks(F.col("n") - F.col("n_main")))
+        .withColumn("part", F.when(own, F.col("others") + place(blocks(F.col("n_main")))).otherwise(place(F.col("others"))))
+        .withColumn("last", F.when(own, F.col("others")).otherwise(F.col("others") + blocks(F.col("n_main"))) - 1)
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("last"))))
+        .select("id", "class", "bucket", "part", F.least("part", "other").alias("first"), F.greatest("part", "other").alias("second"))
+    )
+    return members.join(sets, "id").groupBy("bucket", "first", "second").applyInArrow(block_links, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The class of every document: ``doc_id, class_id, kept``.
 
@@ -170,8 +223,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     with_leader = members.filter("id != leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
     links = fixed(similar_pairs(with_leader, sets))
     classes = fixed(connected_components(links))
-    untested = pairs_across_classes(members.select("bucket", "id"), classes).join(with_leader, ["a", "b"], "left_anti")
-    more = fixed(similar_pairs(untested, sets))
+    mixed = mixed_buckets(members.select("bucket", "id"), classes)
+    untested = pairs_across_classes(mixed).join(with_leader, ["a", "b"], "left_anti")
+    more = fixed(similar_pairs(untested, sets).unionByName(links_across_blocks(mixed, sets)))
     if not more.isEmpty():
         classes = fixed(connected_components(links.unionByName(more)))
 

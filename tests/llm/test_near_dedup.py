@@ -38,6 +38,20 @@ def test_classes_match_all_pairs(spark):
     assert kept.columns == df.columns and kept.count() == len(set(_classes(rows).values()))
 
 
+def test_pairs_among_many_texts_of_one_template(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK", 20)
+    pick = random.Random(3)
+    words = lambda n: [str(pick.randrange(10**6)) for _ in range(n)]
+    template, rows = words(434), []
+    for i in range(0, 300, 2):  # texts have a similarity of 0.75, and each one of 0.85 to its partner
+        own = words(70)
+        changed = own[:29] + words(41)
+        rows += [(i, " ".join(template + own)), (i + 1, " ".join(template + changed))]
+    df = spark.createDataFrame([(i, t, "i", "b") for i, t in rows], SCHEMA)
+    found = {r["doc_id"]: r["class_id"] for r in near_dedup.near_duplicates(df).collect()}
+    assert found == _classes(rows)
+
+
 def test_registers_agree_with_probability_similarity():
     runs = near_dedup.mix(np.arange(1, 1501, dtype=np.uint64))
     a, b = runs[:1000], runs[250:1250]
