@@ -29,6 +29,9 @@ from roadrisk.operators.components import connected_components
 
 RUN_WORDS, SIMILARITY = 5, 0.8
 BANDS, BAND_REGISTERS = 24, 5
+#: What a run gains in weight at most by being repeated.  Documents are linked by their sets of runs, so repeats
+#: may only move the registers a little: of pairs at the least similarity, fewer than 1 in 3,000 share no band.
+REPEAT_BONUS = 0.05
 #: Buckets of more documents are compared in blocks of about ``BLOCK``, by ``COLUMNS`` runs at a time.
 SMALL, BLOCK, COLUMNS = 32, 512, 2048
 
@@ -85,7 +88,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if len(runs):
                 unique, counts = np.unique(runs, return_counts=True)
                 contents.append(xxhash.xxh3_128_digest(runs.tobytes()))
-                bands.append(band_hashes(first_arrivals(unique, 1 + np.log(counts), BANDS * BAND_REGISTERS)))
+                bands.append(band_hashes(first_arrivals(unique, 1 + REPEAT_BONUS * (1 - 1 / counts), BANDS * BAND_REGISTERS)))
             else:
                 contents.append(None)
                 bands.append(np.zeros(0, dtype=np.int64))

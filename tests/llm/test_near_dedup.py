@@ -52,6 +52,17 @@ def test_pairs_among_many_texts_of_one_template(spark, monkeypatch):
     assert found == _classes(rows)
 
 
+def test_pairs_that_differ_in_repeated_lines(spark):
+    pick = random.Random(4)
+    words = lambda n: [str(pick.randrange(10**6)) for _ in range(n)]
+    rows = []
+    for i in range(0, 300, 2):
+        text = words(109)
+        rows += [(i, " ".join(text)), (i + 1, " ".join(text[:14] * 50 + text[14:100] + words(9)))]
+    df = spark.createDataFrame([(i, t, "i", "b") for i, t in rows], SCHEMA)
+    assert {r["doc_id"]: r["class_id"] for r in near_dedup.near_duplicates(df).collect()} == _classes(rows) == {i: i - i % 2 for i, _ in rows}
+
+
 def test_registers_agree_with_probability_similarity():
     runs = near_dedup.mix(np.arange(1, 1501, dtype=np.uint64))
     a, b = runs[:1000], runs[250:1250]
