@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from roadrisk.llm.hashes import WordHashes, mix
 from roadrisk.llm.shared import fixed
 
-ORDER, BACKOFF = 2, 0.4
+ORDER, BACKOFF = 3, 0.4
 #: Rarer n-grams count as unseen; each is seen at least where it is scored.
 LEAST_COUNT = 2
 #: Bytes of text in a block, and for which there is one partition of the count table.

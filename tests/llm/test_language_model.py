@@ -34,5 +34,11 @@ def test_scores_match_plain_counts(spark, order, monkeypatch):
         assert found[i]["mean_log_score"] == (pytest.approx(expected / len(w)) if w else None)
 
 
+def test_two_words_of_context_count(spark):
+    rows = [(1, "a b c"), (2, "a b c"), (3, "d b e"), (4, "d b e")]  # only the word before "b" tells what follows
+    found = language_model.corpus_scores(spark.createDataFrame([(i, t, "b", "p") for i, t in rows], SCHEMA)).collect()
+    assert [r["log_score"] for r in found] == pytest.approx([math.log(2 / 12)] * 4)
+
+
 def test_empty_table(spark):
     assert language_model.corpus_scores(spark.createDataFrame([], SCHEMA)).count() == 0
