@@ -36,8 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Piece numbers of every document, checked by decoding them."""
-    return pieces.encoded_documents(docs)
+    """Piece numbers of every document, checked by decoding them; repeated documents differ in their pieces."""
+    return pieces.encoded_documents(pieces.numbered_copies(docs, "copy"), copy_col="copy")
 
 
 STAGES = [
