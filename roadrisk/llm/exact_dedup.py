@@ -12,7 +12,7 @@ several runs.  Runs are merged afterwards from one small row each.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadrisk.llm.shared import WHITE_SPACE, fixed
@@ -20,6 +20,11 @@ from roadrisk.llm.shared import WHITE_SPACE, fixed
 HEAD_CHARS = 24
 
 
+def text_hash(text: Column) -> Column:
+    """SHA-256 of the normalised text."""
+    return F.sha2(F.regexp_replace(F.coalesce(text, F.lit("")), WHITE_SPACE, ""), 256)
+
+
 def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Say for every document which row of its group of equal texts stays.
 
@@ -76,9 +81,15 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text another row keeps; columns are unchanged."""
-    dropped = mark_copies(docs, id_col, text_col).filter(~F.col("kept")).select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs[id_col].eqNullSafe(dropped["_dropped"]), "left_anti")
+    """``docs`` without the rows whose text another row keeps; columns are unchanged.
+
+    Rows are matched by identifier and text, as identifiers may be missing or repeat.
+    """
+    dropped = mark_copies(docs, id_col, text_col).filter(~F.col("kept")).select(
+        F.col("doc_id").alias("_dropped"), F.col("text_sha256").alias("_sha256")
+    )
+    same_row = docs[id_col].eqNullSafe(dropped["_dropped"]) & (text_hash(docs[text_col]) == dropped["_sha256"])
+    return docs.join(dropped, same_row, "left_anti")
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

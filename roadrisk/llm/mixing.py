@@ -142,12 +142,12 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """``docs`` in the proportions of the mix, as whole documents.
 
     A document stays once for each time that the mix takes at least half of
-    it; columns are unchanged.
+    it; documents without identifier stay once.  Columns are unchanged.
     """
     taken = words_taken(docs, id_col, text_col, source_col)
     copies = taken.select(F.col("doc_id").alias("_id"), F.round(F.try_divide("taken", "size")).cast("int").alias("_copies")).filter("_copies > 0")
     repeated = docs.join(copies, docs[id_col] == copies["_id"]).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return repeated.select(*[docs[c] for c in docs.columns])
+    return repeated.select(*[docs[c] for c in docs.columns]).unionByName(docs.filter(docs[id_col].isNull()))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

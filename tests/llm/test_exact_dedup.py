@@ -23,5 +23,12 @@ def test_groups_match_a_plain_reckoning(spark):
     assert {r["doc_id"] for r in kept.collect()} == {row[0] for row in expected if row[3]}
 
 
+def test_missing_and_repeated_identifiers_keep_their_other_texts(spark):
+    rows = [(1, "same"), (None, "same"), (None, "only here"), (None, None), (2, "same"), (2, "also only here")]
+    df = spark.createDataFrame([(i, t, "h", "s") for i, t in rows], SCHEMA)
+    kept = {(r["doc_id"], r["text"]) for r in exact_dedup.drop_copies(df).collect()}
+    assert kept == {(1, "same"), (None, "only here"), (None, None), (2, "also only here")}
+
+
 def test_empty_table(spark):
     assert exact_dedup.mark_copies(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -58,6 +58,11 @@ def test_mixed_documents_keep_their_columns_and_odd_inputs(spark):
     assert mixing.words_taken(df.withColumn("text", F.lit(None).cast("string"))).agg(F.sum("taken")).first()[0] == 0
 
 
+def test_documents_without_identifier_stay_in_the_mix(spark):
+    df = spark.createDataFrame([(i, "a b c", "s", "t", "b") for i in range(20)] + [(None, "x", "s", "t", "b"), (None, "y", "s", "t", "b")], SCHEMA)
+    assert sorted(r["text"] for r in mixing.mixed_documents(df).filter("doc_id is null").collect()) == ["x", "y"]
+
+
 def test_word_count(spark):
     texts = [None, "", " ", "a", " a\x0bb\x0c ", "a b c"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
