@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Bytes of text in a block and for each part of the count table, at least and at most; both grow with the corpus.
-BLOCK_BYTES, PART_BYTES = (8 << 20, 128 << 20), (16 << 20, 256 << 20)
+BLOCK_BYTES, PART_BYTES = (4 << 20, 128 << 20), (16 << 20, 256 << 20)
 #: Size of a corpus up to which blocks and parts have the least size.
 SMALL_CORPUS = 4 << 30
 
@@ -29,8 +29,8 @@ TOTALS = "block long, level int, part int, totals binary"
 def in_blocks(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, int]:
     """``doc_id, text, block`` for every document, and the number of parts of the count table.
 
-    Identifier and text together select the block, so rows without identifier
-    are dealt out as well.
+    Identifier and text together select the block, so rows that share an
+    identifier, or have none, are dealt out as well.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -34,6 +34,13 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def unmix(x: np.ndarray) -> np.ndarray:
+    """The numbers that ``mix`` scattered."""
+    x = (x ^ (x >> np.uint64(31)) ^ (x >> np.uint64(62))) * np.uint64(pow(0x94D049BB133111EB, -1, 2**64))
+    x = (x ^ (x >> np.uint64(27)) ^ (x >> np.uint64(54))) * np.uint64(pow(0xBF58476D1CE4E5B9, -1, 2**64))
+    return x ^ (x >> np.uint64(30)) ^ (x >> np.uint64(60))
+
+
 #: A scattered number for each byte, and whether it belongs to a word.
 BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64))
 IN_WORD = np.array([b != 0x20 and not 0x09 <= b <= 0x0D for b in range(256)])
@@ -54,6 +61,7 @@ def stretch_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> n
 
 def word_hashes(text: bytes) -> np.ndarray:
     """Hashes of all words of a text in UTF-8, which ASCII white space separates."""
-    data = np.frombuffer(text, np.uint8)
-    edges = np.flatnonzero(np.diff(IN_WORD[data], prepend=False, append=False))
+    data = np.frombuffer(b" " + text + b" ", np.uint8)
+    inside = IN_WORD[data]
+    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     return stretch_hashes(BYTE_CODES[data], edges[::2], edges[1::2])

@@ -48,3 +48,15 @@ def stream_positions(rows: DataFrame, groups: list[str], cell: str, order: list[
         .withColumn("row_no", F.col("_first") + F.row_number().over(inside) - 1)
         .drop("_start", "_first")
     )
+
+
+def first_rows(rows: DataFrame, groups: list[str], order: list[Column], limit: int, rank: str) -> DataFrame:
+    """The first ``limit`` rows of each group, numbered from 1 in ``rank``.
+
+    Each group is first cut down in several shares, so no task sorts all of it.
+    """
+    shares = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    place = lambda *keys: F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    shared = rows.withColumn("_share", F.pmod(F.xxhash64(*rows.columns), F.lit(shares)))
+    few = shared.withColumn(rank, place(*groups, "_share")).where(F.col(rank) <= limit).drop("_share")
+    return few.withColumn(rank, place(*groups)).where(F.col(rank) <= limit)
