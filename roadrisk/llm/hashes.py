@@ -5,28 +5,12 @@ from __future__ import annotations
 from functools import cache
 
 import numpy as np
-import xxhash
 
-CACHED_WORDS = 500_000
 #: Base of the polynomial that hashes a stretch, and its inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15 - 2
 INVERSE = pow(BASE, -1, 2**64)
 
 
-class WordHashes(dict):
-    """Hashes of words, worked out once for each word."""
-
-    def __missing__(self, word: str) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = found = xxhash.xxh3_64_intdigest(word)
-        return found
-
-    def of_text(self, text: str | None) -> np.ndarray:
-        """The hashes of all words of a text, which white space separates."""
-        return np.array([*map(self.__getitem__, (text or "").split())], dtype=np.uint64)
-
-
 def mix(x: np.ndarray) -> np.ndarray:
     """Scatter 64-bit numbers evenly."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -1,13 +1,14 @@
 """How likely texts are under an n-gram model of the whole corpus, with stupid backoff.
 
-Documents are dealt into blocks.  A block explodes its documents into n-grams
-and sends each distinct one, by its hash, to the count table's partition.  The
-partition adds up the counts of all blocks and joins the totals to the blocks'
-n-grams.  Back in its block, every position of a document gets the relative
-frequency of the longest n-gram that the corpus repeats, and these are summed.
-
-N-grams travel as sorted arrays of hashes, of which the steps are written, one
-row for each block and partition, so that a row's overhead serves thousands.
+The corpus has one count table for each order, partitioned by the hash of the
+n-gram.  Documents are exploded into n-grams, block by block, and joined with
+the table of that order; then every position of a document gets the relative
+frequency of the longest n-gram that the corpus repeats, and these are summed
+for each document.
+
+Orders follow one another: an n-gram can only repeat if both shorter ones
+inside it do, so all others are left out of the next table.  They would count
+as unseen anyway.
 """
 
 from __future__ import annotations
@@ -19,113 +20,88 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadrisk.llm.hashes import WordHashes, mix
+from roadrisk.llm.blocks import SENT, corpus_totals, in_blocks, joined, sent, totals_of
+from roadrisk.llm.hashes import stretch_hashes, word_hashes
 from roadrisk.llm.shared import fixed
 
 ORDER, BACKOFF = 3, 0.4
 #: Rarer n-grams count as unseen; each is seen at least where it is scored.
 LEAST_COUNT = 2
-#: Bytes of text in a block, and for which there is one partition of the count table.
-BLOCK_BYTES, PARTITION_BYTES = 4 << 20, 16 << 20
 
 
-def text_ngrams(words: np.ndarray, order: int) -> np.ndarray:
-    """Hashes of all n-grams of ``order`` words."""
-    found = words
-    for i in range(1, order):
-        found = mix(found[:-1] + np.uint64(0x9E3779B97F4A7C15)) + words[i:]
-    return mix(found)
+class BlockNgrams:
+    """The n-grams of a block's documents, by the place of their first word."""
 
+    def __init__(self, texts: pa.ChunkedArray):
+        words = [word_hashes((text.as_py() or "").encode()) for text in texts]
+        self.sizes = np.array([len(x) for x in words], np.int64)
+        self.words = joined(words)
+        self.document = np.repeat(np.arange(len(words)), self.sizes)
+        #: Words of the document before each word.
+        self.before = np.arange(len(self.words)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
+        self.after = np.repeat(self.sizes, self.sizes) - self.before - 1
 
-def packed(numbers: np.ndarray) -> bytes:
-    """64-bit numbers with equal places of all of them together, so that Spark's compression removes leading zeros."""
-    return np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def unpacked(data: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
-
-
-def partition_edges(ngrams: np.ndarray, partitions: int) -> np.ndarray:
-    """Where the hashes of each partition begin in a sorted array; a partition is a range of hashes."""
-    first = (np.arange(1, partitions, dtype=np.float64) * (2.0**64 / partitions)).astype(np.uint64)
-    return np.concatenate([[0], np.searchsorted(ngrams, first), [len(ngrams)]])
-
-
-def score_document(words: np.ndarray, totals: list[tuple[np.ndarray, np.ndarray]]) -> tuple[float, int]:
-    """Summed logarithms of the scores, not yet divided by the corpus size, and how often that is to be done.
-
-    ``totals`` holds, for each order, sorted n-grams and their counts.
-    """
-    counts = []
-    for order, (ngrams, total) in enumerate(totals, 1):
-        found = total[np.searchsorted(ngrams, text_ngrams(words, order))] if len(words) >= order else np.zeros(0)
-        counts.append(np.concatenate([np.zeros(len(words) - len(found)), found]))
-    score, divisions = np.log(counts[0]), np.ones(len(words), dtype=bool)
-    for order in range(1, len(counts)):
-        seen = counts[order] >= LEAST_COUNT
-        context = np.concatenate([[1.0], counts[order - 1][:-1]])
-        longer = np.log(np.maximum(counts[order], 1)) - np.log(np.maximum(context, 1))
-        backed_off = score + math.log(BACKOFF) * (np.arange(len(words)) >= order)
-        score = np.where(seen, longer, backed_off)
-        divisions &= ~seen
-    return float(score.sum()), int(divisions.sum())
+    def counted(self, received: pa.Table | None, order: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+        """Counts of the n-grams shorter than ``order``, 0 for those left out, and places and hashes of those of ``order`` that may repeat."""
+        counts: list[np.ndarray] = []
+        for n in range(1, order + 1):
+            may = self.after >= n - 1
+            if counts:
+                may &= (counts[-1] >= LEAST_COUNT) & (np.append(counts[-1][1:], 0)[: len(may)] >= LEAST_COUNT)
+            places = np.flatnonzero(may)
+            hashes = stretch_hashes(self.words, places, places + n)
+            if n < order:
+                counts.append(np.zeros(len(self.words), np.int64))
+                counts[-1][places] = totals_of(hashes, received, n)
+        return counts, places, hashes
+
+    def scores(self, received: pa.Table, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each document the summed logarithms of the scores, not yet divided by the corpus size, and how often that is to be done."""
+        counts = self.counted(received, order + 1)[0]
+        score, divisions = np.log(counts[0]), np.ones(len(self.words), bool)
+        for n in range(2, order + 1):
+            last = np.flatnonzero(self.before >= n - 1)
+            count, context = counts[n - 1][last - n + 1], counts[n - 2][last - n + 1]
+            seen = count >= LEAST_COUNT
+            longer = np.log(np.maximum(count, 1)) - np.log(np.maximum(context, 1))
+            score[last] = np.where(seen, longer, score[last] + math.log(BACKOFF))
+            divisions[last] &= ~seen
+        sums = [np.bincount(self.document, weights=x, minlength=len(self.sizes)) for x in (score, divisions)]
+        return sums[0].astype(np.float64), sums[1].astype(np.int64)
+
+
+def order_table(blocks: DataFrame, counted: DataFrame | None, order: int, parts: int) -> DataFrame:
+    """The corpus-wide counts of each block's n-grams of one order; ``counted`` has those of the lower orders."""
+
+    def first(block: pa.Table) -> pa.Table:
+        return sent(block, order, BlockNgrams(block["text"]).counted(None, order)[2], parts)
+
+    def higher(block: pa.Table, received: pa.Table) -> pa.Table:
+        return sent(block, order, BlockNgrams(block["text"]).counted(received, order)[2], parts)
+
+    by_block = blocks.groupBy("block")
+    if counted is None:
+        return corpus_totals(by_block.applyInArrow(first, SENT))
+    return corpus_totals(by_block.cogroup(counted.groupBy("block")).applyInArrow(higher, SENT))
 
 
 def corpus_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", order: int = ORDER) -> DataFrame:
     """Score every document: ``doc_id, n_words, log_score, mean_log_score``.
 
-    Counts cover all documents, the scored one included.  Texts without words
+    ASCII white space separates words.  Counts cover all documents, the scored
+    one included, and rows that repeat count each time.  Texts without words
     and null texts have a ``log_score`` of 0 and no mean.
     """
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    partitions = math.ceil((size + 1) / PARTITION_BYTES)
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(math.ceil((size + 1) / BLOCK_BYTES))))
+    blocks, parts = in_blocks(docs, id_col, text_col)
+    counted = order_table(blocks, None, 1, parts)
+    for n in range(2, order + 1):
+        counted = counted.unionByName(order_table(blocks, counted, n, parts))
 
-    def block_words(block: pa.Table) -> list[np.ndarray]:
-        hashes = WordHashes()
-        return [hashes.of_text(text.as_py()) for text in block["text"]]
+    def scored(block: pa.Table, received: pa.Table) -> pa.Table:
+        ngrams = BlockNgrams(block["text"])
+        return pa.table([block["doc_id"], *map(pa.array, (ngrams.sizes, *ngrams.scores(received, order)))], ["doc_id", "n_words", "log_score", "divisions"])
 
-    def distinct(words: list[np.ndarray], n: int) -> tuple[np.ndarray, np.ndarray]:
-        return np.unique(np.concatenate([text_ngrams(x, n) for x in words if len(x) >= n] or [np.zeros(0, np.uint64)]), return_counts=True)
-
-    def exploded(block: pa.Table) -> pa.Table:
-        words, rows = block_words(block), []
-        for n in range(1, order + 1):
-            ngrams, counts = distinct(words, n)
-            edges = partition_edges(ngrams, partitions)
-            for part, (start, end) in enumerate(zip(edges[:-1], edges[1:])):
-                rows.append((block["block"][0].as_py(), n, part, packed(np.diff(ngrams[start:end], prepend=np.uint64(0))), packed(counts[start:end].astype(np.int64))))
-        return pa.table(dict(zip(["block", "n", "part", "ngrams", "counts"], map(list, zip(*rows)))), schema=sent)
-
-    def joined(rows: pa.Table) -> pa.Table:
-        ngrams = [np.cumsum(unpacked(x.as_py(), np.uint64), dtype=np.uint64) for x in rows["ngrams"]]
-        counts = np.concatenate([unpacked(x.as_py(), np.int64) for x in rows["counts"]])
-        _, place = np.unique(np.concatenate(ngrams), return_inverse=True)
-        totals = np.bincount(place, weights=counts)[place] if len(place) else counts
-        ends = np.cumsum([len(x) for x in ngrams])[:-1]
-        found = [packed(x.astype(np.int64)) for x in np.split(totals, ends)]
-        return rows.select(["block", "n", "part"]).append_column("totals", pa.array(found, pa.binary()))
-
-    def scored(block: pa.Table, counted: pa.Table) -> pa.Table:
-        words = block_words(block)
-        parts = sorted(zip(counted["n"].to_pylist(), counted["part"].to_pylist(), counted["totals"].to_pylist()))
-        totals = [
-            (distinct(words, n)[0], np.concatenate([unpacked(x, np.int64) for m, _, x in parts if m == n])) for n in range(1, order + 1)
-        ]
-        scores = [score_document(x, totals) if len(x) else (0.0, 0) for x in words]
-        return pa.table({
-            "doc_id": block["doc_id"],
-            "n_words": pa.array([len(x) for x in words], pa.int64()),
-            "log_score": pa.array([x for x, _ in scores], pa.float64()),
-            "divisions": pa.array([x for _, x in scores], pa.int64()),
-        })
-
-    sent = pa.schema([("block", pa.int64()), ("n", pa.int32()), ("part", pa.int32()), ("ngrams", pa.binary()), ("counts", pa.binary())])
-    ngrams = blocks.groupBy("block").applyInArrow(exploded, "block long, n int, part int, ngrams binary, counts binary")
-    counted = ngrams.groupBy("n", "part").applyInArrow(joined, "block long, n int, part int, totals binary")
-    id_type = texts.schema["doc_id"].dataType.simpleString()
+    id_type = blocks.schema["doc_id"].dataType.simpleString()
     scores = fixed(
         blocks.groupBy("block").cogroup(counted.groupBy("block"))
         .applyInArrow(scored, f"doc_id {id_type}, n_words long, log_score double, divisions long")

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadrisk.llm.hashes import WordHashes, mix
+from roadrisk.llm.hashes import mix, word_hashes
 from roadrisk.llm.shared import fixed
 from roadrisk.operators.components import connected_components
 
@@ -36,9 +36,9 @@ REPEAT_BONUS = 0.05
 SMALL, BLOCK, COLUMNS = 32, 512, 2048
 
 
-def word_runs(text: str | None, hashes: WordHashes) -> np.ndarray:
+def word_runs(text: str | None) -> np.ndarray:
     """Hashes of all runs of five words, repeats included; a shorter text is one run."""
-    words = hashes.of_text(text)
+    words = word_hashes((text or "").encode())
     if not len(words):
         return words
     length = min(RUN_WORDS, len(words))
@@ -80,11 +80,10 @@ def band_hashes(winner: np.ndarray) -> np.ndarray:
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes = WordHashes()
     for batch in batches:
         contents, bands = [], []
         for text in batch["text"]:
-            runs = word_runs(text.as_py(), hashes)
+            runs = word_runs(text.as_py())
             if len(runs):
                 unique, counts = np.unique(runs, return_counts=True)
                 contents.append(xxhash.xxh3_128_digest(runs.tobytes()))
@@ -100,9 +99,8 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _run_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes = WordHashes()
     for batch in batches:
-        sets = [np.unique(word_runs(text.as_py(), hashes).astype(np.uint32)).tobytes() for text in batch["text"]]
+        sets = [np.unique(word_runs(text.as_py()).astype(np.uint32)).tobytes() for text in batch["text"]]
         yield pa.RecordBatch.from_arrays([batch["id"], pa.array(sets, pa.binary())], ["id", "runs"])
 
 

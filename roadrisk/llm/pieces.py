@@ -36,7 +36,9 @@ BLANK = "▁"
 WORDS = re.compile(r" *[^ \n\t\r]+| +|[\n\t\r]")
 DROPOUT = 0.1
 #: Longer words seldom come again with the same draws and are always worked out.
-CACHED_WORDS, CACHED_CHARS = 400_000, 20
+CACHED_CHARS = 20
+#: A word takes about 250 bytes; every Python worker has a cache of its own.
+CACHED_WORDS = 200_000
 
 
 class Vocabulary:

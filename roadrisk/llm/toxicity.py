@@ -31,7 +31,8 @@ SURPRISE = 10
 #: Word beginnings of these lengths are features too, for inflected and compound words.
 BEGINNINGS = (4, 5, 6, 7, 8)
 WORDS = re.compile(r"\w+")
-CACHED_WORDS = 500_000
+#: A word takes about 250 bytes; every Python worker has a cache of its own.
+CACHED_WORDS = 100_000
 
 
 def features_of(word: str) -> list[str]:

@@ -4,7 +4,7 @@ from collections import Counter
 
 import numpy as np
 
-from roadrisk.llm import collocations, quotient_filter
+from roadrisk.llm import blocks, collocations, quotient_filter
 
 SCHEMA = "text string, lang string, block string, word string"  # extra columns whose names the operator uses itself
 
@@ -32,7 +32,9 @@ def plain_result(rows, longest, least, share, top):
     return sorted(result)
 
 
-def test_matches_counting_all_phrases(spark):
+def test_matches_counting_all_phrases(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", (9000, 9000))
+    monkeypatch.setattr(blocks, "PART_BYTES", (9000, 9000))
     draw = random.Random(4)
     words = ["new", "York", "CITY", "é", "ä b", "of", "the", "a", "hat's", "x-y"]
     text = lambda n: "".join(draw.choice(words) + draw.choice([" ", " ", " ", "\t ", ". ", "\n", "?"]) for _ in range(n))

@@ -4,15 +4,15 @@ from collections import Counter
 
 import pytest
 
-from roadrisk.llm import language_model
+from roadrisk.llm import blocks, language_model
 
 SCHEMA = "doc_id long, text string, block string, part string"
 
 
 @pytest.mark.parametrize("order", [1, 2, 3])
 def test_scores_match_plain_counts(spark, order, monkeypatch):
-    monkeypatch.setattr(language_model, "BLOCK_BYTES", 2000)
-    monkeypatch.setattr(language_model, "PARTITION_BYTES", 5000)
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", (2000, 2000))
+    monkeypatch.setattr(blocks, "PART_BYTES", (5000, 5000))
     pick = random.Random(order)
     rows = [(i, " ".join(pick.choice("a b c d e f the of".split()) for _ in range(pick.randrange(60)))) for i in range(200)]
     rows += [(500, None), (501, ""), (502, "once"), (503, "the " * 3000), (504, "the of the of")]

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from roadrisk.llm import passages
+from roadrisk.llm import blocks, passages
 
 SCHEMA = "doc_id long, text string, block string, level string"  # extra columns whose names the operator uses itself
 
@@ -21,7 +21,9 @@ def plain_result(texts, length):
 
 
 @pytest.mark.parametrize("length", [35, 12, 2])
-def test_matches_counting_all_windows(spark, length):
+def test_matches_counting_all_windows(spark, length, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", (60_000, 60_000))
+    monkeypatch.setattr(blocks, "PART_BYTES", (20_000, 20_000))
     draw = random.Random(length)
     fresh = lambda n: [f"w{draw.randrange(10**6)}" for _ in range(n)]
     shared = [fresh(n) for n in (length - 1, length, length + 1, 3 * length)]
