@@ -20,7 +20,7 @@ SHORT = ["footer", "footer", "footer footer", "div footer", "div copyright", "he
          "div newsletter subscribe", "div login", "div ad", "div ads", "div advert", "div advertisement", "div sponsor", "div banner", "div cookie", "div hidden"]
 PROSE = ["aside", "aside sidebar", "div sidebar", "div widget", "div ad", "div ads", "div advert", "div promo", "div sponsored", "div cookie notice", "div notice",
          "div consent", "div popup modal", "div disclaimer legal", "form", "section comments", "div comments", "section reader comments", "div comment list",
-         "div discussion", "div responses replies", "ol comments", "ul comment list", "footer"]
+         "div discussion", "div responses replies", "div disqus thread", "div thread", "section respond", "div reviews feedback", "ol comments", "ul comment list", "footer"]
 
 
 def _element(kind: str, mark: str, inside: str) -> str:
@@ -34,7 +34,7 @@ def labelled_page(pick: random.Random) -> str:
     prose = lambda: words(1, 6) if pick.random() < 0.25 else words(7, 120)
 
     def other(inside_main: bool) -> str:
-        kind = pick.choice(pick.choice([SHORT, PROSE] if inside_main else [LINKS, LINKS, SHORT, PROSE]))
+        kind = pick.choice(pick.choice([SHORT, PROSE, PROSE, LINKS] if inside_main else [LINKS, LINKS, SHORT, PROSE]))
         tag = kind.split()[0]
         if kind in LINKS:
             items = [f"<a href=x>{words(1, 6)}</a>" for _ in range(pick.randint(1, 8))]
@@ -42,22 +42,25 @@ def labelled_page(pick: random.Random) -> str:
             return _element(kind, "off", inside if tag == "ul" else f"<ul>{inside}</ul>" if pick.random() < 0.6 else " ".join(items))
         if kind in SHORT:
             return _element(kind, "off", f"<p>{words(1, 9)}</p>" if pick.random() < 0.5 else words(1, 9))
-        if "comment" in kind or "replies" in kind or "discussion" in kind:
+        if any(x in kind for x in ("comment", "replies", "discussion", "thread", "respond", "feedback")):
             title = pick.choice(["h2", "h3", "h4"])
             item = {"ol": "li", "ul": "li"}.get(tag, pick.choice(["div", "article", "p"]))
             inside = "".join(f'<{item} class="{pick.choice(["comment", "reply", ""])}">{prose()}</{item}>' for _ in range(pick.randint(1, 6)))
             return _element(kind, "off", (f"<{title}>{words(1, 3)}</{title}>" if item != "li" else "") + inside)
         return _element(kind, "off", f"<p>{prose()}</p>" * pick.randint(1, 3) if pick.random() < 0.6 else prose())
 
+    def linked(text: str, share: float) -> str:
+        return f"<a href=x>{text}</a>" if pick.random() < share else text
+
     def part() -> str:
         kind = pick.random()
         if kind < 0.72:
-            return f"<p>{prose()}</p>"
+            return f"<p>{linked(prose(), 0.1)}</p>"
         if kind < 0.80:
             return f"<h2>{words(1, 8)}</h2>"
         if kind < 0.88:
-            tag = pick.choice(["ul", "ol"])
-            return f"<{tag}>" + "".join(f"<li>{words(1, 20)}</li>" for _ in range(pick.randint(1, 6))) + f"</{tag}>"
+            tag, share = pick.choice(["ul", "ol"]), pick.choice([0, 0.2, 1])
+            return f"<{tag}>" + "".join(f"<li>{linked(words(1, 20), share)}</li>" for _ in range(pick.randint(1, 6))) + f"</{tag}>"
         if kind < 0.92:
             return f"<table><tr><td>{words(1, 4)}</td><td>{words(1, 4)}</td></tr></table>"
         tag = pick.choice(["blockquote", "pre", "figure", "section", "div"])

@@ -30,6 +30,12 @@ UNSEEN = set("script style noscript template title svg math select textarea butt
 #: Start tags that end an open element of the same group; any block ends an open paragraph.
 SIBLINGS = [{"li"}, {"dt", "dd"}, {"td", "th"}, {"tr"}, {"thead", "tbody", "tfoot"}]
 HOLDERS = set("ul ol dl table tr".split())
+ITEMS = set("li dt dd".split())
+UNSEEN_ENDS = re.compile(f"</({'|'.join(sorted(UNSEEN))})", re.IGNORECASE)
+#: What begins a tag or comment.
+MARKUP = re.compile(r"<[a-zA-Z/!?]")
+#: Names count by their first letters, so that "comments" and "commentlist" are one.
+NAME_LETTERS = 7
 
 
 @dataclass
@@ -46,22 +52,36 @@ class Element:
     def features(self) -> list[str]:
         size = "none" if not self.chars else "short" if self.chars < 60 else "long"
         links = "linked" if 2 * self.linked > self.chars else "plain"
-        return [f"text {size} {links}", *{f"name {x}" for x in self.names}]
+        names = sorted({f"name {x[:NAME_LETTERS]}" for x in self.names})
+        return names if self.tag in ITEMS else [f"text {size} {links}", *names]
 
 
 class PageTree(HTMLParser):
-    """Block elements of a page in order, and its runs of text with the element each belongs to."""
+    """Block elements of a page in order, and its runs of text with the element each belongs to.
+
+    An unseen element that is never closed ends with the next block.  A tag
+    that the page leaves unfinished at its end is dropped.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.elements = [Element("page", -1)]
-        self.open, self.links, self.unseen = [0], 0, []
+        self.open, self.links, self.unseen, self.unclosed = [0], 0, [], False
+        #: Depths in ``open`` at which each tag stands.
+        self.depths: dict[str, list[int]] = defaultdict(list)
+        self.ends = Counter(tag.lower() for tag in UNSEEN_ENDS.findall(html))
         self.texts: list[tuple[int, list[str]]] = []
-        self.feed(html)
+        whole = html.rfind(">") + 1
+        self.feed(html[:whole])
+        if not self.cdata_elem:
+            self.feed(MARKUP.split(html[whole:], maxsplit=1)[0])
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.unclosed and tag not in INLINE:
+            self.unseen, self.unclosed = [], False
         if tag in UNSEEN:
+            self.unclosed = not self.unseen and not self.ends[tag]
             self.unseen.append(tag)
         elif tag == "a":
             self.links += 1
@@ -75,35 +95,38 @@ class PageTree(HTMLParser):
                 names.append("hidden")
             main = "main" in given or self.elements[self.open[-1]].main and "off" not in given
             self.elements.append(Element(tag, self.open[-1], names, main))
+            self.depths[tag].append(len(self.open))
             self.open.append(len(self.elements) - 1)
             self.links = 0
             self.texts.append((self.open[-1], []))
 
     def _end_implied(self, tag: str) -> None:
         if self.elements[self.open[-1]].tag == "p":
-            self._leave(1)
-        group = next((x for x in SIBLINGS if tag in x), set())
-        for depth, number in enumerate(reversed(self.open), 1):
-            name = self.elements[number].tag
-            if name in group:
-                return self._leave(depth)
-            if name in HOLDERS and not (tag == "tr" and name == "tr"):
-                return None
+            self._leave(len(self.open) - 1)
+        deepest = lambda tags: max((self.depths[x][-1] for x in tags if self.depths[x]), default=0)
+        if group := next((x for x in SIBLINGS if tag in x), None):
+            depth = deepest(group)
+            if depth and depth >= deepest(HOLDERS - {tag}):
+                self._leave(depth)
 
     def _leave(self, depth: int) -> None:
-        del self.open[-depth:]
+        """Close the open elements from ``depth`` on."""
+        for number in self.open[depth:]:
+            self.depths[self.elements[number].tag].pop()
+        del self.open[depth:]
         self.links = 0
         self.texts.append((self.open[-1], []))
 
     def handle_endtag(self, tag: str) -> None:
+        self.ends[tag] -= 1
+        if self.unclosed and tag not in INLINE:
+            self.unseen, self.unclosed = [], False
         if tag in self.unseen:
             del self.unseen[self.unseen.index(tag) :]
         elif tag == "a":
             self.links = max(0, self.links - 1)
-        elif tag not in INLINE and tag not in EMPTY and not self.unseen:
-            for depth, number in enumerate(reversed(self.open[1:]), 1):
-                if self.elements[number].tag == tag:
-                    return self._leave(depth)
+        elif tag not in INLINE and tag not in EMPTY and not self.unseen and self.depths[tag]:
+            self._leave(self.depths[tag][-1])
 
     def handle_data(self, data: str) -> None:
         if not self.unseen:
@@ -111,6 +134,8 @@ class PageTree(HTMLParser):
                 self.texts.append((0, []))
             self.texts[-1][1].append(data)
             element, length = self.elements[self.texts[-1][0]], len(data.strip())
+            if element.tag in ITEMS:  # what a list looks like counts once, not for each of its items
+                element = self.elements[element.parent]
             element.chars += length
             element.linked += length * bool(self.links)
 
@@ -135,7 +160,9 @@ class MainTextModel:
         share = lambda feature, kind: (seen[feature, kind] + 0.1) / (kinds[int(kind)] + 0.2)
         totals = steps["any"].sum(axis=1, keepdims=True)
         self.first = np.log(kinds / kinds.sum()).tolist()
-        self.steps = {tag: np.log(counts / totals).ravel().tolist() for tag, counts in steps.items()}
+        # How many items a list has tells nothing about it, so their tag does not count as evidence.
+        over = lambda tag, counts: counts.sum(axis=1, keepdims=True) if tag in ITEMS else totals
+        self.steps = {tag: np.log(counts / over(tag, counts)).ravel().tolist() for tag, counts in steps.items()}
         self.looks = {feature: (math.log(share(feature, False)), math.log(share(feature, True))) for feature, _ in seen}
 
     def probabilities(self, elements: list[Element]) -> list[float]:

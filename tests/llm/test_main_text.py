@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from roadrisk.llm import main_text
@@ -11,6 +13,14 @@ CASES = [
     ("<article><p>x&nbsp;&lt;y&gt;</p><script>var t='</p>';</script><style>p{}</style></article>", "x <y>"),
     ("<body><div class='cookie notice'><p>We use cookies</p></div><article><p>story</p></article><div class=comments><p>nice one</p></div></body>", "story"),
     ("<body><main><h1>T</h1><p>aa bb</p><aside>side note bar</aside><p>cc</p><form><p>fill in</p></form></main></body>", "T aa bb cc"),
+    ("<article><p>text</p><p><a href=x>linked text</a></p></article>", "text linked text"),
+    ("<body><nav><ul><li><a href=x>Home</a></li></ul></nav><article><h1>Tools</h1><p>Some we like:</p><ul><li><a href=x>saw</a></li><li><a href=y>big hammer</a></li></ul><p>That is all of them.</p></article></body>", "Tools Some we like: saw big hammer That is all of them."),
+    ("<article><p>first part</p><button>Share<p>second part</p><p>third</p></article>", "first part second part third"),
+    ("<article><p>first part</p><button><div>Share</div></button><p>second part</p></article>", "first part second part"),
+    ("<body><article><p>the story itself</p></article><div id=disqus_thread><p>I think so too</p><p>me as well</p></div></body>", "the story itself"),
+    ("<body><article><p>the story itself</p></article><ol class=commentlist><li>I think so too</li><li>me as well</li></ol></body>", "the story itself"),
+    ("<article><ul><li>one<ul><li>two<li>three</ul><li>four</ul><table><tr><td>a<td>b<tr><td>c</table></article>", "one two three four a b c"),
+    ("<p>so 3 < 4 & more <a href=", "so 3 < 4 & more"),
     ("", ""),
     (None, ""),
     ("<article><p>" + "long words " * 20_000 + "</p></article>", ("long words " * 20_000).strip()),
@@ -24,6 +34,17 @@ def test_pages(spark):
     assert main_text.extract_main_text(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("piece", ["<div>", "<a ", "<li><div>", "<p><button>", "<table><tr>", "</div", "<b"])
+def test_time_grows_with_length_only(piece):
+    model = main_text.MainTextModel(labelled_pages(50))
+    seconds = []
+    for count in (10_000, 40_000):
+        start = time.process_time()
+        model.main_text("text" + piece * count)
+        seconds.append(time.process_time() - start)
+    assert seconds[1] < 10 * seconds[0] + 0.2
+
+
 def test_held_out_labelled_pages():
     model = main_text.MainTextModel(labelled_pages())
     right = total = 0
