@@ -8,13 +8,12 @@ become one-part multis and 3D coordinates lose z.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadrisk.functions.projection import project_lines, project_polygons
 
+SCENE_COLUMNS = ["scene_id", "file_name", "srid", "x0", "y0", "dx", "dy", "width", "height", "nodata"]
 _LINE_GEOM = "struct<type:string, coordinates:string>"
 
 
@@ -48,8 +47,9 @@ def load_vector_layer(spark: SparkSession, path: str, kind: str, fmt: str = "par
     """Load a feature layer into a table with a ``geom`` multi-geometry column.
 
     ``kind`` is "lines" or "polygons".  For ``fmt="geojson"`` each line of the
-    text files is one Feature; ``properties`` maps property names to Spark
-    types to keep as columns.  Vertices are moved from lon/lat to EPSG:5070
+    text files under ``path`` is one Feature; ``properties`` maps property
+    names to Spark types to keep as columns, and ``source_file`` names the file
+    that a feature came from.  Vertices are moved from lon/lat to EPSG:5070
     unless ``to_albers`` is False.
     """
     if kind not in ("lines", "polygons"):
@@ -68,9 +68,10 @@ def load_vector_layer(spark: SparkSession, path: str, kind: str, fmt: str = "par
         props = properties or {}
         prop_type = "struct<" + ",".join(f"`{k}`:{v}" for k, v in props.items()) + ">" if props else "struct<_x:string>"
         schema = f"struct<type:string, geometry:{_LINE_GEOM}, properties:{prop_type}>"
-        raw = spark.read.text(path).select(F.from_json("value", schema).alias("f"))
+        lines = spark.read.option("recursiveFileLookup", "true").text(path)
+        raw = lines.select(F.from_json("value", schema).alias("f"), F.col("_metadata.file_path").alias("source_file"))
         cols = [F.col(f"f.properties.`{k}`").alias(k) for k in props]
-        out = raw.select(*cols, F.col("f.geometry").alias("_g")).select(*props, _geojson_geometry("_g", kind).alias("geom"))
+        out = raw.select(*cols, "source_file", F.col("f.geometry").alias("_g")).select(*props, "source_file", _geojson_geometry("_g", kind).alias("geom"))
     else:
         raise ValueError(f"unknown format {fmt!r}")
     if to_albers:
@@ -78,15 +79,12 @@ def load_vector_layer(spark: SparkSession, path: str, kind: str, fmt: str = "par
     return out
 
 
-def load_raster_cells(spark: SparkSession, cell_paths: list[str], scene_paths: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Append many scene and cell tables (overlaps kept); NODATA cells become NULL.
+def load_scene_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Append all elevation scene files under ``path``: ``(scenes, cells)``, overlaps kept.
 
-    Returns (scenes, cells) where cells has scene_id, col, row, value.
+    A file holds one scene: rows with the scene's columns and a cell's ``col``,
+    ``row`` and ``value``, which are NULL if it has none.
     """
-    scenes = reduce(DataFrame.unionByName, [spark.read.parquet(p) for p in scene_paths])
-    cells = reduce(DataFrame.unionByName, [spark.read.parquet(p).select("scene_id", "col", "row", "value") for p in cell_paths])
-    cells = cells.join(scenes.select("scene_id", "nodata"), "scene_id").select(
-        "scene_id", "col", "row",
-        F.when(F.col("value").cast("double") != F.col("nodata"), F.col("value")).alias("value"),
-    )
-    return scenes, cells
+    rows = spark.read.option("recursiveFileLookup", "true").parquet(path)
+    scene = [F.first(name).alias(name) for name in SCENE_COLUMNS[1:]]
+    return rows.groupBy("scene_id").agg(*scene), rows.where(F.col("col").isNotNull()).select("scene_id", "col", "row", "value")

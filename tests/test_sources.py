@@ -3,13 +3,12 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from roadrisk.functions.projection import reproject_layer
 from roadrisk.operators.lines import segment_midpoints
 from roadrisk.operators.region import select_regions
 from roadrisk.sources import geojson
-from roadrisk.sources.vector import load_raster_cells, load_vector_layer
+from roadrisk.sources.vector import load_vector_layer
 
 
 def test_geojson_lines_and_polygons_load(spark, tmp_path):
@@ -51,13 +50,6 @@ def test_state_geojson_round_trip(spark, sf0001, tmp_path):
         assert g[0][0][5]["y"] == pytest.approx(o[0][0][5]["y"], abs=1e-9)
 
 
-def test_raster_loader_nulls_nodata(spark, sf0001):
-    scenes, cells = load_raster_cells(spark, [f"{sf0001}/dem_cells.parquet"], [f"{sf0001}/dem_scenes.parquet"])
-    raw = spark.read.parquet(f"{sf0001}/dem_cells.parquet")
-    assert cells.count() == raw.count()
-    assert cells.where(F.col("value").isNull()).count() == raw.where(F.col("value") == -999999).count()
-
-
 def test_segment_midpoints_fraction(spark):
     df = spark.createDataFrame([(0.0, 0.0, 10.0, 20.0)], "x1 double, y1 double, x2 double, y2 double")
     r = segment_midpoints(df, 0.25).first()
