@@ -26,7 +26,7 @@ SENT = "block long, level int, part int, hashes binary, counts binary"
 TOTALS = "block long, level int, part int, totals binary"
 
 
-def in_blocks(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, int]:
+def in_blocks(docs: DataFrame, id_col: str, text_col: str, scale: int = 1) -> tuple[DataFrame, int]:
     """``doc_id, text, block`` for every document, and the number of parts of the count table.
 
     Identifier and text together select the block, so rows that share an
@@ -36,7 +36,7 @@ def in_blocks(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, i
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     growth = math.sqrt(max(1, size / SMALL_CORPUS))
     block, part = (min(least * growth, most) for least, most in (BLOCK_BYTES, PART_BYTES))
-    return texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(math.ceil((size + 1) / block)))), math.ceil((size + 1) / part)
+    return texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(math.ceil((size + 1) / (scale * block))))), math.ceil((size + 1) / part)
 
 
 def packed(numbers: np.ndarray) -> bytes:

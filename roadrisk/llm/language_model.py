@@ -27,6 +27,9 @@ from roadrisk.llm.shared import fixed
 ORDER, BACKOFF = 3, 0.4
 #: Rarer n-grams count as unseen; each is seen at least where it is scored.
 LEAST_COUNT = 2
+#: N-grams are told apart by the first 56 bits of their hashes; a trillion of them then hold a few millions that share one.
+HASH_BITS = np.uint64(0xFFFFFFFFFFFFFF00)
+BLOCK_SCALE = 2
 
 
 class BlockNgrams:
@@ -49,7 +52,7 @@ class BlockNgrams:
             if counts:
                 may &= (counts[-1] >= LEAST_COUNT) & (np.append(counts[-1][1:], 0)[: len(may)] >= LEAST_COUNT)
             places = np.flatnonzero(may)
-            hashes = stretch_hashes(self.words, places, places + n)
+            hashes = stretch_hashes(self.words, places, places + n) & HASH_BITS
             if n < order:
                 counts.append(np.zeros(len(self.words), np.int64))
                 counts[-1][places] = totals_of(hashes, received, n)
@@ -92,7 +95,7 @@ def corpus_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     one included, and rows that repeat count each time.  Texts without words
     and null texts have a ``log_score`` of 0 and no mean.
     """
-    blocks, parts = in_blocks(docs, id_col, text_col)
+    blocks, parts = in_blocks(docs, id_col, text_col, BLOCK_SCALE)
     counted = order_table(blocks, None, 1, parts)
     for n in range(2, order + 1):
         counted = counted.unionByName(order_table(blocks, counted, n, parts))
