@@ -1,9 +1,10 @@
 """Runs on a delivery of source files instead of ready tables.
 
-A delivery is a folder with ``flowlines`` and ``waterbodies`` (line-delimited
-GeoJSON, any number of files, one for each basin as a rule) and ``elevation``
-(one Parquet file for each scene).  Files of a layer are appended into one raw
-stage, whatever their order.  All later stages follow as in any other run.
+A delivery has a folder for each of ``flowlines`` and ``waterbodies``
+(line-delimited GeoJSON, any number of files, one for each basin as a rule) and
+``elevation`` (one Parquet file for each scene).  Files of a layer are appended
+into one raw stage, whatever their order.  All later stages follow as in any
+other run.
 """
 
 from __future__ import annotations
@@ -22,12 +23,11 @@ FEATURE_KINDS = {"flowlines": "lines", "waterbodies": "polygons"}
 
 
 class DeliveryRun(FloodRiskRun):
-    """A run whose water and elevation come from the files of ``delivery``; other layers lie in ``inputs``."""
+    """A run whose water and elevation come from the files of a delivery; other layers lie in ``inputs``."""
 
-    def __init__(self, spark: SparkSession, inputs: str, delivery: str, **params):
-        folders = {name: f"{delivery.rstrip('/')}/{name}" for name in FEATURE_KINDS}
-        elevation = f"{delivery.rstrip('/')}/elevation"
-        super().__init__(spark, inputs, layer_paths={**folders, "dem_scenes": elevation, "dem_cells": elevation}, **params)
+    def __init__(self, spark: SparkSession, inputs: str, flowlines: str, waterbodies: str, elevation: str, **params):
+        folders = {"flowlines": flowlines, "waterbodies": waterbodies, "dem_scenes": elevation, "dem_cells": elevation}
+        super().__init__(spark, inputs, layer_paths=folders, **params)
 
     def raw(self, name: str) -> DataFrame:
         if name in FEATURE_KINDS:

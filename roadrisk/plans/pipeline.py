@@ -70,6 +70,8 @@ class FloodRiskRun:
         self.nearest_cell = float(nearest_cell)
         #: Inputs that lie elsewhere than in the input folder, by layer.
         self.layer_paths = dict(layer_paths or {})
+        #: Segments that a refresh started from, if any; refreshed stages are versions of their own.
+        self.refreshed_from: str | None = None
         self._fp: dict[str, str] = {}
 
     # ------------------------------------------------------------ plumbing
@@ -244,7 +246,7 @@ class FloodRiskRun:
     def road_segments(self, make=None) -> DataFrame:
         roads = self.prep_roads()
         return self._stage(
-            "analysis", "road_segments", [self.fp("prep", "roads")], {"max_len": self.max_len},
+            "analysis", "road_segments", [self.fp("prep", "roads"), *filter(None, [self.refreshed_from])], {"max_len": self.max_len},
             make or (lambda: segment_roads(roads, self.max_len)),
         )
 
@@ -368,7 +370,7 @@ class FloodRiskRun:
 
     def published_files(self, name: str) -> str:
         """Folder with the GeoJSON files of a feature stage published in this run."""
-        return self.store.version("publish", f"{name}_geojson", self.fp("publish", f"{name}_geojson"))
+        return self.store.finished("publish", f"{name}_geojson", self.fp("publish", f"{name}_geojson"))
 
     def publish_hexagons(self, s: float | None = None) -> DataFrame:
         """Hexagon surface as lon/lat GeoJSON features (Parquet stage plus text files)."""

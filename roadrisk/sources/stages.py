@@ -1,12 +1,13 @@
 """Stage tables: finished versions, found by what they were made from.
 
-A stage ``<root>/<layer>/<name>`` holds one folder for each version, named for
-the fingerprint of its inputs, parameters and code.  A version is written to a
-folder of its own and gets its name by a rename once it is complete and valid.
-A run that stops at any moment therefore leaves finished versions untouched
-and nothing that could be taken for one, and going back to earlier inputs or
-parameters finds their version again.  Files are reached through the Hadoop
-FileSystem API, so the root may be any shared file-system URI.
+A stage ``<root>/<layer>/<name>`` has one manifest for each version, named for
+the fingerprint of its inputs, parameters and code.  The files of a version
+are written to a folder of their own first; its manifest, which lists them all
+with their sizes, is written last.  A version counts only if every listed file
+is there in full, so neither a stop at any moment nor an unfinished copy of
+the stages leaves anything that could be taken for one.  Nothing is renamed,
+and files are reached through the Hadoop FileSystem API, so the root may be a
+shared file system or an object store.
 """
 
 from __future__ import annotations
@@ -79,48 +80,63 @@ def open_version(spark: SparkSession, path: str) -> DataFrame:
     return _OPENED[key]
 
 
-class StageStore:
-    """Versioned stage tables under one root folder.
+def _files(spark: SparkSession, folder: str) -> dict[str, int]:
+    """Sizes of the files under a folder, by their path within it."""
+    fs, top = _fs(spark, folder)
+    found, sizes = fs.listFiles(top, True) if fs.exists(top) else None, {}
+    start = len(fs.makeQualified(top).toString()) + 1
+    while found is not None and found.hasNext():
+        status = found.next()
+        sizes[status.getPath().toString()[start:]] = status.getLen()
+    return sizes
 
-    Finished versions stay until ``drop_written`` removes those that this
-    store wrote itself; versions of other runs are never touched.
-    """
+
+class StageStore:
+    """Versioned stage tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._written: list[str] = []
 
-    def version(self, layer: str, name: str, fp: str) -> str:
-        return f"{self.root}/{layer}/{name}/v-{fp}"
+    def manifest(self, layer: str, name: str, fp: str) -> str:
+        return f"{self.root}/{layer}/{name}/v-{fp}.json"
 
     def finished(self, layer: str, name: str, fp: str) -> str | None:
-        """Path of the version with fingerprint ``fp`` if it is complete."""
-        path = self.version(layer, name, fp)
-        return path if path_exists(self.spark, f"{path}/_SUCCESS") else None
-
-    def commit(self, written: str, layer: str, name: str, fp: str) -> str:
-        """Give the complete folder ``written`` its name as a version; another run's equal version has precedence."""
-        path = self.version(layer, name, fp)
-        if self.finished(layer, name, fp) is None:
-            fs, source = _fs(self.spark, written)
-            if not fs.rename(source, self.spark._jvm.org.apache.hadoop.fs.Path(path)) and self.finished(layer, name, fp) is None:
-                raise OSError(f"could not publish {path}")
-            self._written.append(path)
-        return path
+        """Folder of the version with fingerprint ``fp`` if it is complete."""
+        fs, path = _fs(self.spark, self.manifest(layer, name, fp))
+        if not fs.exists(path):
+            return None
+        stream = fs.open(path)
+        try:
+            listed = json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        except ValueError:  # a stop cut the manifest short
+            return None
+        finally:
+            stream.close()
+        folder = f"{self.root}/{layer}/{name}/{listed['folder']}"
+        there = _files(self.spark, folder)
+        return folder if all(there.get(file) == size for file, size in listed["files"].items()) else None
 
     def write(self, df: DataFrame, layer: str, name: str, fp: str, partition_by: list[str] | None = None,
               validate=None, format: str = "parquet") -> str:
-        """Write ``df`` as the version with fingerprint ``fp``; returns its path.
+        """Write ``df`` as the version with fingerprint ``fp``; returns the folder of the version.
 
         ``validate`` (optional) is called with the written table before it
-        becomes a version; if it raises, there is none.
+        becomes a version; if it raises, there is none.  If another run has
+        finished the same version meanwhile, that one counts.
         """
-        written = f"{self.root}/{layer}/{name}/writing-{uuid.uuid4().hex}"
+        folder = f"data-{uuid.uuid4().hex}"
+        written = f"{self.root}/{layer}/{name}/{folder}"
         df.write.save(written, format=format, partitionBy=partition_by or [])
         if validate is not None:
             validate(self.spark.read.load(written, format=format))
-        return self.commit(written, layer, name, fp)
+        if found := self.finished(layer, name, fp):
+            return found
+        fs, path = _fs(self.spark, self.manifest(layer, name, fp))
+        stream = fs.create(path, True)
+        stream.write(bytearray(json.dumps({"folder": folder, "files": _files(self.spark, written)}).encode()))
+        stream.close()
+        return written
 
     def build(self, layer: str, name: str, fp: str, make, partition_by: list[str] | None = None,
               validate=None) -> DataFrame:
@@ -131,10 +147,3 @@ class StageStore:
         """
         path = self.finished(layer, name, fp) or self.write(make(), layer, name, fp, partition_by, validate)
         return open_version(self.spark, path)
-
-    def drop_written(self, keep: int = 0) -> None:
-        """Delete the versions that this store wrote, except the last ``keep``."""
-        for path in self._written[: len(self._written) - keep]:
-            fs, p = _fs(self.spark, path)
-            fs.delete(p, True)
-        self._written = self._written[len(self._written) - keep :]

@@ -31,7 +31,7 @@ def test_files_are_appended_and_reported(spark, tmp_path):
         cells = [(scene, f"{scene}.tif", 4269, -71.0, 43.0, 1 / 3600, -1 / 3600, 9, 9, -1.0, c, r, -1.0 if scene == 2 else 7.0) for c in range(9) for r in range(9)]
         spark.createDataFrame(cells, SCENE).coalesce(1).write.parquet(str(tmp_path / f"elevation/{scene}"))
 
-    run = DeliveryRun(spark, str(tmp_path), str(tmp_path), stage_root=str(tmp_path / "stages"))
+    run = DeliveryRun(spark, str(tmp_path), *[str(tmp_path / x) for x in ("flowlines", "waterbodies", "elevation")], stage_root=str(tmp_path / "stages"))
     report = {(r["layer"], r["source"]): r for r in load_delivery(run).collect()}
     count = lambda *key: (report[key]["loaded"], report[key]["empty"])
     assert report.keys() == {("flowlines", "0101"), ("flowlines", "02"), ("waterbodies", "02"), ("elevation", "1"), ("elevation", "2")}

@@ -85,7 +85,7 @@ def test_inside_waterbody_with_island(spark):
 
 
 def _versions(folder):
-    return {p.name: p.stat().st_mtime_ns for p in folder.iterdir()}
+    return {p.name: p.stat().st_mtime_ns for p in folder.glob("v-*.json")}
 
 
 def test_flagship_runs_and_reuses_stages(spark, sf0001, tmp_path):
@@ -111,9 +111,36 @@ def test_failed_validation_leaves_no_version(spark, tmp_path):
         store.write(spark.range(5), "analysis", "t", "one", validate=reject)
     assert store.finished("analysis", "t", "one") is None
     assert store.build("analysis", "t", "one", lambda: spark.range(3)).count() == 3
-    store.write(spark.range(4), "analysis", "t", "two")
-    store.drop_written(keep=1)
-    assert store.finished("analysis", "t", "one") is None and store.finished("analysis", "t", "two")
+
+
+def test_a_copy_stopped_halfway_is_no_version(spark, tmp_path):
+    import shutil
+    from pathlib import Path
+
+    from roadrisk.sources.stages import StageStore
+
+    def copied(number: int, files: list) -> StageStore:
+        """A store with only the given files of the first one."""
+        root = tmp_path / f"copy{number}"
+        for file in files:
+            target = root / file.relative_to(tmp_path / "first")
+            target.parent.mkdir(parents=True, exist_ok=True)
+            shutil.copy(file, target)
+        return StageStore(spark, str(root))
+
+    first = StageStore(spark, str(tmp_path / "first"))
+    written = Path(first.write(spark.range(100).repartition(3), "analysis", "t", "one"))
+    files = sorted(x for x in (tmp_path / "first").rglob("*") if x.is_file() and not x.name.endswith(".crc"))
+    assert written / "_SUCCESS" in files and len(files) == 5
+    for number, missing in enumerate(files):
+        store = copied(number, [x for x in files if x != missing])
+        assert store.finished("analysis", "t", "one") is None
+        assert store.build("analysis", "t", "one", lambda: spark.range(7)).count() == 7
+    whole = copied(9, files)
+    manifest = Path(whole.manifest("analysis", "t", "one"))
+    assert spark.read.parquet(whole.finished("analysis", "t", "one")).count() == 100
+    manifest.write_text(manifest.read_text()[:40])
+    assert whole.finished("analysis", "t", "one") is None
 
 
 def test_rerun_after_a_stop(spark, sf0001, tmp_path):
@@ -123,11 +150,9 @@ def test_rerun_after_a_stop(spark, sf0001, tmp_path):
     run.publish_states()
     files = Path(run.published_files("state_features"))
     expected = spark.read.text(str(files)).count()
-    # What a stop leaves behind: half-written folders without a version's name.
-    for stage in (files, files.parent.parent / "state_features" / files.name):
-        (stage.parent / "writing-stopped").mkdir(exist_ok=True)
-        (stage.parent / "writing-stopped" / "part-00000.parquet").write_bytes(b"half")
-    files.rename(files.parent / "writing-other")
+    # What a stop leaves behind: files without a manifest.
+    next(files.parent.glob("v-*.json")).rename(files.parent / "lost.json")
+    (files / "part-half.txt").write_bytes(b"half")
     again = FloodRiskRun(spark, sf0001, stage_root=str(tmp_path))
     again.publish_states()
     assert spark.read.text(again.published_files("state_features")).count() == expected
