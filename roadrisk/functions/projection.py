@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -58,49 +59,51 @@ _S4 = 23 * E2**2 / 360 + 251 * E2**3 / 3780
 _S6 = 761 * E2**3 / 45360
 
 
-def _q_col(sin_phi: Column) -> Column:
+def _q_col(sin_phi, m=F):
     es = sin_phi * E
-    return (1 - E2) * (sin_phi / (1 - es * es) - F.log((1 - es) / (1 + es)) / (2 * E))
+    return (1 - E2) * (sin_phi / (1 - es * es) - m.log((1 - es) / (1 + es)) / (2 * E))
 
 
-def albers_xy(lon: Column, lat: Column) -> tuple[Column, Column]:
-    """Forward projection of lon/lat degrees to EPSG:5070 metres."""
-    rho = SEMI_MAJOR * F.sqrt(C - N * _q_col(F.sin(F.radians(lat)))) / N
-    theta = (F.radians(lon) - LAMBDA0) * N
-    return rho * F.sin(theta), RHO0 - rho * F.cos(theta)
+def albers_xy(lon, lat, m=F):
+    """Forward projection of lon/lat degrees to EPSG:5070 metres; with ``m=np``, of arrays."""
+    rho = SEMI_MAJOR * m.sqrt(C - N * _q_col(m.sin(m.radians(lat)), m)) / N
+    theta = (m.radians(lon) - LAMBDA0) * N
+    return rho * m.sin(theta), RHO0 - rho * m.cos(theta)
 
 
-def _inverse_q_lambda(x: Column, y: Column) -> tuple[Column, Column]:
+def _inverse_q_lambda(x, y, m=F):
     dy = RHO0 - y
     rho2 = x * x + dy * dy
     q = (C - rho2 * (N * N) / (SEMI_MAJOR * SEMI_MAJOR)) / N
-    lam = LAMBDA0 + F.atan2(x, dy) / N
+    lam = LAMBDA0 + m.atan2(x, dy) / N
     return q, lam
 
 
-def _series_phi(q: Column) -> Column:
-    beta = F.asin(F.least(F.greatest(q / Q_POLE, F.lit(-1.0)), F.lit(1.0)))
-    return beta + _S2 * F.sin(beta * 2) + _S4 * F.sin(beta * 4) + _S6 * F.sin(beta * 6)
+def _series_phi(q, m=F):
+    share = q / Q_POLE
+    beta = m.asin(np.clip(share, -1.0, 1.0) if m is np else F.least(F.greatest(share, F.lit(-1.0)), F.lit(1.0)))
+    return beta + _S2 * m.sin(beta * 2) + _S4 * m.sin(beta * 4) + _S6 * m.sin(beta * 6)
 
 
-def _newton_phi(phi: Column, q: Column) -> Column:
-    s = F.sin(phi)
+def _newton_phi(phi, q, m=F):
+    s = m.sin(phi)
     es = s * E
     one = 1 - es * es
-    return phi + one * one / (2 * F.cos(phi)) * (
-        q / (1 - E2) - s / one + F.log((1 - es) / (1 + es)) / (2 * E)
+    return phi + one * one / (2 * m.cos(phi)) * (
+        q / (1 - E2) - s / one + m.log((1 - es) / (1 + es)) / (2 * E)
     )
 
 
-def albers_lonlat(x: Column, y: Column) -> tuple[Column, Column]:
+def albers_lonlat(x, y, m=F):
     """Inverse projection of EPSG:5070 metres to lon/lat degrees.
 
     Written as one expression per output; use :func:`to_lonlat_columns` on a
-    DataFrame to let Spark share the intermediate values.
+    DataFrame to let Spark share the intermediate values.  With ``m=np`` it takes
+    and returns arrays.
     """
-    q, lam = _inverse_q_lambda(x, y)
-    phi = _newton_phi(_series_phi(q), q)
-    return F.degrees(lam), F.degrees(phi)
+    q, lam = _inverse_q_lambda(x, y, m)
+    phi = _newton_phi(_series_phi(q, m), q, m)
+    return m.degrees(lam), m.degrees(phi)
 
 
 def to_albers_columns(df, lon: str, lat: str, x_out: str = "x", y_out: str = "y"):

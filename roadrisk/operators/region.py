@@ -156,39 +156,42 @@ class Region:
         resolved = far.join(self.inner_parts, ["gx", "gy"]).select(*pid_cols, *self.PART_COLS)
         return exact.unionByName(resolved)
 
-    def mark_inside(self, points: DataFrame, pid_cols: list[str], out: str = "inside",
-                    boundary: bool = True) -> DataFrame:
-        """``points`` with a boolean ``out``: inside (or, with ``boundary``, on) the region.
-
-        Rows are never shuffled as a whole: points in cells without region
-        edges join a per-cell status table (one row per occupied grid cell,
-        small enough to broadcast), and only points in boundary cells take
-        the exact test and join back by their keys.
-        """
-        pts = self._cells(points)
-        # The near branch, the far branch and the far cells all read the same
-        # rows; write them once instead of scanning the input three times.
-        flagged = pts.join(self.boundary_cells.withColumn("_near", F.lit(True)), ["gx", "gy"], "left").checkpoint()
-        near = flagged.where(F.col("_near").isNotNull()).drop("_near")
-        far = flagged.where(F.col("_near").isNull()).drop("_near")
-        status = self.inner_parts.select("gx", "gy").distinct().withColumn("_hit", F.lit(True))
-        far = far.join(status, ["gx", "gy"], "left")
-        exact = points_in_polygons(near, pid_cols, self.edges, self.PART_COLS, self.band, self.box_cell, self.boxes)
-        if boundary:
-            exact = exact.unionByName(
-                near.join(self.edge_cells.drop("ring", "edge"), ["gx", "gy"])
-                .where(point_on_segment("px", "py", "x1", "y1", "x2", "y2"))
-                .select(*pid_cols, *self.PART_COLS)
-            )
-        hits = exact.select(*pid_cols).distinct().withColumn("_hit", F.lit(True))
-        near = near.join(hits, pid_cols, "left")
-        both = far.unionByName(near)
-        return both.withColumn(out, F.coalesce(F.col("_hit"), F.lit(False))).drop("_hit", "gx", "gy")
-
     def inside_keys(self, points: DataFrame, key_cols: list[str], pid_cols: list[str]) -> DataFrame:
         """Distinct ``key_cols`` of points inside some region part."""
         return self.containing_parts(points, pid_cols).select(*key_cols).distinct()
 
+    def row_spans(self, rows: DataFrame, res: float) -> DataFrame:
+        """The lattice cells inside the region as runs: trow, first and last tcol.
+
+        ``rows`` lists the lattice rows wanted (``trow``).  Centres on a border
+        count as inside; runs of different parts may overlap.
+        """
+        height = lambda y: -F.col(y) / res - 0.5
+        low, high = F.least(height("y1"), height("y2")), F.greatest(height("y1"), height("y2"))
+        crossed = (
+            self.edges.select(*self.PART_COLS, "x1", "y1", "x2", "y2", F.ceil(low).alias("a"), F.floor(high).alias("b")).where("a <= b")
+            .withColumn("trow", F.explode(F.sequence("a", "b"))).join(rows, "trow", "left_semi")
+            .withColumn("y", -F.col("trow") * res - res / 2)
+        )
+        x_at = F.col("x1") + (F.col("y") - F.col("y1")) * (F.col("x2") - F.col("x1")) / F.nullif(F.col("y2") - F.col("y1"), F.lit(0.0))
+        # Sorted crossings pair up to the stretches inside a part.  The half-open
+        # rule counts a vertex on the row once.
+        pairs = F.expr("transform(sequence(0, size(xs) - 2, 2), k -> struct(xs[k] as a, xs[k + 1] as b))")
+        filled = (
+            crossed.where((F.col("y1") > F.col("y")) != (F.col("y2") > F.col("y")))
+            .groupBy(*self.PART_COLS, "trow").agg(F.array_sort(F.collect_list(x_at)).alias("xs"))
+            .select("trow", F.explode(pairs).alias("s")).select("trow", "s.*")
+        )
+        # Vertices and level edges on the row belong to the border whatever the rule says.
+        touch = crossed.where("y1 = y or y2 = y").select(
+            "trow",
+            F.when(F.col("y1") != F.col("y"), F.col("x2")).when(F.col("y2") != F.col("y"), F.col("x1")).otherwise(F.least("x1", "x2")).alias("a"),
+            F.when(F.col("y1") != F.col("y"), F.col("x2")).when(F.col("y2") != F.col("y"), F.col("x1")).otherwise(F.greatest("x1", "x2")).alias("b"),
+        )
+        return filled.unionByName(touch).select(
+            "trow", F.ceil(F.col("a") / res - 0.5).alias("first"), F.floor(F.col("b") / res - 0.5).alias("last")
+        ).where("first <= last")
+
     # -------------------------------------------------------------- features
 
     def _edges_meeting(self, edges: DataFrame, key_cols: list[str]) -> DataFrame:

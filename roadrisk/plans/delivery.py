@@ -59,7 +59,7 @@ def load_delivery(run: DeliveryRun) -> DataFrame:
         found = basins.join(stage, basins["objectid"].eqNullSafe(stage["objectid"]))
         reports.append(_report(layer, found, F.col("vpuid"), F.lit(1), F.col("geom").isNull().cast("int"), sides))
 
-    empty = F.size(F.filter("cells", lambda cell: cell["value"].isNull()))
+    empty = F.size(F.filter("values", lambda value: value.isNull()))
     sides = [F.col("tcol_min") * RES + RES / 2, -F.col("trow_max") * RES - RES / 2, F.col("tcol_max") * RES + RES / 2, -F.col("trow_min") * RES - RES / 2]
     tiles = run.raw("dem_scenes").select("scene_id").join(run.raw_dem_tiles(), "scene_id", "left")
     reports.append(_report("elevation", tiles, F.col("scene_id").cast("string"), F.coalesce("n_cells", F.lit(0)), F.coalesce(empty, F.lit(0)), sides))

@@ -131,12 +131,8 @@ class FloodRiskRun:
 
     def raw_dem_tiles(self) -> DataFrame:
         """Warped elevation stored as 512 x 512 tiles, scenes kept apart."""
-
-        def make():
-            cells = raster.warp_to_lattice(self.raw("dem_cells"), self.raw("dem_scenes"))
-            return raster.tile_raster(cells)
-
-        return self._stage("raw", "dem_tiles", [self._input_fp("dem_cells", "dem_scenes")], {}, make)
+        return self._stage("raw", "dem_tiles", [self._input_fp("dem_cells", "dem_scenes")], {},
+                           lambda: raster.warp_tiles(self.raw("dem_cells"), self.raw("dem_scenes")))
 
     def warped_cells(self) -> DataFrame:
         return raster.raster_cells(self.raw_dem_tiles())

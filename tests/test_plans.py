@@ -32,8 +32,7 @@ def test_region_membership_plans(run001):
     _assert_clean(region.lines_meeting(roads, "osm_id", "geom"))
     wb = run001.raw_waterbodies().where(F.col("geom").isNotNull())
     _assert_clean(region.polygons_meeting(wb, "objectid", "geom"))
-    pts = run001.road_segments().select("segment_id", F.col("mid_x").alias("px"), F.col("mid_y").alias("py"))
-    _assert_clean(region.mark_inside(pts, ["segment_id"]))
+    _assert_clean(region.row_spans(run001.warped_cells().select("trow").distinct(), raster.RES))
 
 
 def test_nearest_and_terrain_plans(run001):
@@ -60,15 +59,9 @@ def test_dense_ids_spread_over_partitions(spark):
     assert max(sizes) < 5000 / 2
 
 
-def test_warp_membership_is_not_pushed_into_a_filter(spark, sf0001):
-    """Scene membership of a target cell depends on its inverse-projected
-    position.  A filter on it would be pushed below the projection with the
-    projection inlined; the warp applies it after the per-cell aggregate."""
+def test_warp_shuffles_source_cells_once(spark, sf0001):
+    """Cells go to their blocks as they are, and only finished tile parts are shuffled after that."""
     from roadrisk.sources.tables import read_layer
 
-    warped = raster.warp_to_lattice(read_layer(spark, sf0001, "dem_cells"), read_layer(spark, sf0001, "dem_scenes"))
-    lines = warped._jdf.queryExecution().optimizedPlan().toString().split("\n")
-    filters = [ln for ln in lines if ln.lstrip(" :+-").startswith("Filter")]
-    # ATAN2 appears only in the inverse projection.
-    assert any("ATAN2" in ln.upper() for ln in lines)
-    assert filters and not any("ATAN2" in ln.upper() for ln in filters)
+    warped = physical(raster.warp_tiles(read_layer(spark, sf0001, "dem_cells"), read_layer(spark, sf0001, "dem_scenes")))
+    assert warped.count("CoGroup") >= 1 and "CartesianProduct" not in warped and "BroadcastNestedLoopJoin" not in warped
