@@ -126,7 +126,8 @@ def words_taken(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """How much of each document the mix takes: ``doc_id, source, size, source_size, target, taken``.
 
     A document of a source that is repeated counts each time.  Null texts have
-    size 0; a null source is a source like any other.
+    size 0; a null source is a source like any other.  Rows that share an
+    identifier each show what is taken of all of them together.
     """
     sizes = document_sizes(docs, id_col, text_col, source_col)
     targets = fixed(source_targets(sizes))
@@ -142,10 +143,13 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """``docs`` in the proportions of the mix, as whole documents.
 
     A document stays once for each time that the mix takes at least half of
-    it; documents without identifier stay once.  Columns are unchanged.
+    it; documents without identifier stay once.  Rows that share an identifier
+    are repeated alike, by the part that is taken of all of them.  Columns are
+    unchanged.
     """
-    taken = words_taken(docs, id_col, text_col, source_col)
-    copies = taken.select(F.col("doc_id").alias("_id"), F.round(F.try_divide("taken", "size")).cast("int").alias("_copies")).filter("_copies > 0")
+    taken = words_taken(docs, id_col, text_col, source_col).groupBy(F.col("doc_id").alias("_id"))
+    part = F.try_divide(F.max("taken"), F.sum("size"))
+    copies = taken.agg(F.round(part).cast("int").alias("_copies")).filter("_copies > 0")
     repeated = docs.join(copies, docs[id_col] == copies["_id"]).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
     return repeated.select(*[docs[c] for c in docs.columns]).unionByName(docs.filter(docs[id_col].isNull()))
 

@@ -209,7 +209,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     similarity of 0.8 or more; a class is what links connect, named for its
     smallest identifier, whose document is kept.  A text of fewer than five
     words is one run.  Null texts and texts without words are alone in their
-    class, as are rows without identifier.
+    class, as are rows without identifier.  Rows that share an identifier are
+    taken for parts of one document and get its class.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = fixed(texts.mapInArrow(_signatures, "id long, content binary, bands array<long>"))
@@ -236,9 +237,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each class; columns are unchanged."""
-    dropped = near_duplicates(docs, id_col, text_col).filter(~F.col("kept")).select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs[id_col] == dropped["_dropped"], "left_anti")
+    """``docs`` with one document of each class; columns are unchanged.
+
+    Rows that share an identifier are documents of their own if their texts
+    differ; of those with equal texts too, one stays.  Rows without identifier
+    all stay.
+    """
+    columns = docs.columns
+    repeated = fixed(docs.groupBy(F.col(id_col).alias("_repeated")).count().filter("count > 1 and _repeated is not null").select("_repeated"))
+    keyed = docs.withColumn("_key", F.col(id_col).cast("long"))
+    if not repeated.isEmpty():
+        # numbers above all usual identifiers, so that these rows don't lead a class with others
+        own = F.xxhash64(id_col, text_col).bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+        same_id = F.col(id_col) == F.col("_repeated")
+        separate = keyed.join(repeated, same_id, "left_semi").withColumn("_key", own).dropDuplicates(["_key"])
+        keyed = fixed(keyed.join(repeated, same_id, "left_anti").unionByName(separate))
+    dropped = near_duplicates(keyed, "_key", text_col).filter(~F.col("kept")).select(F.col("doc_id").alias("_dropped"))
+    return keyed.join(dropped, F.col("_key") == F.col("_dropped"), "left_anti").select(*columns)
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:

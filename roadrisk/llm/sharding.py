@@ -81,9 +81,14 @@ def shard_documents(docs: DataFrame, shards: int, id_col: str = "doc_id", text_c
 
 
 def write_shards(docs: DataFrame, path: str, shards: int, id_col: str = "doc_id", text_col: str = "text") -> None:
-    """Write ``docs`` as one folder ``shard=N`` for each shard."""
-    placed = shard_documents(docs, shards, id_col, text_col).select(F.col("doc_id").alias("_id"), "shard").distinct()
-    docs.join(placed, docs[id_col].eqNullSafe(placed["_id"])).drop("_id").write.partitionBy("shard").parquet(path)
+    """Write ``docs`` as one folder ``shard=N`` for each shard.
+
+    Every row is written once.  Rows with equal identifier and text go to the
+    same shard.
+    """
+    placed = shard_documents(docs, shards, id_col, text_col).groupBy(F.col("doc_id").alias("_id"), F.col("text_crc32").alias("_crc32")).agg(F.min("shard").alias("shard"))
+    same_row = docs[id_col].eqNullSafe(placed["_id"]) & (F.crc32(F.coalesce(docs[text_col], F.lit(""))) == placed["_crc32"])
+    docs.join(placed, same_row).drop("_id", "_crc32").write.partitionBy("shard").parquet(path)
 
 
 def document_shards(spark: SparkSession, folder: str, shards: int = 24) -> DataFrame:

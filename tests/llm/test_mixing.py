@@ -67,3 +67,9 @@ def test_word_count(spark):
     texts = [None, "", " ", "a", " a\x0bb\x0c ", "a b c"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     assert [r[0] for r in df.select(word_count(F.col("t"))).collect()] == [0, 0, 0, 1, 2, 2]
+
+
+def test_repeated_rows_are_not_multiplied(spark):
+    rows = [(i // 2, "a b c", "s", "t", "b") for i in range(40)] + [(100, "a b c d", "s", "t", "b"), (100, "e", "s", "t", "b")]
+    df = spark.createDataFrame(rows, SCHEMA)
+    assert sorted(mixing.mixed_documents(df).collect()) == sorted(df.collect())

@@ -75,3 +75,15 @@ def test_registers_agree_with_probability_similarity():
 
 def test_empty_table(spark):
     assert near_dedup.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_repeated_rows_and_identifiers(spark):
+    """Texts with a shared identifier are told apart; exactly repeated rows leave one."""
+    text = lambda start: " ".join(str(n) for n in range(start, start + 60))
+    rows = [(1, text(0)), (5, text(0)), (5, text(1000)), (6, text(2000)), (6, text(2000)), (6, text(2000)), (7, text(2000)), (None, text(0)), (None, text(0))]
+    df = spark.createDataFrame([(i, t, "i", "b") for i, t in rows], SCHEMA)
+    kept = near_dedup.drop_near_duplicates(df)
+    assert kept.columns == df.columns
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect()) == sorted(
+        [(0, text(0)), (0, text(0)), (1, text(0)), (5, text(1000)), (7, text(2000))]
+    )

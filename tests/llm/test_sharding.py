@@ -36,3 +36,11 @@ def test_written_shards_hold_all_rows(spark, tmp_path):
     sharding.write_shards(df, str(tmp_path / "out"), 3)
     back = spark.read.parquet(str(tmp_path / "out"))
     assert back.count() == 50 and back.select("shard").distinct().count() == 3
+
+
+def test_written_shards_hold_repeated_rows_once_each(spark, tmp_path):
+    rows = [(i % 9, f"text {i % 40}", "s", "r") for i in range(90)] + [(None, None, "s", "r")] * 3 + [(None, "x", "s", "r")]
+    df = spark.createDataFrame(rows, SCHEMA)
+    sharding.write_shards(df, str(tmp_path / "out"), 5)
+    back = spark.read.parquet(str(tmp_path / "out")).select(*df.columns).collect()
+    assert sorted(map(str, back)) == sorted(map(str, df.collect()))
