@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadrisk.functions import hexagon as hx
+from roadrisk.operators import scoring
 
 DEFAULT_SIZE = 2000.0
 DEFAULT_DISTANCE = 2500.0
@@ -22,6 +23,7 @@ AVG_COLUMNS = {
     "avg_elevation": "elevation",
     "avg_slope": "slope",
 }
+RATED_COLUMNS = ("elevation", "slope", "score_flowline", "score_waterbody")
 
 
 def layer_extent(df: DataFrame, x: str = "mid_x", y: str = "mid_y") -> DataFrame:
@@ -115,6 +117,48 @@ def hex_averages(features: DataFrame) -> DataFrame:
     return features.groupBy("i", "j").agg(*aggs)
 
 
+#: Sums are exact, so taking segments away leaves what a new sum over the rest would give.
+SUMMAND, SUM = "decimal(26,12)", "decimal(36,12)"
+
+
+def hex_sums(features: DataFrame) -> DataFrame:
+    """Per hexagon: segment count, and the count and sum of each measure that the means are made of.
+
+    ``features`` is as for :func:`hex_averages`.  A score depends on the
+    terrain ranges of all segments, so its parts are summed instead: measures
+    named ``rated_*`` cover the segments with both elevation and slope.
+    """
+    rated = F.col("elevation").isNotNull() & F.col("slope").isNotNull()
+    measures = {name: F.col(name) for name in ("dist_flowline", "dist_waterbody", "elevation", "slope")}
+    measures |= {f"rated_{name}": F.when(rated, F.col(name)) for name in RATED_COLUMNS}
+    aggs = [F.count(F.lit(1)).alias("segments")]
+    for name, value in measures.items():
+        aggs.append(F.count(value).alias(f"n_{name}"))
+        aggs.append(F.coalesce(F.sum(value.cast(SUMMAND)), F.lit(0)).cast(SUM).alias(f"sum_{name}"))
+    return features.groupBy("i", "j").agg(*aggs)
+
+
+def update_hex_sums(sums: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
+    """``sums`` after some segments left and others came; hexagons without segments go."""
+    values = [name for name in sums.columns if name not in ("i", "j")]
+    less = hex_sums(removed).select("i", "j", *[(-F.col(name)).alias(name) for name in values])
+    rows = sums.unionByName(less).unionByName(hex_sums(added))
+    kinds = dict(sums.dtypes)
+    return rows.groupBy("i", "j").agg(*[F.sum(name).cast(kinds[name]).alias(name) for name in values]).where("segments > 0")
+
+
+def averages_from_sums(sums: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The table of :func:`hex_averages` from sums and the current terrain ranges.
+
+    The score is linear in its parts, so the mean score is the score of the mean parts.
+    """
+    mean = lambda name: F.col(f"sum_{name}").cast("double") / F.nullif(F.col(f"n_{name}"), F.lit(0))
+    parts = sums.select("i", "j", "segments", *[mean(f"rated_{name}").alias(name) for name in RATED_COLUMNS],
+                        *[mean(src).alias(f"mean_{src}") for src in AVG_COLUMNS.values() if src != "hydro_risk_score"])
+    scored = scoring.composite_score(scoring.terrain_scores(parts, ranges)).withColumnRenamed("hydro_risk_score", "mean_hydro_risk_score")
+    return scored.select("i", "j", "segments", *[(F.rint(f"mean_{src}") + 0.0).alias(out) for out, src in AVG_COLUMNS.items()])
+
+
 def fill_from_neighbors(hexes: DataFrame, neighbors: DataFrame, col: str = "avg_hydro_risk") -> DataFrame:
     """Give hexagons with NULL ``col`` the mean of their neighbours' values (one pass).
 

@@ -95,7 +95,7 @@ def nearest_edge_candidates(
         F.min(F.least("y1", "y2")).alias("bymin"),
         F.max(F.greatest("x1", "x2")).alias("bxmax"),
         F.max(F.greatest("y1", "y2")).alias("bymax"),
-    )
+    ).checkpoint(eager=True)
 
     # Per-level tables of occupied point cells and edge groups.
     pcells = [pc.select("kx", "ky").distinct()]
@@ -161,7 +161,7 @@ def nearest_edge_candidates(
     cx = x0 + (F.col("pkx") + 0.5) * size
     cy = y0 + (F.col("pky") + 0.5) * size
     cand = cand.withColumn("d", point_segment_dist(cx, cy, "x1", "y1", "x2", "y2"))
-    out = (
+    return (
         cand.withColumn("u", F.min("d").over(_per_cell()))
         .where(F.col("d") <= F.col("u") + slack)
         .select(
@@ -169,32 +169,26 @@ def nearest_edge_candidates(
             *id_cols, "x1", "y1", "x2", "y2",
         )
     )
-    return out.checkpoint(eager=True)
 
 
 def candidate_distances(
     points: DataFrame,
     pid: str,
-    edges: DataFrame,
-    id_col: str | None = None,
+    candidates: DataFrame,
+    id_col: str,
     finest: float = DEFAULT_FINEST,
-    fanout: int = DEFAULT_FANOUT,
-) -> DataFrame | None:
-    """Distances from each point to its cell's candidate edges: ``pid``, layer, (id), d.
+) -> DataFrame:
+    """Distances from each point to its cell's candidate edges: ``pid``, layer, id, d.
 
     The minimum per point and layer over these rows is the exact nearest
     distance; callers aggregate them in whatever grouping they need, so the
-    point-level rows are shuffled only once.  None when there are no edges.
+    point-level rows are shuffled only once.
     """
     pts = points.select(pid, "px", "py").withColumns(
         {"cx": F.floor(F.col("px") / finest), "cy": F.floor(F.col("py") / finest)}
     )
-    id_cols = [id_col] if id_col else []
-    cand = nearest_edge_candidates(pts, edges, id_cols, finest, fanout)
-    if cand is None:
-        return None
-    return pts.join(cand, ["cx", "cy"]).select(
-        pid, "layer", *id_cols, point_segment_dist("px", "py", "x1", "y1", "x2", "y2").alias("d")
+    return pts.join(candidates, ["cx", "cy"]).select(
+        pid, "layer", id_col, point_segment_dist("px", "py", "x1", "y1", "x2", "y2").alias("d")
     )
 
 
@@ -222,7 +216,7 @@ def nearest_by_layer(
                                    cells_are_distinct=point_cells is not None)
     if cand is None:
         return None
-    d = pts.join(cand, ["cx", "cy"]).withColumn("_d", point_segment_dist("px", "py", "x1", "y1", "x2", "y2"))
+    d = pts.join(cand.checkpoint(eager=True), ["cx", "cy"]).withColumn("_d", point_segment_dist("px", "py", "x1", "y1", "x2", "y2"))
     if id_col:
         per_feature = d.groupBy(pid, "layer", id_col).agg(F.min("_d").alias("_d"))
         return per_feature.groupBy(pid, "layer").agg(F.min(F.struct("_d", id_col)).alias("_b")).select(

@@ -19,7 +19,7 @@ from roadrisk.operators import hexgrid, osm, quality
 from roadrisk.plans import reports
 from roadrisk.operators.lines import segment_roads as cut_roads
 from roadrisk.operators.scoring import score_segments
-from roadrisk.plans.pipeline import HEX_COLUMNS, STUDY_AREA_CODES, FloodRiskRun
+from roadrisk.plans.pipeline import HEX_COLUMNS, STREAM, STUDY_AREA_CODES, FloodRiskRun
 from roadrisk.sources.tables import layer_path, read_layer
 from roadrisk.streaming import road_ingest
 
@@ -277,7 +277,8 @@ def height_above_stream(spark: SparkSession, folder: str) -> DataFrame:
     run = run_for(spark, folder)
     scored = run.scored_segments().select("segment_id", "osm_id", "elevation", "mid_x", "mid_y")
     streams = run.water_distances().select("segment_id", F.col("flowline_id").alias("objectid"), "dist_flowline")
-    return reports.height_above_stream(scored.join(streams, "segment_id", "left"), run.prep_flowlines(), run.prep_dem_tiles(), run.nearest_cell)
+    edges = run.water_candidates().where(F.col("layer") == STREAM)
+    return reports.height_above_stream(scored.join(streams, "segment_id", "left"), edges, run.prep_dem_tiles(), run.nearest_cell)
 
 
 def flood_cut_off_roads(spark: SparkSession, folder: str, limit: float = 50.0) -> DataFrame:

@@ -22,7 +22,7 @@ from roadrisk.functions.geometry import line_edges, polygon_edges
 from roadrisk.functions.projection import project_lines, project_polygons
 from roadrisk.operators import hexgrid, osm, quality, raster, region, scoring
 from roadrisk.operators.lines import MAX_SEGMENT_LENGTH, segment_roads
-from roadrisk.operators.nearest import candidate_distances
+from roadrisk.operators.nearest import candidate_distances, nearest_edge_candidates
 from roadrisk.session import checkpoint_dir
 from roadrisk.sources import geojson
 from roadrisk.sources.stages import StageStore, file_signature, fingerprint
@@ -236,8 +236,8 @@ class FloodRiskRun:
         fp = fingerprint("analysis", "road_segments", [self.fp("prep", "roads")], {"max_len": self.max_len})
         return self.store.finished("analysis", "road_segments", fp) is not None
 
-    # The first three steps take another way to make their table, for a refresh
-    # from an earlier run.
+    # Steps with a ``make`` argument take another way to make their table, for a
+    # refresh from an earlier run.
 
     def road_segments(self, make=None) -> DataFrame:
         roads = self.prep_roads()
@@ -253,9 +253,18 @@ class FloodRiskRun:
             "segment_id", "osm_id", "highway", "mid_x", "mid_y", "elevation", "slope"
         )
 
-    def measure_water(self, terrain: DataFrame) -> DataFrame:
+    def measure_water(self, terrain: DataFrame, candidates: DataFrame | None = None) -> DataFrame:
         """Distances from the given segments to the nearest water, with that water's ids."""
-        return water_distances(terrain, self.prep_flowlines(), self.prep_waterbodies(), self.nearest_cell)
+        return water_distances(terrain, self.prep_flowlines(), self.prep_waterbodies(), self.nearest_cell, candidates)
+
+    def water_candidates(self) -> DataFrame:
+        """The water edges that can be nearest to some segment's midpoint, by grid cell."""
+        terrain, flowlines, waterbodies = self.road_terrain(), self.prep_flowlines(), self.prep_waterbodies()
+        return self._stage(
+            "analysis", "water_candidates",
+            [self.fp("analysis", "road_terrain"), self.fp("prep", "flowlines"), self.fp("prep", "waterbodies")],
+            {"cell": self.nearest_cell}, lambda: water_candidates(terrain, flowlines, waterbodies, self.nearest_cell),
+        )
 
     def road_terrain(self, make=None) -> DataFrame:
         """Segments that fall on the raster with elevation and slope."""
@@ -278,7 +287,7 @@ class FloodRiskRun:
         return self._stage(
             "analysis", "road_water",
             [self.fp("analysis", "road_terrain"), self.fp("prep", "flowlines"), self.fp("prep", "waterbodies")],
-            {"cell": self.nearest_cell, "columns": "distances and ids"}, make or (lambda: self.measure_water(terrain)),
+            {"cell": self.nearest_cell, "columns": "distances and ids"}, make or (lambda: self.measure_water(terrain, self.water_candidates())),
         )
 
     def scored_segments(self) -> DataFrame:
@@ -313,12 +322,19 @@ class FloodRiskRun:
             {"s": s, "cell": self.region_cell}, make,
         )
 
-    def hex_averages(self, s: float | None = None) -> DataFrame:
+    def hex_sums(self, s: float | None = None, make=None) -> DataFrame:
+        """Counts and sums per hexagon, from which a refresh goes on."""
+        s = float(s or self.hex_size)
+        scored = self.scored_segments()
+        return self._stage("analysis", f"hex_sums_{int(s)}", [self.fp("analysis", "road_features")], {"s": s},
+                           make or (lambda: hexgrid.hex_sums(hexgrid.assign_hex(scored, s))))
+
+    def hex_averages(self, s: float | None = None, make=None) -> DataFrame:
         """Five rounded means per hexagon that holds segments."""
         s = float(s or self.hex_size)
         scored = self.scored_segments()
         return self._stage("analysis", f"hex_averages_{int(s)}", [self.fp("analysis", "road_features")], {"s": s},
-                           lambda: hexgrid.hex_averages(hexgrid.assign_hex(scored, s)))
+                           make or (lambda: hexgrid.hex_averages(hexgrid.assign_hex(scored, s))))
 
     def kept_hexagons(self, s: float | None = None) -> DataFrame:
         """Hexagons that meet the region with their averages, NULL where they hold no segments."""
@@ -446,10 +462,30 @@ def water_edges(flowlines: DataFrame, waterbodies: DataFrame) -> tuple[DataFrame
     return fl, wb
 
 
-def water_distances(points: DataFrame, flowlines: DataFrame, waterbodies: DataFrame, cell: float = 250.0) -> DataFrame:
+STREAM, WATERBODY = 0, 1
+
+
+def water_candidates(points: DataFrame, flowlines: DataFrame, waterbodies: DataFrame, cell: float = 250.0) -> DataFrame:
+    """Water edges that can be nearest to a point of a cell: cx, cy, layer, objectid, x1, y1, x2, y2; no rows without water."""
+    fl, wb = water_edges(flowlines, waterbodies)
+    edges = fl.select(F.lit(STREAM).alias("layer"), "objectid", "x1", "y1", "x2", "y2").unionByName(
+        wb.select(F.lit(WATERBODY).alias("layer"), "objectid", "x1", "y1", "x2", "y2")
+    )
+    cells = points.where(F.col("mid_x").isNotNull() & F.col("mid_y").isNotNull()).select(
+        F.floor(F.col("mid_x") / cell).alias("cx"), F.floor(F.col("mid_y") / cell).alias("cy")
+    )
+    found = nearest_edge_candidates(cells, edges, ["objectid"], finest=cell)
+    if found is None:
+        return edges.where("false").select(F.lit(0).cast("long").alias("cx"), F.lit(0).cast("long").alias("cy"), *edges.columns)
+    return found
+
+
+def water_distances(points: DataFrame, flowlines: DataFrame, waterbodies: DataFrame, cell: float = 250.0,
+                    candidates: DataFrame | None = None) -> DataFrame:
     """segment_id, dist_flowline, flowline_id, dist_waterbody, waterbody_id.
 
-    ``points`` has segment_id, mid_x, mid_y.  Flowline edges and waterbody
+    ``points`` has segment_id, mid_x, mid_y; ``candidates`` are those of
+    :func:`water_candidates`, if already known.  Flowline edges and waterbody
     ring edges are searched together as two layers of one nearest search.
     One aggregate over the candidate distances takes, per layer, the minimum
     of (distance, objectid), which is the exact distance together with the
@@ -460,12 +496,10 @@ def water_distances(points: DataFrame, flowlines: DataFrame, waterbodies: DataFr
     its water read them instead of searching again.
     """
     pts = points.select("segment_id", F.col("mid_x").alias("px"), F.col("mid_y").alias("py"))
-    fl, wb = water_edges(flowlines, waterbodies)
-    edges = fl.select(F.lit(0).alias("layer"), "objectid", "x1", "y1", "x2", "y2").unionByName(
-        wb.select(F.lit(1).alias("layer"), "objectid", "x1", "y1", "x2", "y2")
-    )
-    cand = candidate_distances(pts, "segment_id", edges, "objectid", finest=cell)
-    if cand is None:
+    _, wb = water_edges(flowlines, waterbodies)
+    if candidates is None:
+        candidates = water_candidates(points, flowlines, waterbodies, cell).checkpoint()
+    if candidates.isEmpty():
         # No edges in either layer, so no point can lie inside a waterbody.
         return points.select(
             "segment_id",
@@ -476,11 +510,12 @@ def water_distances(points: DataFrame, flowlines: DataFrame, waterbodies: DataFr
     def nearest(layer: int):
         return F.min(F.when(F.col("layer") == layer, F.struct("d", F.col("objectid").cast("bigint").alias("oid"))))
 
+    cand = candidate_distances(pts, "segment_id", candidates, "objectid", finest=cell)
     # One number for each feature first, a hash aggregate over the many
     # candidates.  Every point with coordinates meets candidates of each layer
     # that has edges, so this already holds each point.
     features = cand.groupBy("segment_id", "layer", "objectid").agg(F.min("d").alias("d"))
-    best = features.groupBy("segment_id").agg(nearest(0).alias("_fl"), nearest(1).alias("_wb"))
+    best = features.groupBy("segment_id").agg(nearest(STREAM).alias("_fl"), nearest(WATERBODY).alias("_wb"))
     inside = region.points_in_polygons(pts, ["segment_id"], wb, ["objectid", "part"], band=CONTAINMENT_CELL, box_cell=CONTAINMENT_CELL)
     inside_ids = inside.groupBy("segment_id").agg(F.min(F.col("objectid").cast("bigint")).alias("_in"))
     is_in = F.col("_in").isNotNull()

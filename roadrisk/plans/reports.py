@@ -22,7 +22,6 @@ from roadrisk.functions.geometry import (
 from roadrisk.operators import hexgrid, region
 from roadrisk.operators.components import connected_components
 from roadrisk.operators.lines import segment_length
-from roadrisk.operators.nearest import nearest_edge_candidates
 from roadrisk.operators.raster import sample_tiles
 
 
@@ -264,20 +263,16 @@ def high_risk_road_stretches(scored: DataFrame, segments: DataFrame, limit: floa
     ).select("first_segment_id", "last_segment_id", "osm_id", "highway", "segments", "length_m", "mean_risk", "max_risk")
 
 
-def height_above_stream(segments: DataFrame, flowlines: DataFrame, elevation: DataFrame, cell: float = 250.0) -> DataFrame:
+def height_above_stream(segments: DataFrame, candidates: DataFrame, elevation: DataFrame, cell: float = 250.0) -> DataFrame:
     """Height of segment midpoints above the closest point of their nearest stream.
 
     ``segments`` has segment_id, osm_id, elevation, mid_x, mid_y and its nearest
-    stream as objectid, dist_flowline.  Only edges that the nearest-stream
-    search leaves for the segment's cell are looked at.  Among equally close
+    stream as objectid, dist_flowline.  ``candidates`` are the stream edges that
+    the nearest-stream search left for each cell; no others are looked at.  Among equally close
     points the lowest elevation counts.
     """
     keys = segments.select("segment_id", "osm_id", "objectid", "elevation")
     points = segments.withColumns({"px": F.col("mid_x"), "py": F.col("mid_y"), "cx": F.floor(F.col("mid_x") / cell), "cy": F.floor(F.col("mid_y") / cell)})
-    edges = line_edges(flowlines.where(F.col("geom").isNotNull()), "geom", ["objectid"])
-    candidates = nearest_edge_candidates(points, edges, ["objectid"], finest=cell)
-    if candidates is None:
-        return keys.withColumns({"stream_elevation": F.lit(None).cast("double"), "height_m": F.lit(None).cast("double")})
     dx, dy = F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1")
     along = ((F.col("px") - F.col("x1")) * dx + (F.col("py") - F.col("y1")) * dy) / F.nullif(dx * dx + dy * dy, F.lit(0.0))
     share = F.least(F.greatest(F.coalesce(along, F.lit(0.0)), F.lit(0.0)), F.lit(1.0))

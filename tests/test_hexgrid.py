@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from roadrisk.functions import hexagon as hx
-from roadrisk.operators import hexgrid
+from roadrisk.operators import hexgrid, scoring
 
 
 def test_assign_worked_points(spark):
@@ -75,6 +75,24 @@ def test_averages_round_half_to_even(spark):
     assert out[(0, 0)]["segments"] == 2
 
 
+def test_updated_sums_give_the_averages_of_a_new_build(spark):
+    rng = np.random.default_rng(8)
+    schema = "segment_id long, i long, j long, elevation double, slope double, dist_flowline double, dist_waterbody double"
+    rows = [(k, int(rng.integers(0, 4)), 0 if k < 150 else 7, *(None if rng.random() < 0.1 else float(v) for v in rng.uniform(0, 900, 4)))
+            for k in range(300)]
+    rows += [(300, 9, 9, None, None, None, None), (301, 5, 5, 2000.0, 1.0, 3.0, 4.0)]
+    df = spark.createDataFrame(rows, schema)
+    # Row 301 holds the highest elevation and is alone in its hexagon; it goes, as do all segments of row 7 but a few.
+    before, after = df.where("segment_id < 200 or segment_id = 301"), df.where("segment_id between 100 and 300")
+    scored = scoring.score_segments(after)
+    sums = hexgrid.update_hex_sums(hexgrid.hex_sums(scoring.score_segments(before)), scoring.score_segments(before.where("segment_id < 100 or segment_id = 301")),
+                                   scored.where("segment_id >= 200"))
+    got = hexgrid.averages_from_sums(sums, scoring.terrain_ranges(after))
+    plain = lambda found: sorted(found.select("i", "j", "segments", *hexgrid.AVG_COLUMNS).collect(), key=lambda r: (r["i"], r["j"]))
+    assert plain(got) == plain(hexgrid.hex_averages(scored))
+    assert sorted(hexgrid.hex_sums(scored).collect()) == sorted(sums.select(*hexgrid.hex_sums(scored).columns).collect())
+
+
 def test_fill_from_neighbors(spark):
     hexes = spark.createDataFrame(
         [(0, 0, None), (0, 1, 10.0), (1, 0, 15.0), (5, 5, None)], "i long, j long, avg_hydro_risk double"
