@@ -94,10 +94,11 @@ def streaming_road_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Raw road table kept current by streaming the node and way rows.
 
     State and checkpoint lie in one folder for each input folder, so a later
-    run reads only what has arrived since.
+    run reads only what has arrived since.  Files must not change once they
+    are there: the stream doesn't read a file again that is replaced under its name.
     """
     nodes, ways = layer_path(folder, "osm_nodes"), layer_path(folder, "osm_ways")
-    root = f"{run_for(spark, folder).store.root}/stream/roads-{hashlib.sha1(folder.encode()).hexdigest()[:16]}"
+    root = f"{run_for(spark, folder).store.root}/stream/road-parts-{hashlib.sha1(folder.encode()).hexdigest()[:16]}"
     road_ingest.run_road_stream(spark, nodes, ways, root)
     return road_ingest.streamed_roads(spark, root)
 

@@ -91,6 +91,27 @@ def _files(spark: SparkSession, folder: str) -> dict[str, int]:
     return sizes
 
 
+def read_json(spark: SparkSession, path: str):
+    """Content of a JSON file; None if there is none or a stop cut it short."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        return json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    except ValueError:
+        return None
+    finally:
+        stream.close()
+
+
+def write_json(spark: SparkSession, path: str, content) -> None:
+    fs, p = _fs(spark, path)
+    stream = fs.create(p, True)
+    stream.write(bytearray(json.dumps(content).encode()))
+    stream.close()
+
+
 class StageStore:
     """Versioned stage tables under one root folder."""
 
@@ -103,16 +124,9 @@ class StageStore:
 
     def finished(self, layer: str, name: str, fp: str) -> str | None:
         """Folder of the version with fingerprint ``fp`` if it is complete."""
-        fs, path = _fs(self.spark, self.manifest(layer, name, fp))
-        if not fs.exists(path):
+        listed = read_json(self.spark, self.manifest(layer, name, fp))
+        if listed is None:
             return None
-        stream = fs.open(path)
-        try:
-            listed = json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-        except ValueError:  # a stop cut the manifest short
-            return None
-        finally:
-            stream.close()
         folder = f"{self.root}/{layer}/{name}/{listed['folder']}"
         there = _files(self.spark, folder)
         return folder if all(there.get(file) == size for file, size in listed["files"].items()) else None
@@ -132,10 +146,7 @@ class StageStore:
             validate(self.spark.read.load(written, format=format))
         if found := self.finished(layer, name, fp):
             return found
-        fs, path = _fs(self.spark, self.manifest(layer, name, fp))
-        stream = fs.create(path, True)
-        stream.write(bytearray(json.dumps({"folder": folder, "files": _files(self.spark, written)}).encode()))
-        stream.close()
+        write_json(self.spark, self.manifest(layer, name, fp), {"folder": folder, "files": _files(self.spark, written)})
         return written
 
     def build(self, layer: str, name: str, fp: str, make, partition_by: list[str] | None = None,
