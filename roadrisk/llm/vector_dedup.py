@@ -3,6 +3,9 @@
 Normalised vectors are projected on random Gaussian directions and the
 projections cut into steps; vectors that share all steps of a table share a
 bucket.  Within a bucket every pair gets an exact cosine in double precision.
+The number of projections grows with the logarithm of the rows, so that a
+bucket holds about one unrelated vector at any size; more tables make up for it.
+Equal vectors are counted first and compared as one.
 
 A bucket is dealt out as pairs of small blocks, so a cluster of any size is
 compared by many tasks, and only counts and one link for each vector leave a
@@ -24,8 +27,9 @@ from roadrisk.llm.shared import fixed
 from roadrisk.operators.components import connected_components
 
 COSINE = 0.93
-#: With these, a pair at the least cosine shares a bucket in 99.5 of 100 cases, an unrelated pair in 2.
-TABLES, PROJECTIONS, STEP = 24, 10, 2.0
+STEP = 2.0
+#: Share of the pairs at the least cosine that meet in some bucket.
+RECALL = 0.995
 BLOCK = 256
 
 
@@ -41,18 +45,34 @@ def unit_rows(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-@F.pandas_udf(ArrayType(LongType()))
-def bucket_hashes(vectors: pd.Series) -> pd.Series:
-    """One bucket for each table; vectors may differ in length from row to row."""
-    found = pd.Series([None] * len(vectors), index=vectors.index, dtype=object)
-    for length, same in vectors.groupby(vectors.map(len)):
-        draw = np.random.default_rng(int(length))
-        directions = draw.standard_normal((length, TABLES * PROJECTIONS))
-        steps = np.floor((unit_rows(same) @ directions) / STEP + draw.random(TABLES * PROJECTIONS)).astype(np.int64)
-        odd = draw.integers(1, 2**62, PROJECTIONS) * 2 + 1
-        tables = (steps.reshape(-1, TABLES, PROJECTIONS) * odd).sum(axis=2) + np.arange(TABLES) * 0x9E3779B97F4A7C1 + length
-        found[same.index] = pd.Series(list(tables), index=same.index)
-    return found
+def same_step(cosine: float) -> float:
+    """Chance that one projection puts two unit vectors with this cosine in the same step."""
+    steps = STEP / math.sqrt(2 - 2 * cosine)
+    return math.erf(steps / math.sqrt(2)) - math.sqrt(2 / math.pi) / steps * (1 - math.exp(-steps * steps / 2))
+
+
+def table_sizes(rows: int) -> tuple[int, int]:
+    """Tables, and projections in each, for labels of up to so many vectors."""
+    projections = max(10, math.ceil(math.log(max(rows, 1)) / -math.log(same_step(0.0))))
+    return math.ceil(math.log(1 - RECALL) / math.log(1 - same_step(COSINE) ** projections)), projections
+
+
+def bucket_hashes(tables: int, projections: int):
+    """Function from vectors to one bucket for each table; vectors may differ in length from row to row."""
+
+    @F.pandas_udf(ArrayType(LongType()))
+    def hashes(vectors: pd.Series) -> pd.Series:
+        found = pd.Series([None] * len(vectors), index=vectors.index, dtype=object)
+        for length, same in vectors.groupby(vectors.map(len)):
+            draw = np.random.default_rng(int(length))
+            directions = draw.standard_normal((length, tables * projections))
+            steps = np.floor((unit_rows(same) @ directions) / STEP + draw.random(tables * projections)).astype(np.int64)
+            odd = draw.integers(1, 2**62, projections) * 2 + 1
+            buckets = (steps.reshape(-1, tables, projections) * odd).sum(axis=2) + np.arange(tables) * 0x9E3779B97F4A7C1 + length
+            found[same.index] = pd.Series(list(buckets), index=same.index)
+        return found
+
+    return hashes
 
 
 def block_links(block: pd.DataFrame) -> pd.DataFrame:
@@ -71,7 +91,7 @@ def block_links(block: pd.DataFrame) -> pd.DataFrame:
     while before is None or (root != before).any():
         before = root
         root = np.minimum(root, np.where(linked, root[None, :], np.iinfo(np.int64).max).min(axis=1))
-    return pd.DataFrame({"vec_id": ids, "n_links": new.sum(axis=1), "root": root})[linked.any(axis=1)]
+    return pd.DataFrame({"vec_id": ids, "n_links": new @ block["copies"].to_numpy(), "root": root})[linked.any(axis=1)]
 
 
 def _links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -95,7 +115,12 @@ def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
     Identifiers are unique and not null.
     """
     rows = vectors.select(F.col(id_col).alias("vec_id"), F.col(vector_col).alias("vector"), F.col(label_col).alias("label"))
-    hashed = fixed(rows.filter(usable(F.col("vector"), F.col("label"))).withColumn("tables", bucket_hashes("vector")))
+    content = ["label", "vector"]
+    different = fixed(
+        rows.filter(usable(F.col("vector"), F.col("label"))).groupBy(*content).agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies"))
+    )
+    largest = different.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    hashed = fixed(different.withColumn("tables", bucket_hashes(*table_sizes(largest))("vector")))
     places = hashed.select("vec_id", "label", F.posexplode("tables").alias("table", "hash")).select(
         "vec_id", "table", F.xxhash64("label", "table", "hash").alias("bucket")
     )
@@ -113,11 +138,14 @@ def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
         members.join(hashed.drop("label"), "vec_id").repartition(*keys).sortWithinPartitions(*keys)
         .mapInPandas(_links, "vec_id long, n_links long, root long")
     )
-    counts = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
-    classes = connected_components(found, "vec_id", "root").select(F.col("node").alias("vec_id"), F.col("component").alias("component_id"))
+    counts = found.groupBy("vec_id").agg(F.sum("n_links").alias("links"))
+    classes = connected_components(found, "vec_id", "root").select(F.col("node").alias("vec_id"), F.col("component").alias("class"))
+    results = counts.join(classes, "vec_id", "left").withColumnRenamed("vec_id", "first")
+    repeated = different.filter("copies > 1").select(*content, F.col("vec_id").alias("first"), "copies")
     return (
-        rows.select("vec_id").join(counts, "vec_id", "left").join(classes, "vec_id", "left")
-        .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
+        rows.join(repeated, content, "left").select("vec_id", F.coalesce("first", "vec_id").alias("first"), F.coalesce("copies", F.lit(1)).alias("copies"))
+        .join(results, "first", "left")
+        .select("vec_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("class", "first").alias("component_id"))
         .withColumn("kept", F.col("vec_id") == F.col("component_id"))
     )
 

@@ -31,3 +31,17 @@ def test_links_match_all_pairs(spark):
 
 def test_empty_table(spark):
     assert vector_dedup.linked_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_equal_vectors_count_each_other(spark):
+    rows = [(i, [1.0, 0.0], 0) for i in range(5, 45)] + [(3, [1.0, 0.1], 0), (4, [0.0, 1.0], 0), (50, [1.0, 0.0], 1), (51, [1.0, 0.0], None)]
+    found = {r["vec_id"]: tuple(r)[1:] for r in vector_dedup.linked_vectors(spark.createDataFrame([(*r, "b", 0) for r in rows], SCHEMA)).collect()}
+    assert {found[i] for i in range(5, 45)} == {(40, 3, False)}
+    assert (found[3], found[4], found[50], found[51]) == ((40, 3, True), (0, 4, True), (0, 50, True), (0, 51, True))
+
+
+def test_unrelated_vectors_seldom_meet_at_any_size():
+    for rows in (1_000, 10_000, 100_000, 10_000_000):
+        tables, projections = vector_dedup.table_sizes(rows)
+        assert rows * vector_dedup.same_step(0.0) ** projections <= 1
+        assert 1 - (1 - vector_dedup.same_step(0.93) ** projections) ** tables >= vector_dedup.RECALL
