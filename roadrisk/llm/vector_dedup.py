@@ -39,7 +39,7 @@ def usable(vector, label) -> F.Column:
     return label.isNotNull() & vector.isNotNull() & finite & F.exists(vector, lambda x: x != 0)
 
 
-def unit_rows(vectors: pd.Series) -> np.ndarray:
+def unit_rows(vectors: pd.Series | np.ndarray) -> np.ndarray:
     rows = np.array(vectors.tolist(), dtype=np.float64)
     rows /= np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
@@ -75,23 +75,33 @@ def bucket_hashes(tables: int, projections: int):
     return hashes
 
 
-def block_links(block: pd.DataFrame) -> pd.DataFrame:
+def block_links(block: dict[str, np.ndarray]) -> list[np.ndarray] | None:
     """Links within one pair of blocks: for each vector their number, and the smallest vector that it is joined to here."""
-    ids, tables = block["vec_id"].to_numpy(), np.stack(block["tables"].to_numpy())
-    part, first, second, table = block["part"].to_numpy(), block["first"].iloc[0], block["second"].iloc[0], block["table"].iloc[0]
     rows = unit_rows(block["vector"])
     linked = rows @ rows.T >= COSINE
     np.fill_diagonal(linked, False)
-    if first != second:  # pairs within one block are counted where it meets itself
+    part = block["part"]
+    if block["first"][0] != block["second"][0]:  # pairs within one block are counted where it meets itself
         linked &= part[:, None] != part[None, :]
-    new = linked.copy()
-    for earlier in range(table):
+    has_link = linked.any(axis=1)
+    if not has_link.any():
+        return None
+    ids, tables, new = block["vec_id"], np.stack(block["tables"]), linked.copy()
+    for earlier in range(block["table"][0]):
         new &= tables[:, earlier][:, None] != tables[:, earlier][None, :]
     root, before = ids.copy(), None
     while before is None or (root != before).any():
         before = root
         root = np.minimum(root, np.where(linked, root[None, :], np.iinfo(np.int64).max).min(axis=1))
-    return pd.DataFrame({"vec_id": ids, "n_links": new @ block["copies"].to_numpy(), "root": root})[linked.any(axis=1)]
+    return [ids[has_link], (new @ block["copies"])[has_link], root[has_link]]
+
+
+def _groups(rows: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
+    """``block_links`` for the groups between neighbouring starts, on slices, as most groups hold few rows."""
+    columns = {name: rows[name].to_numpy() for name in rows.columns}
+    found = (block_links({name: values[a:b] for name, values in columns.items()}) for a, b in zip(starts, starts[1:]))
+    links = [np.concatenate(values) for values in zip(*filter(None, found))] or [np.array([], dtype=np.int64)] * 3
+    return pd.DataFrame(dict(zip(("vec_id", "n_links", "root"), links)))
 
 
 def _links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -99,11 +109,12 @@ def _links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     keys, rest = ["bucket", "first", "second"], None
     for batch in batches:
         batch = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-        last = (batch[keys] == batch[keys].iloc[-1]).all(axis=1)
-        rest = batch[last]
-        yield from (block_links(group) for _, group in batch[~last].groupby(keys, sort=False))
+        values = batch[keys].to_numpy()
+        starts = np.flatnonzero(np.r_[True, (values[1:] != values[:-1]).any(axis=1)])
+        rest = batch.iloc[starts[-1]:]
+        yield _groups(batch, starts)
     if rest is not None:
-        yield block_links(rest)
+        yield _groups(rest, np.array([0, len(rest)]))
 
 
 def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label") -> DataFrame:
