@@ -276,11 +276,13 @@ def height_above_stream(segments: DataFrame, candidates: DataFrame, elevation: D
     dx, dy = F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1")
     along = ((F.col("px") - F.col("x1")) * dx + (F.col("py") - F.col("y1")) * dy) / F.nullif(dx * dx + dy * dy, F.lit(0.0))
     share = F.least(F.greatest(F.coalesce(along, F.lit(0.0)), F.lit(0.0)), F.lit(1.0))
-    closest = (
+    # Written before anything is worked out from them: few edges are left, and they are read twice.
+    edges = (
         points.select("segment_id", "objectid", "dist_flowline", "px", "py", "cx", "cy").join(candidates, ["cx", "cy", "objectid"])
         .where(point_segment_dist("px", "py", "x1", "y1", "x2", "y2") <= F.col("dist_flowline") + 1e-9)
-        .select("segment_id", (F.col("x1") + share * dx).alias("mid_x"), (F.col("y1") + share * dy).alias("mid_y"))
+        .select("segment_id", "px", "py", "x1", "y1", "x2", "y2").checkpoint()
     )
+    closest = edges.select("segment_id", (F.col("x1") + share * dx).alias("mid_x"), (F.col("y1") + share * dy).alias("mid_y"))
     levels = sample_tiles(closest, stream_elevation=elevation).groupBy("segment_id").agg(F.min("stream_elevation").alias("stream_elevation"))
     return keys.join(levels, "segment_id", "left").withColumn("height_m", F.col("elevation") - F.col("stream_elevation"))
 
