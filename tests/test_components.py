@@ -35,3 +35,9 @@ def test_components_of_chains_hubs_and_odd_edges(spark):
 
 def test_no_edges(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_size_estimates_do_not_multiply_from_round_to_round(spark):
+    found = connected_components(spark.createDataFrame([(i, i + 1) for i in range(60)], "a long, b long"))
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 40
+    assert {tuple(row) for row in found.collect()} == {(i, 0) for i in range(61)}
