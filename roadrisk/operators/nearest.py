@@ -25,12 +25,18 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadrisk.functions.geometry import box_maxdist, box_mindist, point_segment_dist
 
 DEFAULT_FINEST = 250.0
+#: Distances that a task holds at a time.
+PAIRS_AT_ONCE = 1 << 15
 
 
 def _per_cell():
@@ -171,25 +177,62 @@ def nearest_edge_candidates(
     )
 
 
-def candidate_distances(
-    points: DataFrame,
-    pid: str,
-    candidates: DataFrame,
-    id_col: str,
-    finest: float = DEFAULT_FINEST,
-) -> DataFrame:
-    """Distances from each point to its cell's candidate edges: ``pid``, layer, id, d.
-
-    The minimum per point and layer over these rows is the exact nearest
-    distance; callers aggregate them in whatever grouping they need, so the
-    point-level rows are shuffled only once.
+def _distances(px, py, x1, y1, x2, y2):
+    """Distance from each point (rows) to each edge (columns), as ``point_segment_dist`` gives it."""
+    px, py = px[:, None], py[:, None]
+    vx, vy = x2 - x1, y2 - y1
+    length = vx * vx + vy * vy
+    # An edge without length is its first point.
+    along = ((px - x1) * vx + (py - y1) * vy) / np.where(length > 0, length, np.inf)
+    along = np.minimum(np.maximum(along, 0.0), 1.0)
+    dx, dy = px - (x1 + along * vx), py - (y1 + along * vy)
+    return np.sqrt(dx * dx + dy * dy)
+
+
+def nearest_in_cells(points: DataFrame, pid: str, candidates: DataFrame, id_col: str, layers: dict[str, int],
+                     holders: DataFrame) -> DataFrame:
+    """For each point the distance and id of its nearest edge in each layer, and the lowest id that holds it.
+
+    ``points`` has ``pid``, px, py and the keys cx, cy of its cell, and
+    ``candidates`` the edges of each cell.  ``holders`` pairs points with
+    features around them: cx, cy, ``pid``, ``id_col``.  Points and edges of a
+    cell meet in one group, so no row is made or shuffled for a pair of them.
+    Returns ``pid``, ``<name>_d`` and ``<name>_id`` for every name in
+    ``layers``, ties going to the lowest id, and ``held_by``.
     """
-    pts = points.select(pid, "px", "py").withColumns(
-        {"cx": F.floor(F.col("px") / finest), "cy": F.floor(F.col("py") / finest)}
-    )
-    return pts.join(candidates, ["cx", "cy"]).select(
-        pid, "layer", id_col, point_segment_dist("px", "py", "x1", "y1", "x2", "y2").alias("d")
+    ends = ["x1", "y1", "x2", "y2"]
+    around = candidates.select("cx", "cy", "layer", F.col(id_col).cast("bigint").alias("id"), *ends).unionByName(
+        holders.select("cx", "cy", F.col(id_col).cast("bigint").alias("id"), F.col(pid).alias("held")), allowMissingColumns=True
     )
+    schema = T.StructType([points.schema[pid]])
+    for name in layers:
+        schema = schema.add(f"{name}_d", "double").add(f"{name}_id", "long")
+    schema = schema.add("held_by", "long")
+
+    def nearest(here: pa.Table, near: pa.Table) -> pa.Table:
+        near = near.sort_by("id") if here.num_rows else near.slice(0, 0)
+        here = here if near.num_rows else here.slice(0, 0)
+        px, py = here["px"].to_numpy(), here["py"].to_numpy()
+        out = [here[pid]]
+        for layer in layers.values():
+            edges = near.filter(pc.equal(near["layer"], layer))
+            if not edges.num_rows:
+                out += [pa.nulls(len(px), pa.float64()), pa.nulls(len(px), pa.int64())]
+                continue
+            at = [edges[c].to_numpy() for c in ends]
+            rows = max(1, PAIRS_AT_ONCE // edges.num_rows)
+            best, dist = np.zeros(len(px), dtype="int64"), np.zeros(len(px))
+            for k in range(0, len(px), rows):
+                d = _distances(px[k:k + rows], py[k:k + rows], *at)
+                best[k:k + rows], dist[k:k + rows] = d.argmin(axis=1), d.min(axis=1)
+            out += [pa.array(dist), pa.array(edges["id"].to_numpy()[best])]
+        held = near.filter(pc.is_valid(near["held"]))
+        # The lowest id comes last and stays.
+        lowest = dict(zip(reversed(held["held"].to_pylist()), reversed(held["id"].to_pylist())))
+        out.append(pa.array([lowest.get(p) for p in here[pid].to_pylist()] if lowest else [None] * len(px), pa.int64()))
+        return pa.table(out, names=schema.names)
+
+    return points.select(pid, "px", "py", "cx", "cy").groupBy("cx", "cy").cogroup(around.groupBy("cx", "cy")).applyInArrow(nearest, schema)
 
 
 def nearest_by_layer(

@@ -22,7 +22,7 @@ from roadrisk.functions.geometry import line_edges, polygon_edges
 from roadrisk.functions.projection import project_lines, project_polygons
 from roadrisk.operators import hexgrid, osm, quality, raster, region, scoring
 from roadrisk.operators.lines import MAX_SEGMENT_LENGTH, segment_roads
-from roadrisk.operators.nearest import candidate_distances, nearest_edge_candidates
+from roadrisk.operators.nearest import nearest_edge_candidates, nearest_in_cells
 from roadrisk.session import checkpoint_dir
 from roadrisk.sources import geojson
 from roadrisk.sources.stages import StageStore, file_signature, fingerprint
@@ -487,15 +487,18 @@ def water_distances(points: DataFrame, flowlines: DataFrame, waterbodies: DataFr
     ``points`` has segment_id, mid_x, mid_y; ``candidates`` are those of
     :func:`water_candidates`, if already known.  Flowline edges and waterbody
     ring edges are searched together as two layers of one nearest search.
-    One aggregate over the candidate distances takes, per layer, the minimum
-    of (distance, objectid), which is the exact distance together with the
-    nearest feature, ties going to the lowest objectid.  A point inside a
+    Each point meets the candidates of its cell and takes, per layer, the
+    minimum of (distance, objectid), which is the exact distance together with
+    the nearest feature, ties going to the lowest objectid.  A point inside a
     waterbody part is at distance 0 from it; its nearest waterbody is then the
     lowest objectid at distance 0, whether by containment or by lying on an
     edge.  Storing the ids here lets every report that traces a segment to
     its water read them instead of searching again.
     """
-    pts = points.select("segment_id", F.col("mid_x").alias("px"), F.col("mid_y").alias("py"))
+    pts = points.select(
+        "segment_id", F.col("mid_x").alias("px"), F.col("mid_y").alias("py"),
+        F.floor(F.col("mid_x") / cell).alias("cx"), F.floor(F.col("mid_y") / cell).alias("cy"),
+    )
     _, wb = water_edges(flowlines, waterbodies)
     if candidates is None:
         candidates = water_candidates(points, flowlines, waterbodies, cell).checkpoint()
@@ -507,25 +510,16 @@ def water_distances(points: DataFrame, flowlines: DataFrame, waterbodies: DataFr
             F.lit(None).cast("double").alias("dist_waterbody"), F.lit(None).cast("bigint").alias("waterbody_id"),
         )
 
-    def nearest(layer: int):
-        return F.min(F.when(F.col("layer") == layer, F.struct("d", F.col("objectid").cast("bigint").alias("oid"))))
-
-    cand = candidate_distances(pts, "segment_id", candidates, "objectid", finest=cell)
-    # One number for each feature first, a hash aggregate over the many
-    # candidates.  Every point with coordinates meets candidates of each layer
-    # that has edges, so this already holds each point.
-    features = cand.groupBy("segment_id", "layer", "objectid").agg(F.min("d").alias("d"))
-    best = features.groupBy("segment_id").agg(nearest(STREAM).alias("_fl"), nearest(WATERBODY).alias("_wb"))
-    inside = region.points_in_polygons(pts, ["segment_id"], wb, ["objectid", "part"], band=CONTAINMENT_CELL, box_cell=CONTAINMENT_CELL)
-    inside_ids = inside.groupBy("segment_id").agg(F.min(F.col("objectid").cast("bigint")).alias("_in"))
-    is_in = F.col("_in").isNotNull()
-    on_edge = F.col("_wb.d") == 0
-    return best.join(inside_ids, "segment_id", "left").select(
+    inside = region.points_in_polygons(pts, ["segment_id", "cx", "cy"], wb, ["objectid", "part"], band=CONTAINMENT_CELL, box_cell=CONTAINMENT_CELL)
+    # Every point with coordinates lies in a cell with candidates of each layer that has edges.
+    best = nearest_in_cells(pts.where("cx is not null and cy is not null"), "segment_id", candidates, "objectid",
+                            {"stream": STREAM, "shore": WATERBODY}, inside)
+    is_in = F.col("held_by").isNotNull()
+    return best.select(
         "segment_id",
-        F.col("_fl.d").alias("dist_flowline"),
-        F.col("_fl.oid").alias("flowline_id"),
-        F.when(is_in, F.lit(0.0)).otherwise(F.col("_wb.d")).alias("dist_waterbody"),
-        F.when(is_in & on_edge, F.least("_in", "_wb.oid")).when(is_in, F.col("_in"))
-        .otherwise(F.col("_wb.oid")).alias("waterbody_id"),
+        F.col("stream_d").alias("dist_flowline"),
+        F.col("stream_id").alias("flowline_id"),
+        F.when(is_in, F.lit(0.0)).otherwise(F.col("shore_d")).alias("dist_waterbody"),
+        F.when(is_in & (F.col("shore_d") == 0), F.least("held_by", "shore_id")).when(is_in, F.col("held_by"))
+        .otherwise(F.col("shore_id")).alias("waterbody_id"),
     )
-

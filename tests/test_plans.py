@@ -1,5 +1,7 @@
 """Plan shape: spatial joins are equi-joins, ids never funnel through one task."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from roadrisk.functions.geometry import line_edges
 from roadrisk.operators import hexgrid, raster
 from roadrisk.operators.ids import number_rows
 from roadrisk.operators.nearest import nearest_distance
+from roadrisk.plans.pipeline import water_distances
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition")
 
@@ -65,3 +68,21 @@ def test_warp_shuffles_source_cells_once(spark, sf0001):
 
     warped = physical(raster.warp_tiles(read_layer(spark, sf0001, "dem_cells"), read_layer(spark, sf0001, "dem_scenes")))
     assert warped.count("CoGroup") >= 1 and "CartesianProduct" not in warped and "BroadcastNestedLoopJoin" not in warped
+
+
+def test_distances_to_water_shuffle_no_pairs(spark):
+    """Points are grouped with the edges of their cell; pairs of point and edge are never shuffled."""
+    points = spark.range(1, 41).selectExpr("id as segment_id", "id * 2D as mid_x", "5D as mid_y")
+    line = "array(array(struct(0D as x, {0} as y), struct(50D as x, {0} as y), struct(100D as x, {0} as y))) as geom"
+    streams = spark.range(1, 31).selectExpr("id as objectid", line.format("cast(id as double) * 2"))
+    lake = "array(array(array(struct(70D as x, 0D as y), struct(90D as x, 0D as y), struct(90D as x, 90D as y), struct(70D as x, 0D as y)))) as geom"
+    lakes = spark.range(7, 9).selectExpr("id as objectid", lake)
+    found = water_distances(points, streams, lakes, 250.0)
+    rows = {r["segment_id"]: r for r in found.collect()}
+    assert len(rows) == 40
+    assert {(r["dist_flowline"], r["flowline_id"]) for r in rows.values()} == {(1.0, 2)}
+    assert {i for i, r in rows.items() if r["dist_waterbody"] == 0} == set(range(36, 41))
+    assert {r["waterbody_id"] for r in rows.values()} == {7}
+    assert rows[1]["dist_waterbody"] == pytest.approx(68.184, abs=0.001)
+    keys = re.findall(r"hashpartitioning\(([^)]*)\)", found._jdf.queryExecution().toString())
+    assert keys and not [k for k in keys if "layer" in k or k.startswith("segment_id") and "part" not in k]
