@@ -62,6 +62,16 @@ def test_dense_ids_spread_over_partitions(spark):
     assert max(sizes) < 5000 / 2
 
 
+def test_numbered_rows_are_kept_before_they_are_cut_up(spark):
+    """Sub-rows are made from the fixed rows when they are read, and still numbered without gaps in order."""
+    df = spark.range(0, 300).select((F.col("id") * 7 % 300).alias("k"))
+    out = number_rows(df, ["k"], "n", num_partitions=4, then=lambda d: d.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("k") % 3))))
+    assert "Generate" in physical(out)
+    rows = sorted((r["n"], r["k"], r["piece"]) for r in out.collect())
+    assert [n for n, _, _ in rows] == list(range(1, 601))
+    assert [(k, piece) for _, k, piece in rows] == [(k, piece) for k in range(300) for piece in range(k % 3 + 1)]
+
+
 def test_warp_shuffles_source_cells_once(spark, sf0001):
     """Cells go to their blocks as they are, and only finished tile parts are shuffled after that."""
     from roadrisk.sources.tables import read_layer
@@ -86,3 +96,13 @@ def test_distances_to_water_shuffle_no_pairs(spark):
     assert rows[1]["dist_waterbody"] == pytest.approx(68.184, abs=0.001)
     keys = re.findall(r"hashpartitioning\(([^)]*)\)", found._jdf.queryExecution().toString())
     assert keys and not [k for k in keys if "layer" in k or k.startswith("segment_id") and "part" not in k]
+
+
+def test_segments_keep_their_terrain_in_the_search_for_water(spark):
+    """All columns come back with the distances, so that scores need no join."""
+    points = spark.range(1, 5).selectExpr("id as segment_id", "if(id = 4, null, concat('road ', id)) as highway", "id * 2D as mid_x", "5D as mid_y", "id * 10D as elevation")
+    streams = spark.range(1, 2).selectExpr("id as objectid", "array(array(struct(0D as x, 0D as y), struct(100D as x, 0D as y))) as geom")
+    lakes = spark.range(0).selectExpr("id as objectid", "array(array(array(struct(0D as x, 0D as y)))) as geom")
+    found = water_distances(points, streams, lakes, 250.0)
+    rows = [(r["segment_id"], r["highway"], r["mid_x"], r["elevation"], r["dist_flowline"], r["dist_waterbody"]) for r in found.orderBy("segment_id").collect()]
+    assert rows == [(i, f"road {i}" if i < 4 else None, i * 2.0, i * 10.0, 5.0, None) for i in range(1, 5)]
