@@ -60,6 +60,22 @@ def test_lines_and_polygons_meeting_square(spark):
     assert {r["adm1_code"] for r in reg.polygons_meeting(polys.select("adm1_code", "geom"), "adm1_code", "geom").collect()} == {"P"}
 
 
+def test_most_lines_are_settled_by_their_first_cell(spark):
+    states = spark.createDataFrame([_square(spark, "A", 0, 0, 20, 20)], STATE_SCHEMA)
+    reg = region.Region(states, cell=4.0, box_cell=8.0)
+    line = lambda *points: [{"x": float(x), "y": float(y)} for x, y in points]
+    lines = spark.createDataFrame(
+        [(1, [line((6, 6), (7, 7))]), (2, [line((30, 30), (31, 31))]), (3, [line((-10, 6), (30, 6))]), (4, [line((1, 1), (2, 2))]),
+         (5, [line((30, 30), (50, 50))]), (6, [line((6, 6), (7, 7)), line((40, 40), (41, 41))]), (7, [[], line((9, 9), (9, 10))]), (None, [line((6, 6), (7, 7))])],
+        "k long, geom array<array<struct<x:double,y:double>>>",
+    )
+    settled = {r["k"]: r["meets"] for r in reg.settle_lines(lines.where("k is not null"), "geom").collect()}
+    assert settled == {1: True, 2: False, 3: None, 4: None, 5: None, 6: True, 7: None}
+    found = reg.select_lines(lines, "k", "geom")
+    assert found.columns == lines.columns
+    assert sorted(r["k"] for r in found.collect()) == [1, 3, 4, 6, 7]
+
+
 def test_distances_worked_cases(spark):
     edges = spark.createDataFrame([(1, 0.0, 0.0, 10.0, 0.0)], "objectid long, x1 double, y1 double, x2 double, y2 double")
     pts = spark.createDataFrame([(1, 5.0, 3.0), (2, 13.0, 4.0), (3, 5.0, 500000.0)], "id long, px double, py double")
